@@ -1,0 +1,78 @@
+"""A table kept as committed Parquet versions, for idempotent micro-batch upserts.
+
+Each micro-batch writes a complete new version under ``<path>/v=<batch>``
+and then appends the batch id to a commit log (``<path>/_commits``).  A
+version exists only once its log row does, so a batch replayed after a
+restart sees its own commit and is skipped: nothing is lost or applied
+twice.  Readers always take the highest committed version.  Everything is
+read and written through Spark, so the path can live on any shared file
+system.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.log = os.path.join(path, "_commits")
+
+    def _committed(self) -> list[int]:
+        try:
+            return [r[0] for r in self.spark.read.parquet(self.log).select("batch").collect()]
+        except AnalysisException:
+            return []
+
+    def latest(self) -> int | None:
+        done = self._committed()
+        return max(done) if done else None
+
+    def is_committed(self, batch: int) -> bool:
+        return batch in set(self._committed())
+
+    def _version_path(self, batch: int) -> str:
+        return os.path.join(self.path, f"v={batch:012d}")
+
+    def read(self) -> DataFrame:
+        v = self.latest()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+
+    def commit(self, df: DataFrame, batch: int) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(batch))
+        self.spark.createDataFrame([(batch,)], "batch bigint").write.mode("append").parquet(self.log)
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], batch: int) -> bool:
+        """Replace rows by key with ``updates`` as version ``batch``; False if already applied."""
+        if self.is_committed(batch):
+            return False
+        current = self.read()
+        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(
+            updates.select(*current.columns))
+        self.commit(merged, batch)
+        return True
+
+    def append_new(self, rows: DataFrame, batch: int) -> bool:
+        """Add ``rows`` to the table as version ``batch``; False if already applied."""
+        if self.is_committed(batch):
+            return False
+        current = self.read()
+        self.commit(current.unionByName(rows.select(*current.columns)), batch)
+        return True
+
+
+def run_to_completion(query) -> None:
+    """Wait for an ``availableNow`` query and surface its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
