@@ -412,3 +412,208 @@ def run_sleep_mental_correlation_tests(spark, folder):
 
 def run_behavior_correlation_tests(spark, folder):
     return behavior_correlation_tests(clean_behavior_cohort(survey(spark, folder)))
+
+
+# --- Reference SQL (DuckDB) used by the tests to check the jobs above. ---
+
+# Columns of the survey table and their Spark types.
+SURVEY_SCHEMA = [
+    ("id", "bigint"), ("survey_yr", "string"), ("gender", "string"), ("age", "int"), ("age_decade", "string"),
+    ("education", "string"), ("marital_status", "string"), ("hh_income_mid", "int"), ("poverty", "double"),
+    ("weight", "double"), ("height", "double"), ("bmi", "double"), ("pulse", "int"), ("bp_sys_ave", "int"),
+    ("bp_dia_ave", "int"), ("tot_chol", "double"), ("diabetes", "string"), ("health_gen", "string"),
+    ("days_ment_hlth_bad", "int"), ("days_phys_hlth_bad", "int"), ("sleep_hrs_night", "int"),
+    ("sleep_trouble", "string"), ("phys_active", "string"), ("phys_active_days", "int"), ("alcohol_day", "int"),
+    ("alcohol_year", "int"), ("smoke_now", "string"), ("sex_ever", "string"), ("sex_age", "int"),
+    ("sex_num_partn_life", "int"), ("sex_num_part_year", "int"), ("same_sex", "string"),
+]
+_ALL = [c for c, _ in SURVEY_SCHEMA]
+_NUM = [c for c, t in SURVEY_SCHEMA if t in ("int", "bigint", "double")]
+_NUM_NO_ID = [c for c in _NUM if c != "id"]
+_TXT = [c for c, t in SURVEY_SCHEMA if t == "string"]
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_SHAPE_SQL = f"""
+SELECT COUNT(*) AS filas, CAST({len(_ALL)} AS INTEGER) AS columnas, CAST({len(_NUM)} AS INTEGER) AS numericas,
+       CAST({len(_ALL) - len(_NUM)} AS INTEGER) AS otras,
+       CAST({' + '.join(f'COUNT(*) FILTER (WHERE {c} IS NULL)' for c in _ALL)} AS BIGINT) AS celdas_nulas
+FROM survey
+"""
+
+MISSINGNESS_SQL = _union([
+    f"SELECT '{c}' AS columna, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulos, COUNT(*) AS total, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / COUNT(*) AS tasa FROM survey" for c in _ALL])
+
+DATA_DICTIONARY_SQL = _union([
+    f"SELECT '{c}' AS columna, '{t}' AS tipo, "
+    f"round_even(100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*), 2)::DOUBLE AS pct_nulos, "
+    f"'{SURVEY_DESCRIPTIONS.get(c, NO_DESCRIPTION)}' AS descripcion FROM survey" for c, t in SURVEY_SCHEMA])
+
+COLUMN_CARDINALITY_SQL = _union([f"SELECT '{c}' AS columna, COUNT(DISTINCT {c}) AS distintos FROM survey"
+                                 for c in _ALL])
+
+CONSTANT_COLUMNS_SQL = _union([
+    f"""SELECT '{c}' AS columna, COUNT(DISTINCT {c}) AS distintos, bool_or({c} IS NULL) AS tiene_nulos,
+       COUNT(DISTINCT {c}) <= 1 AS constante_sin_nulo,
+       COUNT(DISTINCT {c}) + CASE WHEN bool_or({c} IS NULL) THEN 1 ELSE 0 END <= 1 AS constante_con_nulo
+FROM survey""" for c in _ALL])
+
+DESCRIBE_NUMERIC_SQL = _union([
+    f"""SELECT '{c}' AS columna, COUNT({c}) AS n, AVG({c})::DOUBLE AS media, STDDEV_SAMP({c})::DOUBLE AS desv,
+       MIN({c})::DOUBLE AS minimo, quantile_cont({c}, 0.25)::DOUBLE AS q1,
+       quantile_cont({c}, 0.5)::DOUBLE AS mediana, quantile_cont({c}, 0.75)::DOUBLE AS q3,
+       MAX({c})::DOUBLE AS maximo, 100.0 * (COUNT(*) - COUNT({c})) / COUNT(*) AS pct_nulos,
+       (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25))::DOUBLE AS iqr,
+       (MAX({c}) - MIN({c}))::DOUBLE AS rango
+FROM survey""" for c in _NUM_NO_ID])
+
+DESCRIBE_CATEGORICAL_SQL = _union([
+    f"""SELECT '{c}' AS columna, COUNT({c}) AS n, COUNT(DISTINCT {c}) AS distintos,
+       (SELECT {c} FROM survey WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1) AS moda,
+       COALESCE((SELECT COUNT(*) FROM survey WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC LIMIT 1), 0)
+         AS frecuencia
+FROM survey""" for c in _TXT])
+
+TOP_VALUES_SQL = _union([
+    f"""SELECT * FROM (
+  SELECT '{c}' AS columna,
+         CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, {c} ASC NULLS FIRST) AS INTEGER) AS puesto,
+         {c} AS valor, COUNT(*) AS n, (SELECT COUNT(DISTINCT {c}) FROM survey) AS cardinalidad
+  FROM survey GROUP BY {c}) WHERE puesto <= 5""" for c in _TXT])
+
+CENTRAL_TENDENCY_SQL = _union([
+    f"""SELECT '{c}' AS columna, AVG({c})::DOUBLE AS media, quantile_cont({c}, 0.5)::DOUBLE AS mediana,
+       MIN({c})::DOUBLE AS minimo, MAX({c})::DOUBLE AS maximo,
+       (SELECT {c}::DOUBLE FROM survey WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1)
+         AS moda
+FROM survey""" for c in _NUM_NO_ID])
+
+TUKEY_OUTLIER_COUNTS_SQL = _union([
+    f"""SELECT '{c}' AS columna, q.q1::DOUBLE AS q1, q.q3::DOUBLE AS q3,
+       (SELECT COUNT(*) FROM survey WHERE {c} < q.q1 - 1.5 * (q.q3 - q.q1) OR {c} > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS atipicos
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM survey) q""" for c in _NUM_NO_ID])
+
+CORRELATION_COLUMNS_SQL = "SELECT * FROM (" + _union([
+    f"SELECT '{c}' AS columna, COUNT(DISTINCT {c}) AS distintos FROM survey" for c in _NUM
+    if c.lower() not in ("id", "identifier")]) + ") WHERE distintos > 2"
+
+_CORR_CANDIDATES = [c for c in _NUM if c.lower() not in ("id", "identifier")]
+_KEEP = "(SELECT list(columna) FROM (" + CORRELATION_COLUMNS_SQL + "))"
+
+
+def _pearson_select(a: str, b: str, out_a: str, out_b: str) -> str:
+    r = (f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+         f"THEN {'1.0' if a == b else f'regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))'} END")
+    return (f"SELECT '{a}' AS {out_a}, '{b}' AS {out_b}, regr_count({b}, {a}) AS n, ({r})::DOUBLE AS r "
+            f"FROM survey")
+
+
+PEARSON_MATRIX_SQL = ("SELECT * FROM (" + _union([_pearson_select(a, b, "var_x", "var_y")
+                                                   for a in _CORR_CANDIDATES for b in _CORR_CANDIDATES])
+                      + f") WHERE list_contains({_KEEP}, var_x) AND list_contains({_KEEP}, var_y)")
+
+TOP_CORRELATIONS_SQL = ("SELECT CAST(ROW_NUMBER() OVER (ORDER BY abs(r) DESC, var1, var2) AS INTEGER) AS puesto, "
+                        "var1, var2, r FROM (" + _union([_pearson_select(a, b, "var1", "var2")
+                                                         for a in _CORR_CANDIDATES for b in _CORR_CANDIDATES
+                                                         if a < b])
+                        + f") WHERE r IS NOT NULL AND list_contains({_KEEP}, var1) AND list_contains({_KEEP}, var2)"
+                        " ORDER BY puesto LIMIT 15")
+
+
+def _spearman_select(a: str, b: str) -> str:
+    return f"""SELECT '{a}' AS var1, '{b}' AS var2, COUNT(*) AS n,
+       (CASE WHEN COUNT(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(ry, rx) END)::DOUBLE AS rho
+FROM (SELECT rank() OVER (ORDER BY {a}) + (COUNT(*) OVER (PARTITION BY {a}) - 1) / 2.0 AS rx,
+             rank() OVER (ORDER BY {b}) + (COUNT(*) OVER (PARTITION BY {b}) - 1) / 2.0 AS ry
+      FROM survey WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""
+
+
+SPEARMAN_MATRIX_SQL = ("SELECT * FROM (" + _union([_spearman_select(a, b) for a in _CORR_CANDIDATES
+                                                    for b in _CORR_CANDIDATES if a < b])
+                       + f") WHERE list_contains({_KEEP}, var1) AND list_contains({_KEEP}, var2)")
+
+IMPUTE_MEDIAN_SQL = "SELECT " + ", ".join(
+    f"COALESCE(CAST({c} AS DOUBLE), (SELECT quantile_cont({c}, 0.5) FROM survey)::DOUBLE) AS {c}"
+    if c in _NUM_NO_ID else c for c in _ALL) + " FROM survey"
+
+
+def _clip_sql(c: str, lo: str, hi: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE LEAST(GREATEST(CAST({c} AS DOUBLE), {lo}), {hi}) END"
+
+
+CAP_IQR_SQL = ("WITH q AS (SELECT " + ", ".join(
+    f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3" for c in _NUM_NO_ID)
+    + " FROM survey) SELECT " + ", ".join(
+    f"CASE WHEN q.{c}_q3 - q.{c}_q1 IS NULL OR q.{c}_q3 - q.{c}_q1 = 0 THEN CAST(s.{c} AS DOUBLE) ELSE "
+    + _clip_sql(f"s.{c}", f"q.{c}_q1 - 1.5 * (q.{c}_q3 - q.{c}_q1)", f"q.{c}_q3 + 1.5 * (q.{c}_q3 - q.{c}_q1)")
+    + f" END AS {c}" if c in _NUM_NO_ID else f"s.{c}" for c in _ALL) + " FROM survey s, q")
+
+WINSORIZE_COLUMNS_SQL = (
+    "WITH q AS (SELECT " + ", ".join(
+        f"quantile_cont({c}, 0.01) AS {c}_lo, quantile_cont({c}, 0.99) AS {c}_hi" for c in WINSORIZED)
+    + " FROM survey) SELECT s.id, s.survey_yr, " + ", ".join(
+        _clip_sql(f"s.{c}", f"q.{c}_lo", f"q.{c}_hi") + f" AS {c}" for c in WINSORIZED)
+    + " FROM survey s, q")
+
+SURVEY_RANGE_RULES_SQL = """
+SELECT id, survey_yr, age,
+       CASE WHEN sex_age BETWEEN 8 AND 60 AND NOT (age IS NOT NULL AND sex_age > age) THEN sex_age END AS sex_age,
+       CASE WHEN sex_num_partn_life >= 0 THEN sex_num_partn_life END AS sex_num_partn_life,
+       CASE WHEN sex_num_part_year >= 0 THEN sex_num_part_year END AS sex_num_part_year,
+       CASE WHEN sleep_hrs_night > 0 AND sleep_hrs_night <= 24 THEN sleep_hrs_night END AS sleep_hrs_night,
+       CASE WHEN days_ment_hlth_bad BETWEEN 0 AND 30 THEN days_ment_hlth_bad END AS days_ment_hlth_bad
+FROM survey
+"""
+
+HISTOGRAM_BY_GROUP_SQL = """
+WITH b AS (SELECT MIN(bmi) AS lo, MAX(bmi) AS hi FROM survey WHERE bmi IS NOT NULL),
+v AS (SELECT gender, CAST(CASE WHEN b.hi = b.lo THEN 1
+                               ELSE LEAST(FLOOR((bmi - b.lo) / (b.hi - b.lo) * 30.0) + 1, 30) END AS INTEGER) AS bin
+      FROM survey, b WHERE bmi IS NOT NULL),
+g AS (SELECT DISTINCT gender FROM v),
+grid AS (SELECT g.gender, CAST(r.range AS INTEGER) AS bin FROM g, range(1, 31) r)
+SELECT grid.gender, grid.bin, b.lo + (grid.bin - 1) * ((b.hi - b.lo) / 30) AS lower,
+       CASE WHEN grid.bin = 30 THEN b.hi ELSE b.lo + grid.bin * ((b.hi - b.lo) / 30) END AS upper,
+       (SELECT COUNT(*) FROM v WHERE v.gender IS NOT DISTINCT FROM grid.gender AND v.bin = grid.bin) AS n
+FROM grid, b
+"""
+
+BOX_STATS_SQL = """
+WITH q AS (SELECT gender, COUNT(*) AS n, quantile_cont(bmi, 0.25) AS q1, quantile_cont(bmi, 0.5) AS mediana,
+                  quantile_cont(bmi, 0.75) AS q3
+           FROM survey WHERE bmi IS NOT NULL GROUP BY gender)
+SELECT q.gender, q.n, q.q1, q.mediana, q.q3,
+       MIN(s.bmi) FILTER (WHERE s.bmi >= q.q1 - 1.5 * (q.q3 - q.q1) AND s.bmi <= q.q3 + 1.5 * (q.q3 - q.q1))
+         AS bigote_inf,
+       MAX(s.bmi) FILTER (WHERE s.bmi >= q.q1 - 1.5 * (q.q3 - q.q1) AND s.bmi <= q.q3 + 1.5 * (q.q3 - q.q1))
+         AS bigote_sup,
+       COUNT(*) FILTER (WHERE s.bmi < q.q1 - 1.5 * (q.q3 - q.q1) OR s.bmi > q.q3 + 1.5 * (q.q3 - q.q1)) AS atipicos
+FROM q JOIN survey s ON s.gender IS NOT DISTINCT FROM q.gender AND s.bmi IS NOT NULL
+GROUP BY q.gender, q.n, q.q1, q.mediana, q.q3
+"""
+
+SCATTER_DENSITY_SQL = """
+WITH v AS (SELECT gender, CAST(age AS DOUBLE) AS x, bmi AS y FROM survey WHERE age IS NOT NULL AND bmi IS NOT NULL),
+b AS (SELECT MIN(x) AS x0, MAX(x) AS x1, MIN(y) AS y0, MAX(y) AS y1 FROM v)
+SELECT gender,
+       CAST(CASE WHEN x1 = x0 THEN 1 ELSE LEAST(FLOOR((x - x0) / (x1 - x0) * 20.0) + 1, 20) END AS INTEGER) AS bx,
+       CAST(CASE WHEN y1 = y0 THEN 1 ELSE LEAST(FLOOR((y - y0) / (y1 - y0) * 20.0) + 1, 20) END AS INTEGER) AS "by",
+       COUNT(*) AS n
+FROM v, b GROUP BY 1, 2, 3
+"""
+
+KDE_CURVE_SQL = """
+WITH v AS (SELECT bmi AS x FROM survey WHERE bmi IS NOT NULL),
+s AS (SELECT COUNT(*) AS n, STDDEV_SAMP(x) * POW(COUNT(*), -0.2) AS h, MIN(x) AS lo, MAX(x) AS hi FROM v),
+grid AS (SELECT CAST(r.range AS INTEGER) AS punto,
+                CASE WHEN r.range = 200 THEN s.hi ELSE s.lo + (r.range - 1) * ((s.hi - s.lo) / 199) END AS gx
+         FROM s, range(1, 201) r)
+SELECT grid.punto, grid.gx AS x,
+       SUM(EXP(-POW((grid.gx - v.x) / s.h, 2) / 2)) / (s.n * s.h * SQRT(2 * PI())) AS densidad
+FROM grid, v, s GROUP BY grid.punto, grid.gx, s.n, s.h
+"""
