@@ -13,11 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.profiling import numeric_columns, q
+from tidemark.operators.profiling import numeric_columns, q, spread
 
 
 # ----------------------------------------------------------------- correlation
@@ -35,10 +36,26 @@ def correlation_columns(df: DataFrame, exclude_names: Iterable[str] = ("id", "id
     return long.filter(F.col("distintos") >= min_distinct)
 
 
-def correlation_column_names(df: DataFrame) -> list[str]:
-    """Names chosen by :func:`correlation_columns`, in table order (a small list)."""
-    chosen = {r[0] for r in correlation_columns(df).collect()}
-    return [c for c in df.columns if c in chosen]
+def correlation_column_names(df: DataFrame, exclude_names: Iterable[str] = ("id", "identifier")) -> list[str]:
+    """Names of numeric non-identifier columns with more than two distinct values, in table order.
+
+    "More than two distinct values" holds exactly when some value lies
+    strictly between the column's minimum and maximum, which two plain
+    aggregations decide without counting distinct values.
+    """
+    skip = {n.lower() for n in exclude_names}
+    cols = [c for c in numeric_columns(df) if c.lower() not in skip]
+    if not cols:
+        return []
+    b = df.agg(*[F.min(q(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
+               *[F.max(q(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    live = [(i, c) for i, c in enumerate(cols) if b[f"lo{i}"] is not None and b[f"lo{i}"] < b[f"hi{i}"]]
+    if not live:
+        return []
+    inner = df.agg(*[F.count_if((q(c).cast("double") > F.lit(b[f"lo{i}"]))
+                                & (q(c).cast("double") < F.lit(b[f"hi{i}"]))).alias(f"m{i}")
+                     for i, c in live]).first()
+    return [c for i, c in live if inner[f"m{i}"] > 0]
 
 
 def _pairs(cols: Sequence[str], diagonal: bool) -> list[tuple[int, str, str]]:
@@ -50,11 +67,13 @@ def _pairs(cols: Sequence[str], diagonal: bool) -> list[tuple[int, str, str]]:
 
 
 def _explode_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """``(pair, x, y)`` rows for every pair where both values are present."""
-    items = [F.struct(F.lit(p).alias("pair"), q(a).cast("double").alias("x"), q(b).cast("double").alias("y"))
-             for p, a, b in pairs]
-    return (df.select(F.inline(F.array(*items)))
-              .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    """``(pair, x, y)`` rows for every pair where both values are present (a ``stack`` unpivot)."""
+    cols = sorted({c for _, a, b in pairs for c in (a, b)})
+    alias = {c: f"c{i}" for i, c in enumerate(cols)}
+    casted = spread(df.select(*[q(c).cast("double").alias(alias[c]) for c in cols]))
+    args = ", ".join(f"{p}, {alias[a]}, {alias[b]}" for p, a, b in pairs)
+    return (casted.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)")
+                  .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
 
 
 def _pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
@@ -63,16 +82,62 @@ def _pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> C
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+def _gram_partials(cols: Sequence[str], shifts: Sequence[float]):
+    """Per-partition pairwise-complete sums, from masked matrix products in NumPy.
+
+    For columns i, j over the rows where both are present: n, the sums of
+    the shifted values of i and of j, their squares and their cross
+    products.  One output row per column pair and partition.
+    """
+    k = len(cols)
+    shift = np.asarray(shifts, dtype=float)
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype=float, na_value=np.nan)
+            m = ~np.isnan(x)
+            mf = m.astype(float)
+            d = np.where(m, x - shift, 0.0)
+            part = (mf.T @ mf, d.T @ mf, (d * d).T @ mf, d.T @ d)
+            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sx": sx.ravel(),
+                            "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(), "sxy": sxy.ravel()})
+    return run
+
+
+GRAM_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+
+
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """``(pair, n, r)`` for explicit column pairs."""
-    long = _explode_pairs(df, pairs)
-    agg = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    names = df.sparkSession.createDataFrame(list(pairs), "pair int, var1 string, var2 string")
-    return (names.join(agg, "pair", "left")
-                 .select("pair", "var1", "var2", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                         _pearson_from_moments(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r")))
+    """``(pair, var1, var2, n, r)``: pairwise-complete Pearson r for explicit column pairs.
+
+    Each task reduces its rows to a k x k table of sums with NumPy matrix
+    products (k = distinct columns in the pairs), so the shuffle carries k²
+    rows per task whatever the row count; the sums are merged per pair and
+    turned into r.  Values are shifted by the column means first, which keeps
+    the co-moments accurate.
+    """
+    cols = sorted({c for _, a, b in pairs for c in (a, b)})
+    idx = {c: i for i, c in enumerate(cols)}
+    casted = df.select(*[q(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = casted.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
+    shifts = [means[f"c{i}"] or 0.0 for i in range(len(cols))]
+    partial = casted.mapInPandas(_gram_partials([f"c{i}" for i in range(len(cols))], shifts), GRAM_SCHEMA)
+    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    names = df.sparkSession.createDataFrame([(p, a, b, idx[a], idx[b]) for p, a, b in pairs],
+                                            "pair int, var1 string, var2 string, i int, j int")
+    n = F.col("n")
+    sxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    syy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    sxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    j = names.join(sums, ["i", "j"], "left")
+    return j.select("pair", "var1", "var2", F.coalesce(n, F.lit(0.0)).cast("bigint").alias("n"),
+                    _pearson_from_moments(F.coalesce(n, F.lit(0.0)), sxx, syy, sxy).alias("r"))
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

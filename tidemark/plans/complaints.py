@@ -237,3 +237,67 @@ def run_complaint_fact(spark, folder):
 
 def run_load_complaints_star_schema(spark, folder):
     return load_star_schema(read_complaints_text(spark, folder), scratch_path(spark, "complaints-star"))
+
+
+# --- Reference SQL (DuckDB) used by the tests to check the jobs above. ---
+
+_COLS = ["date_received", "product", "sub_product", "issue", "consumer_complaint_narrative", "company", "state",
+         "zip_code", "submitted_via", "date_sent_to_company", "company_response_to_consumer", "timely_response",
+         "consumer_disputed", "complaint_id"]
+_READER = ", ".join("'" + t.replace("'", "''") + "'" for t in C.READER_NULL_TOKENS)
+_CLEANER = ", ".join("'" + t + "'" for t in C.CLEANER_NULL_TOKENS)
+# Unicode white space, as a regular-expression class.
+_WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]"
+_NUMBER = C.NUMBER_PATTERN
+
+
+def _strip_sql(e: str) -> str:
+    return f"regexp_replace({e}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _number_sql(e: str) -> str:
+    s = _strip_sql(e)
+    return f"CASE WHEN regexp_full_match({s}, '{_NUMBER}') THEN CAST({s} AS DOUBLE) END"
+
+
+READ_COMPLAINTS_TEXT_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({_READER}) THEN NULL ELSE {c} END AS {c}" for c in _COLS) + " FROM complaints"
+
+NORMALIZE_NULL_TOKENS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({_CLEANER}) THEN NULL ELSE {c} END AS {c}" for c in _COLS) + " FROM complaints"
+
+COERCE_NUMERIC_SQL = "SELECT " + ", ".join(
+    (_number_sql(f"replace({c}, ',', '.')") + f" AS {c}") if c in NUMERIC_COLUMNS else c for c in _COLS
+) + " FROM complaints"
+
+PARSE_BOOLEANS_SQL = "SELECT " + ", ".join(
+    (f"CASE WHEN lower({c}) IN ('yes', 'y', 'true', 'si', 'sí', '1') THEN true "
+     f"WHEN lower({c}) IN ('no', 'n', 'false', '0') THEN false END AS {c}") if c in BOOLEAN_COLUMNS else c
+    for c in _COLS) + " FROM complaints"
+
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM complaints"
+
+NORMALIZE_CATEGORIES_SQL = "SELECT " + ", ".join(
+    f"""CASE lower({_strip_sql(c)}) WHEN 'm' THEN 'male' WHEN 'masculino' THEN 'male'
+        WHEN 'f' THEN 'female' WHEN 'femenino' THEN 'female' ELSE lower({_strip_sql(c)}) END AS {c}"""
+    for c in _COLS) + " FROM complaints"
+
+COMPLAINT_KEY_CHECK_SQL = """
+SELECT complaint_id, SUM(n)::BIGINT AS filas, COUNT(*) AS variantes,
+       complaint_id IS NULL OR COUNT(*) > 1 AS conflicto
+FROM (SELECT *, COUNT(*) AS n FROM complaints GROUP BY ALL)
+GROUP BY complaint_id
+HAVING complaint_id IS NULL OR SUM(n) > 1
+"""
+
+PROMOTE_NUMERIC_SQL = "WITH t AS (" + READ_COMPLAINTS_TEXT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS columna,
+       COUNT(*) FILTER (WHERE {c} IS NOT NULL AND ({_number_sql(c)}) IS NULL) = 0 AND COUNT({c}) > 0 AS promovida,
+       COUNT(*) FILTER (WHERE {c} IS NOT NULL AND ({_number_sql(c)}) IS NULL) AS no_numericos
+FROM t""" for c in _COLS)
+
+DROP_SPARSE_COLUMNS_SQL = "WITH t AS (" + READ_COMPLAINTS_TEXT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS columna,
+       CAST(COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_CLEANER})) AS DOUBLE) / COUNT(*) AS proporcion_nulos,
+       CAST(COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_CLEANER})) AS DOUBLE) / COUNT(*) > 0.5 AS eliminada
+FROM t""" for c in _COLS)

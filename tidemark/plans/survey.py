@@ -15,6 +15,7 @@ from tidemark.operators import features as FE
 from tidemark.operators import profiling as P
 from tidemark.operators import stats as S
 from tidemark.operators.profiling import q
+from tidemark.session import checkpoint_root
 from tidemark.sources.tables import read_table
 
 KEY = ["survey_yr", "id"]
@@ -108,6 +109,10 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
     """
     df = C.normalize_nulls(df, C.READER_NULL_TOKENS, strip=True)
     _, df = C.promote_numeric_text_columns(df)
+    # Every section below re-reads the typed table: write it once to the
+    # shared checkpoint folder instead of re-running the typing per section.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
 
     def long(frame: DataFrame, section: str, key: str | None) -> DataFrame:
         metrics = [c for c in frame.columns if c != key]

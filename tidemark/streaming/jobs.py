@@ -190,3 +190,35 @@ def dimension_tables(spark: SparkSession, tables: str) -> DataFrame:
 __all__ = ["current_status_stream", "current_status_table", "paid_cases_stream", "paid_cases_table",
            "complaint_counts_stream", "complaint_counts_table", "dimension_merge_stream", "dimension_tables",
            "run_to_completion"]
+
+
+# --- Reference SQL (DuckDB): what each stream must equal once all files are in. ---
+
+CURRENT_CASE_STATUS_SQL = """
+WITH dated AS (
+  SELECT proceso, MAX(fecha) AS fecha FROM bitacora WHERE fecha IS NOT NULL GROUP BY proceso),
+latest AS (
+  SELECT d.proceso, d.fecha, MAX(b.estado) AS estado
+  FROM dated d JOIN bitacora b ON b.proceso = d.proceso AND b.fecha = d.fecha GROUP BY d.proceso, d.fecha),
+counts AS (SELECT proceso, COUNT(*) AS n_entradas FROM bitacora GROUP BY proceso)
+SELECT l.proceso, l.estado, l.fecha, e.nombre_es, e.clase_es, c.n_entradas
+FROM latest l JOIN counts c ON c.proceso = l.proceso LEFT JOIN estados e ON e.id = l.estado
+"""
+
+PAID_CASES_BY_AGENCY_SQL = """
+SELECT e.id AS receptor_id, e.notas_conf AS agencia, COUNT(*) AS procesos_cerrados_ok
+FROM procesos c JOIN empresas e ON e.id = c.receptor
+WHERE EXISTS (SELECT 1 FROM bitacora b JOIN estados s ON s.id = b.estado
+              WHERE b.proceso = c.id AND s.nombre_es = 'Cerrado. OBLIGACION CANCELADA en su TOTALIDAD.')
+GROUP BY e.id, e.notas_conf
+"""
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in READER_NULL_TOKENS)
+
+COMPLAINT_COUNTS_SQL = f"""
+SELECT product, submitted_via AS channel, COUNT(*) AS complaints_count
+FROM complaints
+WHERE product IS NOT NULL AND product NOT IN ({_TOKENS})
+  AND submitted_via IS NOT NULL AND submitted_via NOT IN ({_TOKENS})
+GROUP BY product, submitted_via
+"""
