@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.profiling import numeric_columns, q, string_columns
+from tidemark.operators.profiling import numeric_columns, q, spread, string_columns
 
 # Missing-value tokens a CSV reader treats as NULL by default (compared exactly).
 READER_NULL_TOKENS = (
@@ -161,7 +161,7 @@ def promotion_plan(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
         v = q(c)
         aggs += [F.count(v).alias(f"nn{i}"),
                  F.count_if(v.isNotNull() & numeric_text(v).isNull()).alias(f"bad{i}")]
-    wide = df.agg(*aggs)
+    wide = spread(df).agg(*aggs)
     items = [F.struct(F.lit(c).alias("columna"),
                       ((F.col(f"bad{i}") == 0) & (F.col(f"nn{i}") > 0)).alias("promovida"),
                       F.col(f"bad{i}").alias("no_numericos")) for i, c in enumerate(cols)]
@@ -218,7 +218,7 @@ def date_plan(df: DataFrame, cols: Sequence[str], threshold: float = 0.8) -> lis
         cands = _date_candidates(q(c)) + [iso_date(q(c))]
         for j, p in enumerate(cands):
             aggs += [F.count(p).alias(f"n{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
-    row = df.agg(*aggs).first()
+    row = spread(df).agg(*aggs).first()
     rows = row["rows"] or 0
     plans = []
     import datetime as dt
@@ -278,7 +278,7 @@ def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> Da
         for j, p in enumerate(_date_candidates(v) + [iso_date(v)]):
             aggs += [F.count(p).alias(f"d{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
         aggs.append(F.count(numeric_text(v, decimal_comma=True)).alias(f"num{i}"))
-    row = df.agg(*aggs).first()
+    row = spread(df).agg(*aggs).first()
     rows = row["rows"] or 0
     lo_ok, hi_ok = dt.date.fromisoformat(DATE_MIN), dt.date.fromisoformat(DATE_MAX)
     result = []

@@ -114,9 +114,21 @@ def data_dictionary(df: DataFrame, descriptions: dict[str, str] | None = None,
 
 
 def _distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    wide = df.agg(*[F.count_distinct(q(c)).alias(f"distintos__{i}") for i, c in enumerate(cols)],
-                  *[F.max(q(c).isNull()).alias(f"tiene_nulos__{i}") for i, c in enumerate(cols)])
-    return _unpivot_one_row(wide, cols, ["distintos", "tiene_nulos"])
+    """``(columna, distintos, tiene_nulos)`` from one grouped value count of all columns.
+
+    Values are compared as text; doubles are normalised first so -0.0 and
+    0.0 count once, as a numeric distinct count would.
+    """
+    types = dict(df.dtypes)
+    norm = df.select(*[(q(c) + F.lit(0.0)).alias(c) if types[c] in ("double", "float") else q(c)
+                       for c in cols])
+    vc = value_counts(norm, cols, keep_nulls=True)
+    per = vc.groupBy("columna").agg(F.count_if(F.col("valor").isNotNull()).alias("distintos"),
+                                    F.max(F.col("valor").isNull()).alias("tiene_nulos"))
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "columna string, pos int")
+    return (names.join(per, "columna", "left").orderBy("pos")
+                 .select("columna", F.coalesce("distintos", F.lit(0)).cast("bigint").alias("distintos"),
+                         F.coalesce("tiene_nulos", F.lit(False)).alias("tiene_nulos")))
 
 
 def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
