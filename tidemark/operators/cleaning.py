@@ -137,14 +137,17 @@ def normalize_nulls(df: DataFrame, tokens: Sequence[str] = CLEANER_NULL_TOKENS,
 def numeric_text(c: Column, decimal_comma: bool = False) -> Column:
     """Text to double: trimmed, optionally commas to points; anything not a number is NULL.
 
-    A regex guard runs before the cast, so forms such as ``1d``, ``NaN`` or
-    ``inf`` never pass.
+    One anchored pattern (white space, then a number whose decimal mark is a
+    point, or a point or comma when ``decimal_comma``) decides first, so long
+    free text is rejected at its first character; only matching values are
+    stripped and cast.  Forms such as ``1d``, ``NaN`` or ``inf`` never pass.
     """
     s = c.cast("string")
-    if decimal_comma:
-        s = F.regexp_replace(s, ",", ".")
-    s = F.regexp_replace(s, EDGE_SPACE_PATTERN, "")
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    mark = "[.,]" if decimal_comma else r"\."
+    pattern = (r"(?U)^[\s\x1c-\x1f]*[+-]?([0-9]+(" + mark + r"[0-9]*)?|" + mark + r"[0-9]+)"
+               r"([eE][+-]?[0-9]+)?[\s\x1c-\x1f]*$")
+    text = F.translate(s, ",", ".") if decimal_comma else s
+    return F.when(s.rlike(pattern), F.regexp_replace(text, EDGE_SPACE_PATTERN, "").try_cast("double"))
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str], decimal_comma: bool = False) -> DataFrame:
@@ -180,10 +183,16 @@ def promote_numeric(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_boolean(c: Column, truthy: Sequence[str] = TRUE_TOKENS, falsy: Sequence[str] = FALSE_TOKENS,
                   strip: bool = False) -> Column:
-    """Lower-cased token to boolean; anything else (NULL included) to NULL."""
-    v = F.lower(c.cast("string"))
+    """Lower-cased token to boolean; anything else (NULL included) to NULL.
+
+    Values longer than the longest token are rejected before lower-casing
+    (after stripping, when ``strip``), so long text costs nothing.
+    """
+    longest = max(len(t) for t in (*truthy, *falsy))
+    v = c.cast("string")
     if strip:
         v = F.regexp_replace(v, EDGE_SPACE_PATTERN, "")
+    v = F.when(F.length(v) <= longest, F.lower(v))
     return F.when(v.isin(list(truthy)), F.lit(True)).when(v.isin(list(falsy)), F.lit(False))
 
 
@@ -194,9 +203,20 @@ def parse_booleans(df: DataFrame, cols: Sequence[str], **kw) -> DataFrame:
 
 # ------------------------------------------------------------------- dates
 
+# Longest text any of the date formats could parse; longer values are not tried.
+DATE_MAX_LENGTH = 32
+
+
+# Shapes a value must have before each date format is tried: digits and the
+# format's separators only.  Spark's parser accepts nothing else, and trying
+# it on free text costs an exception per value.
+DATE_SHAPES = (r"^[0-9]+-[0-9]+-[0-9]+$", r"^[0-9]+/[0-9]+/[0-9]+$", r"^[0-9]+/[0-9]+/[0-9]+$")
+
+
 def _date_candidates(c: Column) -> list[Column]:
     s = c.cast("string")
-    return [F.try_to_date(s, fmt) for fmt in DATE_FORMATS]
+    short = F.when(F.length(s) <= DATE_MAX_LENGTH, s)
+    return [F.when(short.rlike(shape), F.try_to_date(short, fmt)) for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)]
 
 
 def iso_date(c: Column) -> Column:
@@ -261,12 +281,13 @@ def parse_dates(df: DataFrame, cols: Sequence[str], threshold: float = 0.8,
 
 # --------------------------------------------------------- type inference
 
-def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> DataFrame:
+def infer_type_plan(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> list[dict]:
     """Boolean, date, number or text for every text column, by shares over all rows.
 
     One aggregation computes, per column, the boolean-token test, the parse
     counts and ranges of every date candidate and the number parse count.
-    Returns ``(columna, tipo, cuota)``; ``cuota`` is the winning share.
+    Returns one dict per text column: ``columna``, ``tipo``, ``cuota`` (the
+    winning share) and, for dates, the index of the chosen format.
     """
     cols = string_columns(df)
     import datetime as dt
@@ -274,7 +295,8 @@ def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> Da
     tokens = list(TRUE_TOKENS + FALSE_TOKENS)
     for i, c in enumerate(cols):
         v = q(c)
-        aggs.append(F.count_if(v.isNotNull() & ~F.lower(v).isin(tokens)).alias(f"nb{i}"))
+        short = F.when(F.length(v) <= max(len(t) for t in tokens), F.lower(v))
+        aggs.append(F.count_if(v.isNotNull() & ~F.coalesce(short.isin(tokens), F.lit(False))).alias(f"nb{i}"))
         for j, p in enumerate(_date_candidates(v) + [iso_date(v)]):
             aggs += [F.count(p).alias(f"d{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
         aggs.append(F.count(numeric_text(v, decimal_comma=True)).alias(f"num{i}"))
@@ -284,7 +306,7 @@ def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> Da
     result = []
     for i, c in enumerate(cols):
         if row[f"nb{i}"] == 0:
-            result.append((c, "boolean", None))
+            result.append({"columna": c, "tipo": "boolean", "cuota": None})
             continue
         chosen = None
         for j in range(len(DATE_FORMATS)):
@@ -296,28 +318,34 @@ def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> Da
         share = row[f"d{i}_{chosen}"] / rows if rows else 0.0
         lo, hi = row[f"lo{i}_{chosen}"], row[f"hi{i}_{chosen}"]
         if share >= threshold and lo is not None and lo >= lo_ok and hi <= hi_ok:
-            result.append((c, "date", share))
+            result.append({"columna": c, "tipo": "date", "cuota": share, "formato": chosen})
             continue
         nshare = row[f"num{i}"] / rows if rows else 0.0
         if nshare >= threshold and row[f"num{i}"] >= min_valid:
-            result.append((c, "double", nshare))
+            result.append({"columna": c, "tipo": "double", "cuota": nshare})
             continue
-        result.append((c, "string", None))
-    return df.sparkSession.createDataFrame(result, "columna string, tipo string, cuota double")
+        result.append({"columna": c, "tipo": "string", "cuota": None})
+    return result
+
+
+def infer_types(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -> DataFrame:
+    """:func:`infer_type_plan` as a ``(columna, tipo, cuota)`` frame."""
+    plan = infer_type_plan(df, threshold, min_valid)
+    return df.sparkSession.createDataFrame([(p["columna"], p["tipo"], p["cuota"]) for p in plan],
+                                           "columna string, tipo string, cuota double")
 
 
-def apply_types(df: DataFrame, plan: DataFrame) -> DataFrame:
-    """Cast columns by an :func:`infer_types` plan (a small frame read on the driver)."""
-    types = {r["columna"]: r["tipo"] for r in plan.collect()}
-    date_cols = [c for c, t in types.items() if t == "date"]
-    formats = {p["columna"]: p["index"] for p in date_plan(df, date_cols)} if date_cols else {}
+def apply_types(df: DataFrame, plan: list[dict]) -> DataFrame:
+    """Cast columns by an :func:`infer_type_plan`; dates use the format the plan chose."""
+    by_col = {p["columna"]: p for p in plan}
     out = []
     for c in df.columns:
-        t = types.get(c)
+        p = by_col.get(c)
+        t = p["tipo"] if p else None
         if t == "boolean":
             out.append(parse_boolean(q(c)).alias(c))
         elif t == "date":
-            out.append((_date_candidates(q(c)) + [iso_date(q(c))])[formats[c]].alias(c))
+            out.append((_date_candidates(q(c)) + [iso_date(q(c))])[p["formato"]].alias(c))
         elif t == "double":
             out.append(numeric_text(q(c), decimal_comma=True).alias(c))
         else:

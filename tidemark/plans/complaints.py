@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import cleaning as C
 from tidemark.operators.identifiers import with_row_index
 from tidemark.operators.profiling import q
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.files import all_text, read_table_text
 from tidemark.sources.sinks import write_parquet
 
@@ -156,7 +156,11 @@ def auto_clean(text: DataFrame, max_null: float = 0.5, factor: float = 1.5) -> D
     normalised, as the step order implies.
     """
     df = C.standardize_names(text)
-    df = C.apply_types(df, C.infer_types(df))
+    df = C.apply_types(df, C.infer_type_plan(df))
+    # Each later statistic reads the typed rows: write them once to the
+    # shared checkpoint folder rather than re-parsing text per step.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     df = C.normalize_nulls(df, C.CLEANER_NULL_TOKENS)
     df, _ = C.drop_sparse_columns(df, max_null)
     df = C.impute_median(df, exclude=())
