@@ -12,7 +12,7 @@ CHECKED = [
     "defaults_by_country", "defaults_by_country_currency", "closing_delay_by_country",
     "days_to_paid_per_case", "agency_closing_time", "top_agencies_paid", "top_agencies_unpaid",
     "top_component_by_country", "case_items_by_type_currency", "case_status_timeline",
-    "case_statement", "dangling_references_report",
+    "case_statement", "dangling_references_report", "agency_monthly_closures", "case_balance_by_currency",
 ]
 
 

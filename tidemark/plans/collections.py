@@ -476,6 +476,44 @@ DANGLING_REFERENCES_REPORT_SQL = "\nUNION ALL\n".join(
 FROM {tb} r""" for tb, col, tg, key in REFERENCES)
 
 
+def agency_monthly_closures(t: Tables, status: str = PAID_STATUS) -> DataFrame:
+    """Paid-in-full cases per receiving agency and calendar month of the first paid date.
+
+    Follows agency efficiency over time: a case counts once, in the month
+    its first dated paid-in-full entry falls; cases whose paid entries are
+    all undated are left out.
+    """
+    cases = paid_cases(t, status).filter(F.col("close_date").isNotNull())
+    per = (cases.groupBy("receptor", F.trunc("close_date", "month").alias("mes"))
+                .agg(F.count(F.lit(1)).alias("procesos_cerrados_ok"),
+                     F.avg(F.datediff("close_date", "start_date").cast("double")).alias("dias_promedio")))
+    ag = t.empresas.select(F.col("id").alias("receptor_id"), F.col("notas_conf").alias("agencia"))
+    return (per.join(ag, per.receptor == ag.receptor_id)
+               .select("receptor_id", "agencia", "mes", "procesos_cerrados_ok", "dias_promedio")
+               .orderBy("receptor_id", "mes"))
+
+
+def case_balance_by_currency(t: Tables) -> DataFrame:
+    """Open balance per case and currency: debt, credits, balance and latest item date.
+
+    Positive amounts are debt and negative ones credits; currencies are never
+    added together.  A NULL or unknown currency id, or a currency without a
+    name, forms its own group; NULL amounts are ignored.
+    """
+    cur = t.divisas.select(F.col("id").alias("cur_id"), F.col("nombre_es").alias("divisa_name"))
+    by_ids = (t.componentes.groupBy("proceso", "divisa")
+              .agg(F.sum(F.when(F.col("monto") > 0, F.col("monto"))).alias("d"),
+                   F.sum(F.when(F.col("monto") < 0, F.col("monto"))).alias("c"),
+                   F.sum("monto").alias("b"), F.max("fecha").alias("f"), F.count(F.lit(1)).alias("n")))
+    named = by_ids.join(cur, by_ids.divisa == cur.cur_id, "left")
+    return (named.groupBy("proceso", F.col("divisa_name").alias("divisa"))
+                 .agg(F.sum("n").alias("n_items"),
+                      F.coalesce(F.sum("d"), F.lit(0)).cast(MONEY).alias("deuda"),
+                      F.coalesce(F.sum("c"), F.lit(0)).cast(MONEY).alias("abonos"),
+                      F.sum("b").cast(MONEY).alias("saldo"),
+                      F.max("f").alias("ultima_fecha")))
+
+
 # --- Agency report: three sections of numbered text lines. ---
 
 NO_NAME = "(sin nombre)"
@@ -583,5 +621,32 @@ def run_dangling_references_report(spark, folder):
     return dangling_references_report(Tables(spark, folder))
 
 
+def run_agency_monthly_closures(spark, folder):
+    return agency_monthly_closures(Tables(spark, folder))
+
+
+def run_case_balance_by_currency(spark, folder):
+    return case_balance_by_currency(Tables(spark, folder))
+
+
 def run_agency_report(spark, folder):
     return agency_report(Tables(spark, folder))
+
+AGENCY_MONTHLY_CLOSURES_SQL = f"""
+WITH {_PAID_CTE}
+SELECT e.id AS receptor_id, e.notas_conf AS agencia, CAST(date_trunc('month', paid.cierre) AS DATE) AS mes,
+       COUNT(*) AS procesos_cerrados_ok,
+       CAST(AVG(paid.cierre - COALESCE(c.fecradicac, c.fechainic)) AS DOUBLE) AS dias_promedio
+FROM procesos c JOIN paid ON paid.proceso = c.id JOIN empresas e ON e.id = c.receptor
+WHERE paid.cierre IS NOT NULL
+GROUP BY e.id, e.notas_conf, date_trunc('month', paid.cierre)
+"""
+
+CASE_BALANCE_BY_CURRENCY_SQL = """
+SELECT k.proceso, d.nombre_es AS divisa, COUNT(*) AS n_items,
+       CAST(COALESCE(SUM(k.monto) FILTER (WHERE k.monto > 0), 0) AS DECIMAL(38,6)) AS deuda,
+       CAST(COALESCE(SUM(k.monto) FILTER (WHERE k.monto < 0), 0) AS DECIMAL(38,6)) AS abonos,
+       CAST(SUM(k.monto) AS DECIMAL(38,6)) AS saldo, MAX(k.fecha) AS ultima_fecha
+FROM componentes k LEFT JOIN divisas d ON d.id = k.divisa
+GROUP BY k.proceso, d.nombre_es
+"""
