@@ -85,3 +85,25 @@ def test_report_writers(spark, sf0001, scratch_dir):
     write_grouped_xml(top, xml, "pais_deudor", "pais", "tipo", ["tipo", "cnt"], root_tag="paises")
     back = spark.read.option("rowTag", "pais").xml(xml)
     assert back.count() == top.select("pais_deudor").distinct().count()
+
+
+def test_export_reports(spark, sf0001, scratch_dir):
+    t = Tables(spark, sf0001)
+    out = C.export_reports(t, scratch_dir)
+    js = spark.read.json(out["defaults_by_country"])
+    assert js.count() == C.defaults_by_country(t).count()
+    assert dict(js.dtypes)["monto_total"] == "string"
+    xml = spark.read.option("rowTag", "pais").xml(out["top_component_by_country"])
+    assert xml.count() == C.top_component_by_country(t).select("pais_deudor").distinct().count()
+    assert "_nombre" in xml.columns
+    rows = C.agency_report(t).collect()
+    blocks = []
+    for sec in (1, 2, 3):
+        blocks.append("\n".join(r.line for r in sorted((r for r in rows if r.section == sec),
+                                                         key=lambda r: r.position)))
+    path = out["agency_report"]
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(path)) if f.startswith("part-"))
+    assert text == "\n\n".join(blocks) + "\n"
+    cs = spark.read.json(out["case_statement"])
+    assert cs.count() == C.case_statement(t).count()

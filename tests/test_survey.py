@@ -101,3 +101,20 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
         hi = sum(1 for v in vals if v <= r.valor)
         target = r.p * n
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_write_cohorts(spark, sf0001, scratch_dir):
+    raw = SV.survey(spark, sf0001)
+    out = SV.write_cohorts(raw, scratch_dir)
+    back = spark.read.parquet(out["sleep_cohort"])
+    assert back.count() == SV.clean_sleep_cohort(raw).count()
+    assert dict(back.dtypes)["sleep_hrs_night"] == "double"
+    audit = spark.read.parquet(out["sleep_audit"]).orderBy("etapa").collect()
+    assert [r.etapa for r in audit] == [1, 2, 3, 4, 5]
+    assert audit[-1].filas == back.count()
+
+
+def test_behavior_cohort_requires_columns(spark):
+    df = spark.createDataFrame([(1, "2011_12")], "id bigint, survey_yr string")
+    with pytest.raises(ValueError, match="sex_age"):
+        SV.clean_behavior_cohort(df)

@@ -20,6 +20,7 @@ Plan shape used throughout, chosen for very large logs and item tables:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -650,3 +651,24 @@ SELECT k.proceso, d.nombre_es AS divisa, COUNT(*) AS n_items,
 FROM componentes k LEFT JOIN divisas d ON d.id = k.divisa
 GROUP BY k.proceso, d.nombre_es
 """
+
+
+def export_reports(t: Tables, dest: str) -> dict[str, str]:
+    """Write the collection reports under ``dest`` in their delivery formats.
+
+    JSON Lines for the country reports and case statements (amounts as
+    text, NULL fields kept), one XML document for the top item types per
+    country, and the agency report as one UTF-8 text document.  Returns the
+    path of each output.
+    """
+    from tidemark.sources.sinks import write_grouped_xml, write_json, write_text_report
+    out = {name: os.path.join(dest, name) for name in
+           ("defaults_by_country", "closing_delay_by_country", "case_statement",
+            "top_component_by_country", "agency_report")}
+    write_json(defaults_by_country(t), out["defaults_by_country"])
+    write_json(closing_delay_by_country(t), out["closing_delay_by_country"])
+    write_json(case_statement(t), out["case_statement"])
+    write_grouped_xml(top_component_by_country(t), out["top_component_by_country"], "pais_deudor", "pais",
+                      "tipo", ["tipo", "cnt"], root_tag="paises", parent_attr="nombre")
+    write_text_report(agency_report(t), out["agency_report"])
+    return out

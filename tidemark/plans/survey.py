@@ -622,3 +622,14 @@ SELECT grid.punto, grid.gx AS x,
        SUM(EXP(-POW((grid.gx - v.x) / s.h, 2) / 2)) / (s.n * s.h * SQRT(2 * PI())) AS densidad
 FROM grid, v, s GROUP BY grid.punto, grid.gx, s.n, s.h
 """
+
+
+def write_cohorts(df: DataFrame, dest: str) -> dict[str, str]:
+    """Write both cleaned cohorts as typed Parquet tables and the sleep audit beside them."""
+    import os
+    from tidemark.sources.sinks import write_parquet
+    out = {name: os.path.join(dest, name) for name in ("behavior_cohort", "sleep_cohort", "sleep_audit")}
+    write_parquet(clean_behavior_cohort(df), out["behavior_cohort"])
+    write_parquet(clean_sleep_cohort(df), out["sleep_cohort"])
+    write_parquet(sleep_cleaning_audit(df), out["sleep_audit"])
+    return out
