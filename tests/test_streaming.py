@@ -41,12 +41,14 @@ def test_paid_stream_equals_batch(spark, sf0001, scratch_dir):
 
 
 def test_replayed_batch_is_skipped(spark, scratch_dir):
-    store = VersionedTable(spark, os.path.join(scratch_dir, "t"), "k string, v bigint")
+    store = VersionedTable(spark, os.path.join(scratch_dir, "t"), "k string, v bigint", keys=["k"])
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
     assert store.upsert(rows, ["k"], 0)
     assert not store.upsert(rows.withColumn("v", F.lit(9).cast("bigint")), ["k"], 0)
     assert store.upsert(spark.createDataFrame([("a", 5)], "k string, v bigint"), ["k"], 1)
     assert sorted(store.read().collect()) == [("a", 5), ("b", 2)]
+    compacted = store.compact(os.path.join(scratch_dir, "t2"))
+    assert sorted(compacted.read().collect()) == [("a", 5), ("b", 2)]
 
 
 def test_dimension_merge_keeps_ids(spark, scratch_dir):

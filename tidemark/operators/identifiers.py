@@ -57,3 +57,13 @@ def train_test_split(df: DataFrame, keys: Sequence[str], test_size: float = 0.2,
     """Label each row ``train`` or ``test`` from a hash of its key and the seed."""
     u = split_fraction([F.col(k) for k in keys], seed)
     return df.withColumn(name, F.when(u < F.lit(test_size), F.lit("test")).otherwise(F.lit("train")))
+
+
+def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows (all when fewer), chosen by a hash of the key and the seed.
+
+    The choice depends only on key values, so it repeats across runs and
+    partitionings; it is a top-``n`` by hash, computed per partition first.
+    """
+    u = split_fraction([F.col(k) for k in keys], seed)
+    return df.select("*", u.alias("__u")).orderBy("__u", *keys).limit(n).drop("__u")

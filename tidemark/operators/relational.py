@@ -145,3 +145,16 @@ def lookup_keys(df: DataFrame, dim: DataFrame, col: str, dim_name: str = "name",
     out = out or f"{col}_id"
     d = dim.select(F.col(dim_name).alias("__name"), F.col(dim_id).alias(out))
     return df.join(d, df[col] == d["__name"], "left").drop("__name")
+
+
+def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: Column, order_by: Sequence[Column],
+                       sep: str = ", ", empty: str | None = None, name: str = "text") -> DataFrame:
+    """Values joined in an explicit order per group; ``empty`` when a group has none.
+
+    NULL values are skipped, as SQL ``string_agg`` does.
+    """
+    arr = ordered_array_agg(df, keys, value, order_by, where=value.isNotNull(), name="__vals")
+    text = F.array_join("__vals", sep)
+    if empty is not None:
+        text = F.when(F.size("__vals") > 0, text).otherwise(F.lit(empty))
+    return arr.withColumn(name, text).drop("__vals")

@@ -297,13 +297,31 @@ def _bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
 
-def histogram(df: DataFrame, col: str, bins: int = 30, by: str | None = None) -> DataFrame:
-    """Equal-width counts over [min, max] shared by all groups, empty bins included."""
+def auto_bins(n: int, lo: float, hi: float, iqr: float) -> int:
+    """Bin count of the 'auto' rule: the narrower of the Sturges and Freedman-Diaconis widths."""
+    if n == 0 or hi == lo:
+        return 1
+    sturges = (hi - lo) / (math.log2(n) + 1.0)
+    fd = 2.0 * iqr * n ** (-1.0 / 3.0)
+    width = min(sturges, fd) if fd > 0 else sturges
+    return max(1, int(math.ceil((hi - lo) / width)))
+
+
+def histogram(df: DataFrame, col: str, bins: int | str = 30, by: str | None = None) -> DataFrame:
+    """Equal-width counts over [min, max] shared by all groups, empty bins included.
+
+    ``bins`` is a count or ``"auto"`` (see :func:`auto_bins`).
+    """
     x = q(col).cast("double")
     vals = df.select(*( [q(by).alias("grp")] if by else [F.lit(None).cast("string").alias("grp")]),
                      x.alias("x")).filter(F.col("x").isNotNull())
-    bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"),
+                      F.percentile("x", [0.25, 0.75]).alias("qs")).first()
     lo, hi = bounds["lo"], bounds["hi"]
+    if bins == "auto":
+        qs = bounds["qs"] or [0.0, 0.0]
+        bins = auto_bins(bounds["n"], lo if lo is not None else 0.0, hi if hi is not None else 0.0,
+                         qs[1] - qs[0])
     schema_by = by or "grp"
     if lo is None:
         return df.sparkSession.createDataFrame(

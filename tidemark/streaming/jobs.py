@@ -67,7 +67,7 @@ def current_status_stream(spark: SparkSession, source: str, checkpoint: str, tab
         F.count(F.lit(1)).alias("n_entradas"))
     updates = latest.select("proceso", F.col("last.fecha").alias("fecha"), F.col("last.estado").alias("estado"),
                             "n_entradas")
-    store = VersionedTable(spark, table, STATUS_SCHEMA)
+    store = VersionedTable(spark, table, STATUS_SCHEMA, keys=["proceso"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["proceso"], batch_id)
@@ -77,7 +77,7 @@ def current_status_stream(spark: SparkSession, source: str, checkpoint: str, tab
 
 def current_status_table(spark: SparkSession, table: str, estados: DataFrame) -> DataFrame:
     """The stored per-case status with names, for cases with a dated entry."""
-    st = VersionedTable(spark, table, STATUS_SCHEMA).read().filter(F.col("fecha").isNotNull())
+    st = VersionedTable(spark, table, STATUS_SCHEMA, keys=["proceso"]).read().filter(F.col("fecha").isNotNull())
     names = estados.select(F.col("id").alias("estado"), "nombre_es", "clase_es")
     return st.join(names, "estado", "left").select("proceso", "estado", "fecha", "nombre_es", "clase_es",
                                                    "n_entradas")
@@ -103,7 +103,7 @@ def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table:
     cp = procesos.select(F.col("id").alias("proceso"), F.col("receptor").alias("receptor_id"))
     counts = (cases.join(cp, "proceso").join(ag, "receptor_id")
                    .groupBy("receptor_id", "agencia").agg(F.count(F.lit(1)).alias("procesos_cerrados_ok")))
-    store = VersionedTable(spark, table, AGENCY_SCHEMA)
+    store = VersionedTable(spark, table, AGENCY_SCHEMA, keys=["receptor_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["receptor_id"], batch_id)
@@ -112,7 +112,7 @@ def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table:
 
 
 def paid_cases_table(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table, AGENCY_SCHEMA).read()
+    return VersionedTable(spark, table, AGENCY_SCHEMA, keys=["receptor_id"]).read()
 
 
 # ------------------------------------------- complaint counts per product/channel
@@ -132,7 +132,7 @@ def complaint_counts_stream(spark: SparkSession, source: str, checkpoint: str, t
     rows = staged_complaints(_file_stream(spark, source, COMPLAINTS_SCHEMA, fmt, max_files))
     counts = (rows.filter(F.col("product").isNotNull() & F.col("channel").isNotNull())
                   .groupBy("product", "channel").agg(F.count(F.lit(1)).alias("complaints_count")))
-    store = VersionedTable(spark, table, COUNTS_SCHEMA)
+    store = VersionedTable(spark, table, COUNTS_SCHEMA, keys=["product", "channel"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["product", "channel"], batch_id)
@@ -141,7 +141,7 @@ def complaint_counts_stream(spark: SparkSession, source: str, checkpoint: str, t
 
 
 def complaint_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table, COUNTS_SCHEMA).read()
+    return VersionedTable(spark, table, COUNTS_SCHEMA, keys=["product", "channel"]).read()
 
 
 # --------------------------------------------- incremental dimension merge
@@ -158,8 +158,7 @@ def merge_new_names(store: VersionedTable, names: DataFrame, batch: int) -> bool
     fresh = names.filter(F.col("name").isNotNull()).distinct().join(current.select("name"), "name", "left_anti")
     top = current.agg(F.max("id")).first()[0] or 0
     numbered = with_row_index(fresh, ["name"], "id", start=top + 1).select("id", "name")
-    store.commit(current.unionByName(numbered), batch)
-    return True
+    return store.commit(numbered, batch)
 
 
 def dimension_merge_stream(spark: SparkSession, source: str, checkpoint: str, tables: str,

@@ -1,12 +1,14 @@
-"""A table kept as committed Parquet versions, for idempotent micro-batch upserts.
-
-Each micro-batch writes a complete new version under ``<path>/v=<batch>``
-and then appends the batch id to a commit log (``<path>/_commits``).  A
-version exists only once its log row does, so a batch replayed after a
-restart sees its own commit and is skipped: nothing is lost or applied
-twice.  Readers always take the highest committed version.  Everything is
-read and written through Spark, so the path can live on any shared file
-system.
+"""A merge-on-read table for idempotent micro-batch upserts.
+
+Each micro-batch writes only the rows it changed, under
+``<path>/batch=<id>/``, and then appends its id to a commit log
+(``<path>/_commits``).  A batch counts only once its log row exists, so a
+batch replayed after a restart overwrites its own folder and commits once:
+nothing is lost or applied twice.  Writing costs the size of the batch, not
+of the table.  Readers take the committed batches and, for a keyed table,
+the newest row per key; :meth:`VersionedTable.compact` folds the batches
+into one when the history grows long.  Everything goes through Spark, so
+the path can live on any shared file system.
 """
 
 from __future__ import annotations
@@ -20,55 +22,69 @@ from pyspark.sql import functions as F
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys) if keys else None
         self.log = os.path.join(path, "_commits")
 
-    def _committed(self) -> list[int]:
+    def _log(self) -> DataFrame | None:
         try:
-            return [r[0] for r in self.spark.read.parquet(self.log).select("batch").collect()]
+            return self.spark.read.parquet(self.log)
         except AnalysisException:
-            return []
-
-    def latest(self) -> int | None:
-        done = self._committed()
-        return max(done) if done else None
+            return None
 
     def is_committed(self, batch: int) -> bool:
-        return batch in set(self._committed())
+        log = self._log()
+        return log is not None and log.filter(F.col("batch") == batch).limit(1).count() > 0
 
-    def _version_path(self, batch: int) -> str:
-        return os.path.join(self.path, f"v={batch:012d}")
+    def _batch_path(self, batch: int) -> str:
+        return os.path.join(self.path, f"batch={batch:012d}")
 
     def read(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
-
-    def commit(self, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch))
-        self.spark.createDataFrame([(batch,)], "batch bigint").write.mode("append").parquet(self.log)
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], batch: int) -> bool:
-        """Replace rows by key with ``updates`` as version ``batch``; False if already applied."""
+        """The table as of the last committed batch."""
+        log = self._log()
+        empty = self.spark.createDataFrame([], self.schema)
+        if log is None:
+            return empty
+        rows = (self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+                    .join(log.select(F.col("batch").cast("bigint").alias("batch")).distinct(), "batch",
+                          "left_semi"))
+        cols = empty.columns
+        if not self.keys:
+            return rows.select(*cols)
+        others = [c for c in cols if c not in self.keys]
+        if not others:
+            return rows.select(*cols).distinct()
+        newest = F.max_by(F.struct(*others), F.col("batch"))
+        return (rows.groupBy(*self.keys).agg(newest.alias("__row"))
+                    .select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*cols))
+
+    def commit(self, rows: DataFrame, batch: int) -> bool:
+        """Write ``rows`` as batch ``batch`` and commit it; False if it was already committed."""
         if self.is_committed(batch):
             return False
-        current = self.read()
-        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(
-            updates.select(*current.columns))
-        self.commit(merged, batch)
+        cols = self.spark.createDataFrame([], self.schema).columns
+        rows.select(*cols).write.mode("overwrite").parquet(self._batch_path(batch))
+        self.spark.createDataFrame([(batch,)], "batch bigint").write.mode("append").parquet(self.log)
         return True
 
+    def upsert(self, updates: DataFrame, keys: Sequence[str], batch: int) -> bool:
+        """Replace rows by key with ``updates`` as batch ``batch``; False if already applied."""
+        if self.keys is None:
+            self.keys = list(keys)
+        return self.commit(updates, batch)
+
     def append_new(self, rows: DataFrame, batch: int) -> bool:
-        """Add ``rows`` to the table as version ``batch``; False if already applied."""
-        if self.is_committed(batch):
-            return False
-        current = self.read()
-        self.commit(current.unionByName(rows.select(*current.columns)), batch)
-        return True
+        """Add ``rows`` as batch ``batch``; False if already applied."""
+        return self.commit(rows, batch)
+
+    def compact(self, dest: str) -> "VersionedTable":
+        """Fold the committed batches into a single batch of a new table at ``dest``."""
+        out = VersionedTable(self.spark, dest, self.schema, self.keys)
+        out.commit(self.read(), 0)
+        return out
 
 
 def run_to_completion(query) -> None:
