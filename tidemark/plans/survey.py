@@ -112,7 +112,7 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
     # Every section below re-reads the typed table: write it once to the
     # shared checkpoint folder instead of re-running the typing per section.
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = P.spread(df).checkpoint(eager=True)
 
     def long(frame: DataFrame, section: str, key: str | None) -> DataFrame:
         metrics = [c for c in frame.columns if c != key]
