@@ -118,3 +118,45 @@ def test_behavior_cohort_requires_columns(spark):
     df = spark.createDataFrame([(1, "2011_12")], "id bigint, survey_yr string")
     with pytest.raises(ValueError, match="sex_age"):
         SV.clean_behavior_cohort(df)
+
+
+def _interp(vals, p):
+    vals = sorted(vals)
+    pos = p * (len(vals) - 1)
+    lo = int(pos)
+    hi = min(lo + 1, len(vals) - 1)
+    return vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+
+
+def test_box_stats_by_age_band_brute_force(spark, sf001):
+    cohort = SV.clean_behavior_cohort(SV.survey(spark, sf001))
+    got = {(r.medida, r.banda): r for r in SV.behavior_box_stats_by_age_band(cohort).collect()}
+    rows = cohort.select("age", *SV.BEHAVIOR_MEASURES).collect()
+
+    def band(age):
+        for a, b in zip(SV.AGE_BAND_EDGES, SV.AGE_BAND_EDGES[1:]):
+            if age is not None and a <= age < b:
+                return f"[{a}, {b})"
+        return None
+    groups = {}
+    for r in rows:
+        for m in SV.BEHAVIOR_MEASURES:
+            if r[m] is not None:
+                groups.setdefault((m, band(r.age)), []).append(float(r[m]))
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        g = got[key]
+        q1, q3 = _interp(vals, 0.25), _interp(vals, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        inside = [v for v in vals if lo <= v <= hi]
+        assert g.n == len(vals)
+        assert math.isclose(g.q1, q1) and math.isclose(g.mediana, _interp(vals, 0.5)) and math.isclose(g.q3, q3)
+        assert g.bigote_inf == min(inside) and g.bigote_sup == max(inside)
+        assert g.atipicos == len(vals) - len(inside)
+
+
+def test_behavior_correlation_matrix_symmetric(spark, sf001):
+    m = {(r.var_x, r.var_y): r.r for r in SV.run_behavior_correlation_matrix(spark, sf001).collect()}
+    assert len(m) == 16
+    for (a, b), r in m.items():
+        assert r is None or (abs(r) <= 1 and m[(b, a)] == r)

@@ -367,24 +367,37 @@ def kde_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
                            "densidad"))
 
 
-def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Quartiles, whiskers at the outermost values inside 1.5 IQR, and outlier counts per group."""
-    vals = df.select(q(by).alias("grp"), q(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    qs = vals.groupBy("grp").agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile("v", [0.25, 0.5, 0.75]).alias("qs"))
-    qs = qs.select("grp", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("mediana"),
+def box_stats(df: DataFrame, col: str, by: str | Sequence[str]) -> DataFrame:
+    """Quartiles, whiskers at the outermost values inside 1.5 IQR, and outlier counts per group.
+
+    ``by`` is one grouping column or several; NULL group values form their
+    own groups.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    g = [f"__g{i}" for i in range(len(keys))]
+    vals = (df.select(*[q(k).alias(a) for k, a in zip(keys, g)], q(col).cast("double").alias("v"))
+              .filter(F.col("v").isNotNull()))
+    qs = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.percentile("v", [0.25, 0.5, 0.75]).alias("qs"))
+    qs = qs.select(*g, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("mediana"),
                    F.col("qs")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    fences = qs.select(F.col("grp").alias("g"), lo.alias("lo"), hi.alias("hi"))
-    j = vals.join(fences, vals.grp.eqNullSafe(fences.g))
+    fences = qs.select(*[F.col(a).alias(f"{a}_f") for a in g], lo.alias("lo"), hi.alias("hi"))
+    cond = F.lit(True)
+    for a in g:
+        cond = cond & vals[a].eqNullSafe(fences[f"{a}_f"])
+    j = vals.join(fences, cond)
     inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    wh = j.groupBy("grp").agg(F.min(F.when(inside, F.col("v"))).alias("bigote_inf"),
-                              F.max(F.when(inside, F.col("v"))).alias("bigote_sup"),
-                              F.count_if(~inside).alias("atipicos"))
-    return (qs.join(wh, qs.grp.eqNullSafe(wh.grp))
-              .select(qs.grp.alias(by), "n", "q1", "mediana", "q3", "bigote_inf", "bigote_sup",
-                      F.col("atipicos").cast("bigint")))
+    wh = j.groupBy(*[F.col(a).alias(f"{a}_w") for a in g]).agg(
+        F.min(F.when(inside, F.col("v"))).alias("bigote_inf"),
+        F.max(F.when(inside, F.col("v"))).alias("bigote_sup"),
+        F.count_if(~inside).alias("atipicos"))
+    cond = F.lit(True)
+    for a in g:
+        cond = cond & qs[a].eqNullSafe(wh[f"{a}_w"])
+    return (qs.join(wh, cond)
+              .select(*[qs[a].alias(k) for a, k in zip(g, keys)], "n", "q1", "mediana", "q3",
+                      "bigote_inf", "bigote_sup", F.col("atipicos").cast("bigint")))
 
 
 def scatter_density(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> DataFrame:

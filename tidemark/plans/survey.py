@@ -285,6 +285,35 @@ def behavior_correlation_tests(cohort: DataFrame) -> DataFrame:
     return S.correlation_tests(cohort, [("sex_age", "sex_num_partn_life"), ("sex_age", "sex_num_part_year")])
 
 
+# Age bands of the behaviour analysis: left-closed [10, 20) ... [60, 80); age 80 falls outside.
+AGE_BAND_EDGES = [10, 20, 30, 40, 50, 60, 80]
+BEHAVIOR_MEASURES = ["sex_age", "sex_num_partn_life", "sex_num_part_year"]
+
+
+def behavior_box_stats_by_age_band(cohort: DataFrame) -> DataFrame:
+    """Box-plot numbers of each behaviour measure per age band, from one unpivot.
+
+    Bands are left-closed; ages outside every band (under 10, 80) form the
+    NULL band.
+    """
+    labels = [f"[{a}, {b})" for a, b in zip(AGE_BAND_EDGES, AGE_BAND_EDGES[1:])]
+    banded = cohort.withColumn("banda", FE.bin_by_edges(F.col("age").cast("double"),
+                                                        [float(e) for e in AGE_BAND_EDGES], labels, right=False))
+    return S.box_stats(long_with_band(banded), "valor", ["medida", "banda"])
+
+
+def long_with_band(banded: DataFrame) -> DataFrame:
+    """``(banda, medida, valor)`` rows of the behaviour measures."""
+    args = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in BEHAVIOR_MEASURES)
+    return P.spread(banded.select("banda", *BEHAVIOR_MEASURES)).selectExpr(
+        "banda", f"stack({len(BEHAVIOR_MEASURES)}, {args}) AS (medida, valor)")
+
+
+def behavior_correlation_matrix(cohort: DataFrame) -> DataFrame:
+    """Pairwise-complete Pearson matrix of age and the behaviour measures in the cohort."""
+    return S.pearson_matrix(cohort, ["sex_age", "sex_num_partn_life", "sex_num_part_year", "age"])
+
+
 # --------------------------------------------- entry points over a folder
 
 def run_table_shape(spark, folder):
@@ -387,6 +416,14 @@ def run_profile_survey(spark, folder):
     return profile(survey(spark, folder))
 
 
+def run_behavior_box_stats_by_age_band(spark, folder):
+    return behavior_box_stats_by_age_band(clean_behavior_cohort(survey(spark, folder)))
+
+
+def run_behavior_correlation_matrix(spark, folder):
+    return behavior_correlation_matrix(clean_behavior_cohort(survey(spark, folder)))
+
+
 def run_clean_behavior_cohort(spark, folder):
     return clean_behavior_cohort(survey(spark, folder))
 
