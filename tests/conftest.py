@@ -16,7 +16,7 @@ def spark():
     s = build_session("local[4]", 8, "tidemark-tests", {
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
     })
     yield s
     s.stop()

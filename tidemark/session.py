@@ -35,17 +35,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts, written tables and streaming state.
 
-    On a cluster this must be set to shared storage; jobs cut lineage and
-    keep streaming state there.  The session's SparkContext checkpoint
-    directory is aligned with it.
+    Taken from ``spark.checkpoint.dir`` when the session names one (on a
+    cluster it must point at shared storage), else from the context's
+    checkpoint folder, else a ``tidemark-checkpoints`` folder under the
+    session's warehouse directory, which a cluster keeps on shared storage.
+    The context's checkpoint folder is aligned with the answer.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/tidemark-checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
