@@ -89,6 +89,9 @@ def test_star_schema_laws(spark, sf001, scratch_dir):
     dp = spark.read.parquet(os.path.join(scratch_dir, "dim_product"))
     dc = spark.read.parquet(os.path.join(scratch_dir, "dim_channel"))
     fact = spark.read.parquet(os.path.join(scratch_dir, "fact_complaint"))
+    checked = spark.read.parquet(os.path.join(scratch_dir, "complaint_key_check"))
+    conflicting = checked.filter("conflicto AND complaint_id IS NOT NULL").select("complaint_id")
+    assert fact.join(conflicting, "complaint_id", "left_semi").count() == 0
     for d in (dp, dc):
         n = d.count()
         assert d.select("name").distinct().count() == n

@@ -330,7 +330,7 @@ def dangling_references_report(t: Tables) -> DataFrame:
     return out
 
 
-# --- Reference SQL (DuckDB) used by the tests to check the reports above. ---
+# --- Expected-result SQL (DuckDB) used by the tests to check the reports above. ---
 
 _PAID_SQL = PAID_STATUS.replace("'", "''")
 _DEFAULT_SQL = ", ".join("'" + c + "'" for c in DEFAULT_CLASSES)

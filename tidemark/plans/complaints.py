@@ -29,7 +29,7 @@ PRODUCT_CANDIDATES = ["product", "product_name"]
 CHANNEL_CANDIDATES = ["submitted_via"]
 
 STAR_TABLES = ("dim_product", "dim_channel", "fact_complaint", "agg_complaints_by_product_channel",
-               "quarantine_complaint")
+               "quarantine_complaint", "complaint_key_check")
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +130,11 @@ def load_star_schema(text: DataFrame, dest: str) -> DataFrame:
     tables instead of recomputing the lineage.  Returns the stored aggregate.
     """
     staged = staging(text)
-    loaded, quarantined = loadable_rows(staged)
     spark = text.sparkSession
+    # The key check is the first table written, so it completes before any
+    # load table; the ids it flags as conflicting are the ones quarantined.
+    write_parquet(key_check(C.sql_safe_names(text)), os.path.join(dest, "complaint_key_check"))
+    loaded, quarantined = loadable_rows(staged)
     write_parquet(dimension(staged, "__product"), os.path.join(dest, "dim_product"))
     write_parquet(dimension(staged, "__channel"), os.path.join(dest, "dim_channel"))
     dim_product = spark.read.parquet(os.path.join(dest, "dim_product"))
@@ -243,7 +246,7 @@ def run_load_complaints_star_schema(spark, folder):
     return load_star_schema(read_complaints_text(spark, folder), scratch_path(spark, "complaints-star"))
 
 
-# --- Reference SQL (DuckDB) used by the tests to check the jobs above. ---
+# --- Expected-result SQL (DuckDB) used by the tests to check the jobs above. ---
 
 _COLS = ["date_received", "product", "sub_product", "issue", "consumer_complaint_narrative", "company", "state",
          "zip_code", "submitted_via", "date_sent_to_company", "company_response_to_consumer", "timely_response",

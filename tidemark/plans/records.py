@@ -128,19 +128,17 @@ def snapshot_tables(read: Callable[[str], DataFrame], dest: str,
                     names: Sequence[str] = COLLECTION_TABLES) -> DataFrame:
     """Copy each table to ``dest/<name>`` as Parquet, replacing earlier copies, and check counts.
 
-    Source rows are counted in the same pass that writes them (an observed
-    metric), then the written copy is counted; a mismatch fails the job.
+    The source is counted, the table written, and the written copy counted
+    from the files; a mismatch fails the job.
     """
-    from pyspark.sql import Observation
     spark = None
     rows = []
     for name in names:
         df = read(name)
         spark = df.sparkSession
-        obs = Observation(f"snapshot_{name}")
         path = os.path.join(dest, name)
-        write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-        source_rows = obs.get["rows"]
+        source_rows = df.count()
+        write_parquet(df, path)
         written = spark.read.parquet(path).count()
         if written != source_rows:
             raise RuntimeError(f"{name}: wrote {written} rows, source had {source_rows}")

@@ -456,7 +456,7 @@ def run_behavior_correlation_tests(spark, folder):
     return behavior_correlation_tests(clean_behavior_cohort(survey(spark, folder)))
 
 
-# --- Reference SQL (DuckDB) used by the tests to check the jobs above. ---
+# --- Expected-result SQL (DuckDB) used by the tests to check the jobs above. ---
 
 # Columns of the survey table and their Spark types.
 SURVEY_SCHEMA = [

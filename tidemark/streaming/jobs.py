@@ -191,7 +191,7 @@ __all__ = ["current_status_stream", "current_status_table", "paid_cases_stream",
            "run_to_completion"]
 
 
-# --- Reference SQL (DuckDB): what each stream must equal once all files are in. ---
+# --- Expected-result SQL (DuckDB): what each stream must equal once all files are in. ---
 
 CURRENT_CASE_STATUS_SQL = """
 WITH dated AS (
