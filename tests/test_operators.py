@@ -88,3 +88,25 @@ def test_histogram_auto_bins(spark):
     h = histogram(df, "x", "auto")
     assert h.agg(F.sum("n")).first()[0] == 100
     assert h.count() == auto_bins(100, 0.0, 99.0, 49.5)
+
+
+def test_filter_rows_null_never_passes(spark):
+    df = spark.createDataFrame([(1, "a", True), (2, None, None), (3, "b", False)], "i int, s string, f boolean")
+    assert [r.i for r in R.filter_rows(df, equals={"s": "a"}).collect()] == [1]
+    assert [r.i for r in R.filter_rows(df, isin={"s": ["a", "b"]}, is_true=["f"]).collect()] == [1]
+    assert [r.i for r in R.filter_rows(df, not_null=["s"]).collect()] == [1, 3]
+
+
+def test_format_fields_null_as_default(spark):
+    from tidemark.functions.formatting import format_fields
+    df = spark.createDataFrame([("x", None)], "a string, b string")
+    got = df.select(format_fields("%s, [%s]", [F.col("a"), F.col("b")], [None, "?"])).first()[0]
+    assert got == "x, [?]"
+
+
+def test_star_schema_without_source_keys(spark, scratch_dir):
+    from tidemark.plans import complaints as CP
+    df = spark.createDataFrame([("P", "Web"), ("P", "Web"), ("Q", "Fax")], "product string, submitted_via string")
+    agg = CP.load_star_schema(df, scratch_dir)
+    assert sorted((r.product, r.channel, r.complaints_count) for r in agg.collect()) == [
+        ("P", "Web", 1), ("Q", "Fax", 1)]

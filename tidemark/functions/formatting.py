@@ -31,3 +31,13 @@ def day_month_year(c: Column) -> Column:
 def empty_if_null(c: Column) -> Column:
     """Print NULL as the empty string, as ``%s`` formatting of a NULL does."""
     return F.coalesce(c.cast("string"), F.lit(""))
+
+
+def format_fields(template: str, cols: list[Column], defaults: list[str | None] | None = None) -> Column:
+    """``%s`` template filled with columns; a NULL prints as its default, or as empty.
+
+    Spark's ``format_string`` would print a NULL argument as ``null``.
+    """
+    defaults = defaults or [None] * len(cols)
+    args = [F.coalesce(c.cast("string"), F.lit(d if d is not None else "")) for c, d in zip(cols, defaults)]
+    return F.format_string(template, *args)

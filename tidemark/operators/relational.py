@@ -158,3 +158,22 @@ def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: Column, order_
     if empty is not None:
         text = F.when(F.size("__vals") > 0, text).otherwise(F.lit(empty))
     return arr.withColumn(name, text).drop("__vals")
+
+
+def filter_rows(df: DataFrame, equals: dict | None = None, isin: dict | None = None,
+                is_true: Sequence[str] = (), not_null: Sequence[str] = ()) -> DataFrame:
+    """Rows passing every given predicate; a NULL value never passes.
+
+    ``equals`` maps a column to a value, ``isin`` to a list of values;
+    ``is_true`` columns must be TRUE and ``not_null`` columns present.
+    """
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+    for c, vs in (isin or {}).items():
+        cond = cond & F.coalesce(F.col(c).isin(list(vs)), F.lit(False))
+    for c in is_true:
+        cond = cond & F.coalesce(F.col(c) == F.lit(True), F.lit(False))
+    for c in not_null:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)

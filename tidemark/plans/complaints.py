@@ -61,10 +61,14 @@ def staging(text: DataFrame) -> DataFrame:
         raise ValueError("complaints need a product column: " + " or ".join(PRODUCT_CANDIDATES))
     if CHANNEL_CANDIDATES[0] not in df.columns:
         raise ValueError("complaints need the column " + CHANNEL_CANDIDATES[0])
-    id_col = F.col("complaint_id") if "complaint_id" in df.columns else F.lit(None).cast("string")
     date_col = F.col("date_received") if "date_received" in df.columns else F.lit(None).cast("string")
+    if "complaint_id" not in df.columns:
+        # Without a source key, distinct rows are numbered 1..n as text keys.
+        distinct = df.dropDuplicates()
+        df = with_row_index(distinct, distinct.columns, "__n").withColumn(
+            "complaint_id", F.col("__n").cast("string")).drop("__n")
     return df.select("*", q(product).alias("__product"), q(CHANNEL_CANDIDATES[0]).alias("__channel"),
-                     id_col.alias("__id"), date_col.alias("__date"))
+                     F.col("complaint_id").alias("__id"), date_col.alias("__date"))
 
 
 def key_check(df: DataFrame, key: str = "complaint_id") -> DataFrame:
@@ -133,7 +137,12 @@ def load_star_schema(text: DataFrame, dest: str) -> DataFrame:
     spark = text.sparkSession
     # The key check is the first table written, so it completes before any
     # load table; the ids it flags as conflicting are the ones quarantined.
-    write_parquet(key_check(C.sql_safe_names(text)), os.path.join(dest, "complaint_key_check"))
+    safe = C.sql_safe_names(text)
+    if "complaint_id" in safe.columns:
+        checked = key_check(safe)
+    else:
+        checked = spark.createDataFrame([], "complaint_id string, filas bigint, variantes bigint, conflicto boolean")
+    write_parquet(checked, os.path.join(dest, "complaint_key_check"))
     loaded, quarantined = loadable_rows(staged)
     write_parquet(dimension(staged, "__product"), os.path.join(dest, "dim_product"))
     write_parquet(dimension(staged, "__channel"), os.path.join(dest, "dim_channel"))

@@ -63,17 +63,21 @@ def write_json(df: DataFrame, path: str, decimals_as_text: bool = True) -> None:
        .json(path))
 
 
-def write_xml(df: DataFrame, path: str, root_tag: str = "rows", row_tag: str = "row") -> None:
+def write_xml(df: DataFrame, path: str, root_tag: str = "rows", row_tag: str = "row",
+              tags: dict[str, str] | None = None) -> None:
     """One element per row under ``root_tag``; NULL becomes an empty element.
 
-    Array members become ``item`` children.
+    Array members become ``item`` children; ``tags`` renames columns to
+    element names (for example ASCII tags for accented headers).
     """
+    tags = tags or {}
     cols = []
     for f in df.schema.fields:
+        name = tags.get(f.name, f.name)
         if isinstance(f.dataType, T.ArrayType):
-            cols.append(F.struct(F.col(f"`{f.name}`").alias("item")).alias(f.name))
+            cols.append(F.struct(F.col(f"`{f.name}`").alias("item")).alias(name))
         else:
-            cols.append(F.col(f"`{f.name}`"))
+            cols.append(F.col(f"`{f.name}`").alias(name))
     (df.select(*cols).write.mode("overwrite")
        .option("rootTag", root_tag).option("rowTag", row_tag)
        .option("nullValue", "")
