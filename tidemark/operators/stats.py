@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.identifiers import running_sum
 from tidemark.operators.profiling import numeric_columns, q, spread
+from tidemark.session import checkpoint_root
 
 
 # ----------------------------------------------------------------- correlation
@@ -166,12 +168,24 @@ def top_correlations(df: DataFrame, k: int = 15, cols: Sequence[str] | None = No
                       "var1", "var2", "r")
 
 
-def _average_ranks(counts: DataFrame, value: str) -> DataFrame:
-    """Average (mid) ranks of ``value`` within each pair from ``(pair, value, c)`` counts."""
-    per_value = counts.groupBy("pair", value).agg(F.sum("c").alias("cv"))
-    w = Window.partitionBy("pair").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_value.select("pair", value,
-                            (F.sum("cv").over(w) - (F.col("cv") - F.lit(1)) / F.lit(2.0)).alias(f"rank_{value}"))
+def _average_ranks(xy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Average (mid) ranks of x and of y within each pair, from ``(pair, x, y, c)`` counts.
+
+    Both sides are ranked in one pass: value counts of x and y are stacked
+    with a side flag and the running count comes from :func:`running_sum`,
+    so a pair with very many distinct values is ranked across many tasks.
+    """
+    sides = (xy.groupBy("pair", "x").agg(F.sum("c").alias("cv"))
+               .select((F.col("pair") * 2).alias("g"), F.col("x").alias("v"), "cv")
+               .unionByName(xy.groupBy("pair", "y").agg(F.sum("c").alias("cv"))
+                              .select((F.col("pair") * 2 + 1).alias("g"), F.col("y").alias("v"), "cv")))
+    ranked = running_sum(sides, "g", "v", "cv", "__cum").select(
+        "g", "v", (F.col("__cum") - (F.col("cv") - F.lit(1)) / F.lit(2.0)).alias("r"))
+    rx = ranked.filter(F.col("g") % 2 == 0).select((F.col("g") / 2).cast("int").alias("pair"),
+                                                   F.col("v").alias("x"), F.col("r").alias("rank_x"))
+    ry = ranked.filter(F.col("g") % 2 == 1).select(((F.col("g") - 1) / 2).cast("int").alias("pair"),
+                                                   F.col("v").alias("y"), F.col("r").alias("rank_y"))
+    return rx, ry
 
 
 def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> DataFrame:
@@ -183,9 +197,11 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> Data
     known mean rank (n + 1) / 2, so large n keeps full precision.
     """
     long = _explode_pairs(df, pairs)
-    xy = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    rx = _average_ranks(xy, "x")
-    ry = _average_ranks(xy, "y")
+    # The (pair, x, y) counts feed the rank sizing, both rank passes and the
+    # final sums: store them once in the shared checkpoint folder.
+    checkpoint_root(df.sparkSession)
+    xy = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    rx, ry = _average_ranks(xy)
     n = xy.groupBy("pair").agg(F.sum("c").alias("n"))
     joined = xy.join(rx, ["pair", "x"]).join(ry, ["pair", "y"]).join(n, "pair")
     mean = (F.col("n") + F.lit(1)) / F.lit(2.0)
