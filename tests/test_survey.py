@@ -160,3 +160,16 @@ def test_behavior_correlation_matrix_symmetric(spark, sf001):
     assert len(m) == 16
     for (a, b), r in m.items():
         assert r is None or (abs(r) <= 1 and m[(b, a)] == r)
+
+
+def test_cohort_comparison_counts(spark, sf001):
+    raw = SV.survey(spark, sf001)
+    got = {r.survey_yr: r for r in SV.survey_cohort_comparison(raw).collect()}
+    sleep = {r[0]: r[1] for r in SV.clean_sleep_cohort(raw).groupBy("survey_yr").count().collect()}
+    behavior = {r[0]: r[1] for r in SV.clean_behavior_cohort(raw).groupBy("survey_yr").count().collect()}
+    raw_counts = {r[0]: r[1] for r in raw.groupBy("survey_yr").count().collect()}
+    assert set(got) == set(raw_counts)
+    for yr, r in got.items():
+        assert r.filas_encuesta == raw_counts[yr]
+        assert r.filas_sueno == sleep.get(yr, 0) and r.filas_conducta == behavior.get(yr, 0)
+        assert r.personas <= r.filas_encuesta

@@ -314,6 +314,28 @@ def behavior_correlation_matrix(cohort: DataFrame) -> DataFrame:
     return S.pearson_matrix(cohort, ["sex_age", "sex_num_partn_life", "sex_num_part_year", "age"])
 
 
+def survey_cohort_comparison(df: DataFrame) -> DataFrame:
+    """Both cleaned cohorts side by side per survey cycle, to audit the two cleanings together.
+
+    Per ``survey_yr``: raw rows and distinct people, rows kept by the sleep
+    and by the behaviour cohort, and the mean of each cohort's measures.
+    Cycles with no kept rows show 0 rows and NULL means.
+    """
+    raw = df.groupBy("survey_yr").agg(F.count(F.lit(1)).alias("filas_encuesta"),
+                                      F.count_distinct("id").alias("personas"))
+    sleep = clean_sleep_cohort(df).groupBy("survey_yr").agg(
+        F.count(F.lit(1)).alias("filas_sueno"), F.avg(SLEEP).alias("media_sueno"),
+        F.avg(DAYS).alias("media_dias_mala_salud_mental"))
+    behavior = clean_behavior_cohort(df).groupBy("survey_yr").agg(
+        F.count(F.lit(1)).alias("filas_conducta"), F.avg(F.col("sex_age").cast("double")).alias("media_edad_inicio"),
+        F.avg("sex_num_partn_life").alias("media_parejas_vida"))
+    out = raw.join(sleep, "survey_yr", "left").join(behavior, "survey_yr", "left")
+    return out.select("survey_yr", "filas_encuesta", "personas",
+                      F.coalesce("filas_sueno", F.lit(0)).cast("bigint").alias("filas_sueno"),
+                      F.coalesce("filas_conducta", F.lit(0)).cast("bigint").alias("filas_conducta"),
+                      "media_sueno", "media_dias_mala_salud_mental", "media_edad_inicio", "media_parejas_vida")
+
+
 # --------------------------------------------- entry points over a folder
 
 def run_table_shape(spark, folder):
@@ -424,6 +446,10 @@ def run_behavior_correlation_matrix(spark, folder):
     return behavior_correlation_matrix(clean_behavior_cohort(survey(spark, folder)))
 
 
+def run_survey_cohort_comparison(spark, folder):
+    return survey_cohort_comparison(survey(spark, folder))
+
+
 def run_clean_behavior_cohort(spark, folder):
     return clean_behavior_cohort(survey(spark, folder))
 
