@@ -173,3 +173,49 @@ def test_cohort_comparison_counts(spark, sf001):
         assert r.filas_encuesta == raw_counts[yr]
         assert r.filas_sueno == sleep.get(yr, 0) and r.filas_conducta == behavior.get(yr, 0)
         assert r.personas <= r.filas_encuesta
+
+
+def test_approx_sleep_cohort_keeps_exact_rows(spark, sf001):
+    raw = SV.survey(spark, sf001)
+    exact = SV.clean_sleep_cohort(raw)
+    approx = SV.approx_sleep_cohort(raw)
+    keys_e = exact.select("survey_yr", "id")
+    keys_a = approx.select("survey_yr", "id")
+    assert keys_e.exceptAll(keys_a).count() == 0 and keys_a.exceptAll(keys_e).count() == 0
+    j = exact.alias("e").join(approx.alias("a"), ["survey_yr", "id"])
+    assert j.filter(F.col("e.days_ment_hlth_bad") != F.col("a.days_ment_hlth_bad")).count() == 0
+    assert j.filter(F.abs(F.col("e.days_ment_hlth_bad_z") - F.col("a.days_ment_hlth_bad_z")) > 1e-9).count() == 0
+    lo, hi = exact.agg(F.min("sleep_hrs_night"), F.max("sleep_hrs_night")).first()
+    inner = j.filter((F.col("e.sleep_hrs_night") > lo) & (F.col("e.sleep_hrs_night") < hi))
+    assert inner.filter(F.col("e.sleep_hrs_night") != F.col("a.sleep_hrs_night")).count() == 0
+
+
+def test_sleep_feature_view_rules(spark, sf001):
+    view = SV.sleep_feature_view(SV.clean_sleep_cohort(SV.survey(spark, sf001)))
+    for r in view.collect():
+        s = r.sleep_hrs_night
+        assert r.sleep_deficit == max(7 - s, 0) and r.sleep_excess == max(s - 9, 0)
+        band = "muy_bajo" if s <= 5 else "adecuado_bajo" if s <= 7 else "adecuado_alto" if s <= 9 else "alto"
+        assert r.sleep_cat == band and r.sleep_cat_num == SV.SLEEP_BANDS.index(band) + 1
+        if r.gender is not None:
+            assert r.gender_num == {"female": 1, "male": 2}.get(r.gender, r.gender_num)
+        assert (r.sleep_deficit_x_age is None) == (r.age is None)
+
+
+def test_diabetes_view_scaling_and_bands(spark, sf001):
+    raw = SV.survey(spark, sf001)
+    view = SV.diabetes_feature_view(raw)
+    complete = raw.dropna(subset=SV.DIABETES_COMPLETE)
+    assert view.count() == complete.count()
+    for c in ["age", "bmi", "hh_income_mid", "sleep_hrs_night", "phys_active_days"]:
+        m, sd = view.agg(F.avg(c), F.stddev_samp(c)).first()
+        assert abs(m) < 1e-9 and abs(sd - 1) < 1e-9
+    assert view.filter(F.col("gender_female") == F.col("gender_male")).count() == 0
+    one_band = (F.col("alcohol_year_cat_bajo").cast("int") + F.col("alcohol_year_cat_medio").cast("int")
+                + F.col("alcohol_year_cat_alto").cast("int"))
+    assert view.filter(one_band != 1).count() == 0
+    lo, hi = complete.agg(F.min("alcohol_year"), F.max("alcohol_year")).first()
+    w = (hi - lo) / 3
+    for r in view.select("alcohol_year", "alcohol_year_cat").collect():
+        expect = "bajo" if r.alcohol_year <= lo + w else "medio" if r.alcohol_year <= lo + 2 * w else "alto"
+        assert r.alcohol_year_cat == expect
