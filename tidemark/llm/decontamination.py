@@ -9,60 +9,50 @@ block against all documents.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import BARE, shingles, word_hashes
 from tidemark.sources.tables import read_table
 
 SEED = 3
-WORDS = re.compile(r"\w+")
-
-
-def words(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
 
 
 class Items:
-    """A block of benchmark items with their words as numbers and an index of their seeds."""
+    """A block of benchmark items as word hashes with an index of their seeds."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        split = [words(text) for _, text in items]
-        self.number = {w: i for i, w in enumerate(sorted({w for item in split for w in item}))}
         self.ids = [i for i, _ in items]
-        self.words = [np.array([self.number[w] for w in item], np.int64) for item in split]
-        codes = [self.codes(item) for item in self.words]
-        of = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-        pairs = np.unique(np.stack([np.concatenate([*codes, np.empty(0, np.int64)]), of]), axis=1)
-        self.code, self.of = pairs[0], pairs[1]
-
-    def read(self, text: str | None) -> np.ndarray:
-        """A document's words as numbers, -1 for words that no item has."""
-        found = words(text)
-        return np.fromiter(map(self.number.get, found, repeat(-1)), np.int64, len(found))
-
-    def codes(self, numbers: np.ndarray) -> np.ndarray:
-        """One code per seed-long sequence; -1 where a word is unknown."""
-        parts = [numbers[i:len(numbers) - SEED + 1 + i] for i in range(SEED)]
-        code = parts[0]
-        for part in parts[1:]:
-            code = code * len(self.number) + part
-        return np.where(np.minimum.reduce(parts) < 0, -1, code)
+        self.words = list(word_hashes((text for _, text in items), BARE))
+        codes = [np.unique(shingles(item, SEED)) for item in self.words]
+        self.index(np.concatenate([*codes, np.empty(0, np.uint64)]), np.repeat(np.arange(len(codes)), [len(c) for c in codes]))
+
+    def index(self, code: np.ndarray, of: np.ndarray) -> None:
+        """Set the seeds: codes, ascending, and the item of each."""
+        order = np.lexsort((of, code))
+        self.code, self.of = code[order], of[order]
+        self.flags = np.zeros(1 << max(16, 4 + len(code).bit_length()), bool)
+        self.flags[code & np.uint64(len(self.flags) - 1)] = True
+
+    def places(self, codes: np.ndarray) -> np.ndarray:
+        """Where ``codes`` holds a seed.  A table of flags rules most places out first."""
+        at = np.flatnonzero(self.flags[codes & np.uint64(len(self.flags) - 1)])
+        low = np.minimum(np.searchsorted(self.code, codes[at]), max(0, len(self.code) - 1))
+        return at[self.code[low] == codes[at]] if len(at) else at
 
     def keep_rarest(self, counts: dict[int, int], share: float) -> None:
         """Keep the ``share`` of each item's seeds that the corpus holds least often."""
-        n = np.array([counts.get(c, 0) for c in self.code.tolist()], np.int64)
+        n = np.array([counts.get(c, 0) for c in self.code.astype(np.int64).tolist()], np.int64)
         order = np.lexsort((self.code, n, self.of))
-        rank = np.arange(len(order)) - np.searchsorted(self.of[order], self.of[order])
-        keep = order[rank < np.ceil(np.bincount(self.of, minlength=1)[self.of[order]] * share)]
-        keep.sort()
-        self.code, self.of = self.code[keep], self.of[keep]
+        of = self.of[order]
+        rank = np.arange(len(order)) - np.searchsorted(of, of)
+        keep = order[rank < np.ceil(np.bincount(of, minlength=1)[of] * share)]
+        self.index(self.code[keep], self.of[keep])
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -80,22 +70,19 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks(items: Items, text: str | None, min_score: float) -> Iterator[tuple[object, float, int]]:
-    """Items found in a text: id, score (1: whole and unchanged) and the word after the passage."""
-    numbers = items.read(text)
-    if len(numbers) < SEED:
-        return
-    codes = items.codes(numbers)
-    low, high = np.searchsorted(items.code, codes), np.searchsorted(items.code, codes, "right")
-    places = np.flatnonzero(high > low)
+def leaks(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[object, float, int]]:
+    """Items found in the words of a text: id, score (1: whole and unchanged) and the word after the passage."""
+    codes = shingles(words, SEED)
+    places = items.places(codes)
+    low, high = (np.searchsorted(items.code, codes[places], side) for side in ("left", "right"))
     hits: dict[int, list[int]] = {}
-    for place in places.tolist():
-        for item in items.of[low[place]:high[place]].tolist():
+    for place, i, j in zip(places.tolist(), low.tolist(), high.tolist()):
+        for item in items.of[i:j].tolist():
             hits.setdefault(item, []).append(place)
     for item, at in hits.items():
         own = items.words[item]
         least, best = max(SEED, min_score * len(own)), (0, 0)
-        reach, member = 2 * len(own), None
+        reach = 2 * len(own)
         spans: list[list[int]] = []
         for place in at:  # passages around the seeds, joined where they overlap
             if spans and place - reach <= spans[-1][1]:
@@ -103,13 +90,7 @@ def leaks(items: Items, text: str | None, min_score: float) -> Iterator[tuple[ob
             else:
                 spans.append([max(0, place - reach), place + reach])
         for start, stop in spans:
-            passage = numbers[start:stop]
-            member = np.isin(passage, own)
-            # No alignment can score more than the item's words within twice its length.
-            held = np.cumsum(np.concatenate([[0], member]))
-            if (held[min(len(passage), reach):] - held[:len(held) - min(len(passage), reach)]).max() < least:
-                continue
-            score, end = align(own, passage)
+            score, end = align(own, words[start:stop])
             best = max(best, (score, start + end))
         if best[0] >= least:
             yield items.ids[item], best[0] / len(own), best[1]
@@ -121,13 +102,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
 
     ``score`` is the alignment score per word of the item.  Items of fewer than
     ``min_words`` words, NULL among them, are too short to tell and are passed
-    over.  Documents without text hold nothing.  Items equal in id and text count
+    over.  ASCII case and punctuation don't matter.  Documents without text hold nothing.  Items equal in id and text count
     once, repeated documents give repeated rows.
     """
     kinds = dict(docs.dtypes) | dict(benchmark.dtypes)
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, score double, end_word bigint"
     docs = docs.select("doc_id", "text").where("text is not null")
-    size = F.size(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), 0))
+    size = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     items = benchmark.select("item_id", "text").distinct().where(size >= min_words)
     blocks = -(-(items.agg(F.sum(size)).first()[0] or 0) // block_words)
     out = docs.sparkSession.createDataFrame([], schema)
@@ -137,9 +118,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
 
         def count(batches: Iterator[pd.DataFrame], found: Items = found) -> Iterator[pd.DataFrame]:
             total: Counter[int] = Counter()
-            for text in (t for batch in batches for t in batch["text"]):
-                codes = found.codes(found.read(text)) if text else np.empty(0, np.int64)
-                total.update(codes[np.isin(codes, found.code)].tolist())
+            for words in word_hashes((t for batch in batches for t in batch["text"]), BARE):
+                codes = shingles(words, SEED)
+                total.update(codes[found.places(codes)].astype(np.int64).tolist())
             yield pd.DataFrame({"code": list(total.keys()), "n": list(total.values())}, dtype="int64")
 
         counts = docs.select("text").mapInPandas(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
@@ -147,7 +128,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
 
         def search(batches: Iterator[pd.DataFrame], found: Items = found) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(doc, *leak) for doc, text in zip(batch["doc_id"], batch["text"]) for leak in leaks(found, text, min_score)]
+                rows = [(doc, *leak) for doc, words in zip(batch["doc_id"], word_hashes(batch["text"], BARE))
+                        for leak in leaks(found, words, min_score)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "end_word"])
 
         out = out.unionByName(docs.mapInPandas(search, schema))
