@@ -25,10 +25,22 @@ def utf8_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def fix(df: DataFrame) -> DataFrame:
-    """Cut lineage: store the rows in the session's shared checkpoint folder and read them from there."""
+    """Cut lineage: store the rows in the session's shared checkpoint folder and read them from there.
+
+    Shuffle files of the steps before go at once, as nothing reads them again.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def inline_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

@@ -71,7 +71,7 @@ def possible(x: str, y: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= percent * (n + m)
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: float = 0.2) -> DataFrame:
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: float = 0.25) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash``.
 
     Documents link when the Jaccard similarity of their sets of ``length``-word
@@ -85,8 +85,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
     alone = (low.groupBy("token").agg(F.min("node").alias("node"), F.max("node").alias("other"))
                 .where("node = other").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
     nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min("text_hash").alias("text_hash"))
-    left = nodes.join(alone, "node", "left").where(
-        (may_miss(F.col("n") + 1, percent) > 0) & (F.coalesce("own", F.lit(0)) <= may_miss(F.col("n"), percent)))
+    left = fix(nodes.join(alone, "node", "left").where(
+        (may_miss(F.col("n") + 1, percent) > 0) & (F.coalesce("own", F.lit(0)) <= may_miss(F.col("n"), percent))))
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
