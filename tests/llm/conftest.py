@@ -18,3 +18,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="tidemark-case-")

@@ -105,8 +105,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
     over.  ASCII case and punctuation don't matter.  Documents without text hold nothing.  Items equal in id and text count
     once, repeated documents give repeated rows.
     """
-    kinds = dict(docs.dtypes) | dict(benchmark.dtypes)
-    schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, score double, end_word bigint"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, score double, end_word bigint"
     docs = docs.select("doc_id", "text").where("text is not null")
     size = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     items = benchmark.select("item_id", "text").distinct().where(size >= min_words)

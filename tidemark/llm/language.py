@@ -90,7 +90,9 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], length:
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
+        found = [nearest(t) for t in texts]
+        return pd.DataFrame({"lang_pred": pd.Series([lang for lang, _ in found], dtype=object),
+                             "score": pd.Series([score for _, score in found], dtype=float)})
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*rest, guess("text").alias("__guess")).select(*rest, "__guess.*")
