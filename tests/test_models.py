@@ -97,6 +97,6 @@ def test_running_sum_split_matches_window(spark):
     from tidemark.operators.identifiers import running_sum
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("v"),
                                   F.lit(1).alias("c"))
-    a = running_sum(df, "g", "v", "c", "s", max_task_rows=10).select("g", "v", "s")
+    a = running_sum(df, "g", "v", "c", "s", partitions=7).select("g", "v", "s")
     b = running_sum(df, "g", "v", "c", "s").select("g", "v", "s")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -185,14 +185,12 @@ def parse_boolean(c: Column, truthy: Sequence[str] = TRUE_TOKENS, falsy: Sequenc
                   strip: bool = False) -> Column:
     """Lower-cased token to boolean; anything else (NULL included) to NULL.
 
-    Values longer than the longest token are rejected before lower-casing
-    (after stripping, when ``strip``), so long text costs nothing.
+    White space at both ends is passed over when ``strip``.
     """
-    longest = max(len(t) for t in (*truthy, *falsy))
     v = c.cast("string")
     if strip:
         v = F.regexp_replace(v, EDGE_SPACE_PATTERN, "")
-    v = F.when(F.length(v) <= longest, F.lower(v))
+    v = F.lower(v)
     return F.when(v.isin(list(truthy)), F.lit(True)).when(v.isin(list(falsy)), F.lit(False))
 
 
@@ -203,10 +201,6 @@ def parse_booleans(df: DataFrame, cols: Sequence[str], **kw) -> DataFrame:
 
 # ------------------------------------------------------------------- dates
 
-# Longest text any of the date formats could parse; longer values are not tried.
-DATE_MAX_LENGTH = 32
-
-
 # Shapes a value must have before each date format is tried: digits and the
 # format's separators only.  Spark's parser accepts nothing else, and trying
 # it on free text costs an exception per value.
@@ -215,8 +209,7 @@ DATE_SHAPES = (r"^[0-9]+-[0-9]+-[0-9]+$", r"^[0-9]+/[0-9]+/[0-9]+$", r"^[0-9]+/[
 
 def _date_candidates(c: Column) -> list[Column]:
     s = c.cast("string")
-    short = F.when(F.length(s) <= DATE_MAX_LENGTH, s)
-    return [F.when(short.rlike(shape), F.try_to_date(short, fmt)) for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)]
+    return [F.when(s.rlike(shape), F.try_to_date(s, fmt)) for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)]
 
 
 def iso_date(c: Column) -> Column:

@@ -69,26 +69,16 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = 42) -> D
     return df.select("*", u.alias("__u")).orderBy("__u", *keys).limit(n).drop("__u")
 
 
-# Largest group a single task sums over; bigger groups are split across tasks.
-RUNNING_SUM_TASK_ROWS = 2_000_000
-
-
 def running_sum(df: DataFrame, group: str, order_by: str, value: str, name: str,
-                partitions: int | None = None, max_task_rows: int = RUNNING_SUM_TASK_ROWS) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` in ``order_by`` order within each ``group``, inclusive.
 
-    One aggregation measures the largest group.  When every group fits a
-    task (``max_task_rows``), a window per group does the sum.  Otherwise
-    rows are range-partitioned on (group, order) and summed inside each
+    Rows are range-partitioned on (group, order) and summed inside each
     partition, and each partition adds the totals of the earlier partitions
     of the same group (a table of one row per group and partition), so a
     group with very many rows spans many tasks; the ranged rows are
     checkpointed so the partition numbering is fixed.
     """
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_task_rows:
-        w = Window.partitionBy(group).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(value).over(w))
     checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, group, order_by)

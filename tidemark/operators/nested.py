@@ -23,26 +23,30 @@ def _leaves(dtype: T.DataType, path: list[str], expr: Column, sizes: dict[str, i
         yield sep.join(path), expr
 
 
-def _array_paths(dtype: T.DataType, path: list[str], expr: Column, sep: str):
+def _array_paths(dtype: T.DataType, path: list[str], expr: Column):
+    """Path, element type and expression of the outermost lists."""
     if isinstance(dtype, T.StructType):
         for f in dtype.fields:
-            yield from _array_paths(f.dataType, path + [f.name], expr.getField(f.name), sep)
+            yield from _array_paths(f.dataType, path + [f.name], expr.getField(f.name))
     elif isinstance(dtype, T.ArrayType):
-        yield sep.join(path), expr
+        yield path, dtype.elementType, expr
 
 
 def flatten_nested(df: DataFrame, sep: str = "_", sort_columns: bool = True) -> DataFrame:
     """Leaves become columns named by their path; list members become ``a_0``, ``a_1``...
 
     A NULL parent gives NULL leaves; lists are widened to the longest list
-    (one aggregation of ``max(size)``), and an always-empty list vanishes.
+    (one aggregation of ``max(size)`` for each depth of lists), and an
+    always-empty list vanishes.
     """
-    arrays = [(k, e) for f in df.schema.fields
-              for k, e in _array_paths(f.dataType, [f.name], F.col(f"`{f.name}`"), sep)]
+    arrays = [a for f in df.schema.fields for a in _array_paths(f.dataType, [f.name], F.col(f"`{f.name}`"))]
     sizes: dict[str, int] = {}
-    if arrays:
-        row = df.agg(*[F.max(F.size(e)).alias(f"s{i}") for i, (_, e) in enumerate(arrays)]).first()
-        sizes = {k: max(row[f"s{i}"] or 0, 0) for i, (k, _) in enumerate(arrays)}
+    while arrays:
+        row = df.agg(*[F.max(F.size(e)).alias(f"s{i}") for i, (_, _, e) in enumerate(arrays)]).first()
+        longest = [max(row[f"s{i}"] or 0, 0) for i in range(len(arrays))]
+        sizes |= {sep.join(path): n for (path, _, _), n in zip(arrays, longest)}
+        arrays = [a for (path, element, e), n in zip(arrays, longest) for i in range(n)
+                  for a in _array_paths(element, path + [str(i)], F.get(e, i))]
     cols = [(name, e) for f in df.schema.fields
             for name, e in _leaves(f.dataType, [f.name], F.col(f"`{f.name}`"), sizes, sep)]
     if sort_columns:
@@ -73,24 +77,41 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
 
 
+def _elements(dtype: T.DataType, name: str, expr: Column):
+    """Lower-case name and text of an element and, after it, of all elements inside; the first of several."""
+    if isinstance(dtype, T.ArrayType):
+        dtype, expr = dtype.elementType, F.get(expr, 0)
+    if isinstance(dtype, T.StructType):
+        if "_VALUE" in dtype.names:
+            yield name.lower(), expr.getField("_VALUE").cast("string")
+        for f in dtype.fields:
+            if f.name != "_VALUE":
+                yield from _elements(f.dataType, f.name, expr.getField(f.name))
+    else:
+        yield name.lower(), expr.cast("string")
+
+
 def extract_fields(df: DataFrame, aliases: dict[str, Sequence[str]], id_field: str | None = "id",
                    attribute_prefix: str = "_") -> DataFrame:
     """Pick each output field from the first present alias, matched without regard to case.
 
-    For ``id_field`` an attribute (``_id``) beats a child element.  Values
-    are stripped of white space; a missing field is the empty string.
+    Children come before elements further inside; of several children of one
+    name the first counts.  For ``id_field`` an attribute (``_id``) that is not
+    empty beats a child element.  Values are stripped of white space; a
+    missing field is the empty string.
     """
-    by_lower: dict[str, list[str]] = {}
-    for c in df.columns:
-        by_lower.setdefault(c.lower(), []).append(c)
+    by_lower: dict[str, list[Column]] = {}
+    found = [list(_elements(f.dataType, f.name, F.col(f"`{f.name}`"))) for f in df.schema.fields]
+    for name, expr in [*(e[0] for e in found if e), *(x for e in found for x in e[1:])]:
+        by_lower.setdefault(name, []).append(expr)
     out = []
     for field, names in aliases.items():
-        cands: list[str] = []
+        cands: list[Column] = []
         if field == id_field:
             for n in names:
                 cands += by_lower.get((attribute_prefix + n).lower(), [])
         for n in names:
             cands += by_lower.get(n.lower(), [])
-        exprs = [strip_text(F.col(f"`{c}`").cast("string")) for c in cands]
+        exprs = [F.nullif(strip_text(c), F.lit("")) for c in cands]
         out.append(F.coalesce(*exprs, F.lit("")).alias(field) if exprs else F.lit("").alias(field))
     return df.select(*out)

@@ -165,7 +165,8 @@ def auto_clean(text: DataFrame, max_null: float = 0.5, factor: float = 1.5) -> D
     columns, sparse columns dropped, numeric NULLs filled with medians,
     exact duplicates removed, categories normalised, numeric outliers capped
     at the Tukey fences.  Duplicates can reappear after categories are
-    normalised, as the step order implies.
+    normalised, as the step order implies.  Id columns (``id``, ``*_id``) are
+    neither filled nor capped: a NULL id stays NULL.
     """
     df = C.standardize_names(text)
     df = C.apply_types(df, C.infer_type_plan(df))
@@ -175,10 +176,11 @@ def auto_clean(text: DataFrame, max_null: float = 0.5, factor: float = 1.5) -> D
     df = df.checkpoint(eager=True)
     df = C.normalize_nulls(df, C.CLEANER_NULL_TOKENS)
     df, _ = C.drop_sparse_columns(df, max_null)
-    df = C.impute_median(df, exclude=())
+    ids = [c for c in df.columns if c == "id" or c.endswith("_id")]
+    df = C.impute_median(df, exclude=ids)
     df = C.drop_exact_duplicates(df)
     df = C.normalize_categories(df)
-    return C.cap_iqr(df, factor=factor, exclude=())
+    return C.cap_iqr(df, factor=factor, exclude=ids)
 
 
 # --------------------------------------------- entry points over a folder

@@ -88,7 +88,7 @@ def convert_records(records: DataFrame, dest: str) -> DataFrame:
     finally:
         records.unpersist()
     counts = [
-        ("csv", out_csv, spark.read.option("header", "true").csv(out_csv).count()),
+        ("csv", out_csv, spark.read.option("header", "true").option("multiLine", "true").csv(out_csv).count()),
         ("json", out_json, spark.read.json(out_json).count()),
         ("xml", out_xml, spark.read.option("rowTag", "parte").xml(out_xml).count()),
     ]

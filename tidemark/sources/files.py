@@ -85,6 +85,11 @@ def read_json_records(spark: SparkSession, path: str, key: str | None = None,
 
     Any other shape is an error.
     """
+    if key is None:
+        start = F.substring(F.ltrim(F.regexp_replace(F.substring("value", 1, 1000), r"^[\s\uFEFF]+", "")), 1, 1)
+        if _guard(lambda: spark.read.text(path, wholetext=True), path).where(start != "[").limit(1).count():
+            raise ValueError(f"{path}: not a JSON array of records")
+
     def read():
         r = spark.read.option("multiLine", "true")
         if schema is not None and key is None:

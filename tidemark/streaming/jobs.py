@@ -68,6 +68,7 @@ def current_status_stream(spark: SparkSession, source: str, checkpoint: str, tab
     updates = latest.select("proceso", F.col("last.fecha").alias("fecha"), F.col("last.estado").alias("estado"),
                             "n_entradas")
     store = VersionedTable(spark, table, STATUS_SCHEMA, keys=["proceso"])
+    store.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["proceso"], batch_id)
@@ -104,6 +105,7 @@ def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table:
     counts = (cases.join(cp, "proceso").join(ag, "receptor_id")
                    .groupBy("receptor_id", "agencia").agg(F.count(F.lit(1)).alias("procesos_cerrados_ok")))
     store = VersionedTable(spark, table, AGENCY_SCHEMA, keys=["receptor_id"])
+    store.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["receptor_id"], batch_id)
@@ -133,6 +135,7 @@ def complaint_counts_stream(spark: SparkSession, source: str, checkpoint: str, t
     counts = (rows.filter(F.col("product").isNotNull() & F.col("channel").isNotNull())
                   .groupBy("product", "channel").agg(F.count(F.lit(1)).alias("complaints_count")))
     store = VersionedTable(spark, table, COUNTS_SCHEMA, keys=["product", "channel"])
+    store.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, ["product", "channel"], batch_id)
@@ -167,6 +170,8 @@ def dimension_merge_stream(spark: SparkSession, source: str, checkpoint: str, ta
     rows = staged_complaints(_file_stream(spark, source, COMPLAINTS_SCHEMA, fmt, max_files))
     product = VersionedTable(spark, os.path.join(tables, "dim_product"), DIMENSION_SCHEMA)
     channel = VersionedTable(spark, os.path.join(tables, "dim_channel"), DIMENSION_SCHEMA)
+    product.claim(checkpoint)
+    channel.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

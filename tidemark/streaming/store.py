@@ -35,6 +35,22 @@ class VersionedTable:
         except AnalysisException:
             return None
 
+    def claim(self, checkpoint: str) -> None:
+        """Tie the table to one stream checkpoint, whose batch numbers it then counts.
+
+        Another checkpoint would number its batches from 0 again and have them
+        taken for replays, so it is refused.
+        """
+        path = os.path.join(self.path, "_checkpoint")
+        try:
+            owner = self.spark.read.text(path).first()
+        except AnalysisException:
+            owner = None
+        if owner is None:
+            self.spark.createDataFrame([(checkpoint,)], "value string").write.mode("overwrite").text(path)
+        elif owner[0] != checkpoint:
+            raise ValueError(f"{self.path} belongs to the stream with checkpoint {owner[0]}")
+
     def is_committed(self, batch: int) -> bool:
         log = self._log()
         return log is not None and log.filter(F.col("batch") == batch).limit(1).count() > 0
@@ -62,8 +78,13 @@ class VersionedTable:
                     .select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*cols))
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
-        """Write ``rows`` as batch ``batch`` and commit it; False if it was already committed."""
+        """Write ``rows`` as batch ``batch`` and commit it; False if it was already committed.
+
+        A committed batch that a restarted stream replays is still computed, as
+        Spark needs its state stored, but leaves the table as it is.
+        """
         if self.is_committed(batch):
+            rows.write.format("noop").mode("overwrite").save()
             return False
         cols = self.spark.createDataFrame([], self.schema).columns
         rows.select(*cols).write.mode("overwrite").parquet(self._batch_path(batch))
