@@ -1,5 +1,6 @@
 import math
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import models as M
@@ -98,5 +99,6 @@ def test_running_sum_split_matches_window(spark):
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("v"),
                                   F.lit(1).alias("c"))
     a = running_sum(df, "g", "v", "c", "s", partitions=7).select("g", "v", "s")
-    b = running_sum(df, "g", "v", "c", "s").select("g", "v", "s")
+    w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = df.withColumn("s", F.sum("c").over(w)).select("g", "v", "s")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
