@@ -12,6 +12,7 @@ off and chunked framing is decoded.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -75,7 +76,7 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, segment_bytes: int = 1 << 20,
                    records_per_file: int = 5000) -> None:
-    """Write ``pages`` (page_id, url, html) as WARC files to a new folder.
+    """Write ``pages`` (page_id, url, html) as gzipped WARC files to a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id holds the payload.  A NULL html is an empty payload; a NULL
@@ -97,12 +98,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
 
     # The text writer adds the two line ends that close a record.
     (pages.mapInPandas(render, "record binary").select(F.col("record").cast("string"))
-          .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(folder))
+          .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder))
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and block of each record of an archive."""
-    at = 0
+    """Header fields (lower-case names) and block of each record of an archive, plain or gzipped."""
+    at, data = 0, gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         lines = data[at:end].decode().split("\r\n")
