@@ -39,13 +39,13 @@ def top(codes: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
 
 
 def learn_profiles(docs: DataFrame, length: int = 300, sample: int = 2000) -> dict[str, list[int]]:
-    """Profiles by ``lang`` from about ``sample`` documents of each language, drawn by a hash of the text."""
+    """Profiles by ``lang`` from about ``sample`` documents of each language, drawn by a hash of id and text."""
     docs = docs.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not counts:
         return {}
     chance = F.coalesce(*[F.when(F.col("lang") == k, F.lit(sample / n)) for k, n in counts.items()])
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * F.lit(1 << 20)).select("lang", "text")
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < chance * F.lit(1 << 20)).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, Counter] = {}

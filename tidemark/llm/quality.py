@@ -78,11 +78,11 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
 
 
 def learn_quality(docs: DataFrame, sample: int = 8000) -> Model:
-    """Fit on ``docs`` with ``text`` and ``quality`` (1 good, 0 bad, NULL unlabelled).
+    """Fit on ``docs`` with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad, NULL unlabelled).
 
     The class prior is the share of good among all labelled rows.  The model is
-    fitted on about ``sample`` good and ``sample`` unlabelled texts, drawn by a
-    hash.  Without good rows or without unlabelled ones, the score is the prior
+    fitted on about ``sample`` good and ``sample`` unlabelled rows, drawn by a hash
+    of id and text, so that copies of one text do not come all at once.  Without good rows or without unlabelled ones, the score is the prior
     for every text.
     """
     kind = F.when(F.col("quality") == 1, "good").when(F.col("quality").isNull(), "unlabelled").otherwise("bad")
@@ -93,7 +93,7 @@ def learn_quality(docs: DataFrame, sample: int = 8000) -> Model:
     if not n.get("good") or not n.get("unlabelled"):
         return Model(np.zeros(width), np.ones(width), np.array([*np.zeros(2 * width), np.log(prior / (1 - prior))]))
     chance = F.when(F.col("kind") == "good", sample / n["good"]).when(F.col("kind") == "unlabelled", sample / n["unlabelled"])
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
     make_up = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts], dtype=object), "array<double>", F.PandasUDFType.SCALAR)
     rows = sorted((r["kind"], r["x"]) for r in drawn.select("kind", make_up("text").alias("x")).collect())
     part = lambda kind: np.array([x for k, x in rows if k == kind]).reshape(-1, width)
