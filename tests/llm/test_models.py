@@ -33,6 +33,16 @@ def test_quality_of_held_out_documents(spark, tables):
 
 
 def test_quality_without_labels(spark):
-    docs = spark.createDataFrame([(None, None), ("x", None)], "text string, quality int")
-    assert {r.score for r in score_quality(docs, learn_quality(docs)).collect()} == {0.5}
-    assert score_quality(docs.where("false"), learn_quality(docs.where("false"))).count() == 0
+    docs = spark.createDataFrame([(None, None), (1, "x"), (1, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
+    assert {r.score for r in score_quality(docs, learn_quality(docs, labels)).collect()} == {0.5}
+    none = docs.where("false")
+    assert score_quality(none, learn_quality(none, labels)).count() == 0
+
+
+def test_quality_with_repeated_rows(spark):
+    docs = spark.createDataFrame([(i % 20, "good words here" if i % 20 < 10 else "$$$ 111") for i in range(60)] + [(None, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in [*range(5), *range(15, 20)]] * 2, "doc_id long, quality int")
+    got = {r.text: r.score for r in score_quality(docs, learn_quality(docs, labels)).collect()}
+    assert got["good words here"] > 0.5 > got["$$$ 111"]

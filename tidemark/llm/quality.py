@@ -77,25 +77,29 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
     return model
 
 
-def learn_quality(docs: DataFrame, sample: int = 8000) -> Model:
-    """Fit on ``docs`` with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad, NULL unlabelled).
-
-    The class prior is the share of good among all labelled rows.  The model is
-    fitted on about ``sample`` good and ``sample`` unlabelled rows, drawn by a hash
-    of id and text, so that copies of one text do not come all at once.  Without good rows or without unlabelled ones, the score is the prior
-    for every text.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Model:
+    """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
+
+    The class prior is the share of good among all labelled documents.  The
+    model is fitted on about ``sample`` good and ``sample`` unlabelled documents,
+    drawn by a hash of the id.  Only ids meet the labels; the drawn ones, bounded
+    by ``sample``, are then broadcast to the texts.  Of rows with one id, one
+    counts; rows without an id are not drawn.  Without good or without
+    unlabelled documents, the score is the prior for every text.
     """
+    labels = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     kind = F.when(F.col("quality") == 1, "good").when(F.col("quality").isNull(), "unlabelled").otherwise("bad")
-    docs = docs.withColumn("kind", kind)
-    n = {r["kind"]: r["count"] for r in docs.groupBy("kind").count().collect()}
+    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(labels, "doc_id", "left").select("doc_id", kind.alias("kind"))
+    n = {r["kind"]: r["count"] for r in ids.groupBy("kind").count().collect()}
     prior = (n.get("good", 0) + 1) / (n.get("good", 0) + n.get("bad", 0) + 2)
     width = len(features(""))
     if not n.get("good") or not n.get("unlabelled"):
         return Model(np.zeros(width), np.ones(width), np.array([*np.zeros(2 * width), np.log(prior / (1 - prior))]))
     chance = F.when(F.col("kind") == "good", sample / n["good"]).when(F.col("kind") == "unlabelled", sample / n["unlabelled"])
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
     make_up = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts], dtype=object), "array<double>", F.PandasUDFType.SCALAR)
-    rows = sorted((r["kind"], r["x"]) for r in drawn.select("kind", make_up("text").alias("x")).collect())
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "kind", make_up("text").alias("x"))
+    rows = sorted((r["kind"], r["x"]) for r in texts.groupBy("doc_id", "kind").agg(F.min("x").alias("x")).collect())
     part = lambda kind: np.array([x for k, x in rows if k == kind]).reshape(-1, width)
     return fit(part("good"), part("unlabelled"), prior)
 
@@ -112,6 +116,5 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
 def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by a model that learned from four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = learn_quality(docs.where("not held_out").join(labels, "doc_id", "left"))
+    model = learn_quality(docs.where("not held_out"), read_table(spark, folder, "labels"))
     return score_quality(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
