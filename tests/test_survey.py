@@ -219,3 +219,26 @@ def test_diabetes_view_scaling_and_bands(spark, sf001):
     for r in view.select("alcohol_year", "alcohol_year_cat").collect():
         expect = "bajo" if r.alcohol_year <= lo + w else "medio" if r.alcohol_year <= lo + 2 * w else "alto"
         assert r.alcohol_year_cat == expect
+
+
+def test_exact_quantiles_equal_sparks_percentile(spark):
+    df = spark.range(1000).select((F.col("id") * 37 % 101 / 7).alias("x"), F.lit(None).cast("double").alias("none"),
+                                  F.when(F.col("id") % 3 == 0, F.lit(5)).alias("same"))
+    probs = [0.0, 0.01, 0.25, 0.5, 0.77, 1.0]
+    got = SV.P.exact_quantiles(df, ["x", "none", "same"], probs)
+    want = df.select(F.percentile("x", probs)).first()[0]
+    assert got["x"] == pytest.approx(want, rel=1e-12)
+    assert got["none"] == [None] * 6 and got["same"] == [5.0] * 6
+    assert SV.P.exact_quantiles(df.where("false"), ["x"], [0.5]) == {"x": [None]}
+
+
+@pytest.mark.parametrize("n", [10**9, 10**11])
+def test_p_values_of_very_many_rows_follow_the_normal_law(n):
+    for t in (0.5, 2.0, 5.0):
+        r = t / math.sqrt(n - 2 + t * t)
+        assert math.isclose(S.t_test_p_value(r, n), math.erfc(t / math.sqrt(2)), rel_tol=1e-6)
+
+
+def test_p_value_series_meets_the_beta_function():
+    for r in (0.001, 0.02, 0.1):
+        assert math.isclose(S.t_test_p_value(r, 20_000), S.regularized_beta(1 - r * r, 9_999.0, 0.5), rel_tol=1e-8)

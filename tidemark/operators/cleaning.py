@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.profiling import numeric_columns, q, spread, string_columns
+from tidemark.operators.profiling import exact_quantiles, numeric_columns, q, spread, string_columns
 
 # Missing-value tokens a CSV reader treats as NULL by default (compared exactly).
 READER_NULL_TOKENS = (
@@ -288,8 +288,7 @@ def infer_type_plan(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -
     tokens = list(TRUE_TOKENS + FALSE_TOKENS)
     for i, c in enumerate(cols):
         v = q(c)
-        short = F.when(F.length(v) <= max(len(t) for t in tokens), F.lower(v))
-        aggs.append(F.count_if(v.isNotNull() & ~F.coalesce(short.isin(tokens), F.lit(False))).alias(f"nb{i}"))
+        aggs.append(F.count_if(v.isNotNull() & ~F.coalesce(F.lower(v).isin(tokens), F.lit(False))).alias(f"nb{i}"))
         for j, p in enumerate(_date_candidates(v) + [iso_date(v)]):
             aggs += [F.count(p).alias(f"d{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
         aggs.append(F.count(numeric_text(v, decimal_comma=True)).alias(f"num{i}"))
@@ -376,8 +375,7 @@ def impute_median(df: DataFrame, cols: Sequence[str] | None = None,
     cols = list(cols if cols is not None else numeric_columns(df, exclude))
     if not cols:
         return df
-    row = df.agg(*[F.percentile(q(c).cast("double"), 0.5).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    med = {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    med = {c: found[0] for c, found in exact_quantiles(df, cols, [0.5]).items()}
     return df.select(*[F.coalesce(q(c).cast("double"), F.lit(med[c]).cast("double")).alias(c) if c in med
                        else q(c) for c in df.columns])
 
@@ -462,7 +460,7 @@ def clip(c: Column, low, high) -> Column:
 def winsorize(df: DataFrame, cols: Sequence[str], lower: float = 0.01, upper: float = 0.99,
               approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Clip columns to their ``lower``/``upper`` quantiles (exact by default); clipped columns are double."""
-    from tidemark.operators.stats import approx_column_quantiles, exact_quantiles
+    from tidemark.operators.stats import approx_column_quantiles
     qs = (approx_column_quantiles(df, cols, [lower, upper], accuracy) if approximate
           else exact_quantiles(df, cols, [lower, upper]))
     out = []
@@ -481,7 +479,6 @@ def cap_iqr(df: DataFrame, cols: Sequence[str] | None = None, factor: float = 1.
 
     Capped columns (and those left as is) become double.
     """
-    from tidemark.operators.stats import exact_quantiles
     cols = list(cols if cols is not None else numeric_columns(df, exclude))
     qs = exact_quantiles(df, cols, [0.25, 0.75])
     out = []

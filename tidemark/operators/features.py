@@ -131,15 +131,16 @@ def bin_equal_width(df: DataFrame, col: str, n: int, labels: Sequence[str], out:
 def ordinal_encode(df: DataFrame, col: str, out: str, order: Sequence[str] | None = None) -> DataFrame:
     """Codes 1..k: the given order, else the distinct values alphabetically; NULL stays NULL.
 
-    Without an order the distinct values are numbered in a small frame that
-    is joined back (a broadcast once adaptive execution has measured it).
+    Without an order the distinct values are numbered and joined back: by
+    broadcast up to 10,000 values, so that rows stay where they are, else by shuffle.
     """
     if order is not None:
         mapping = F.create_map(*[x for i, v in enumerate(order) for x in (F.lit(v), F.lit(i + 1))])
         return df.withColumn(out, F.try_element_at(mapping, q(col)).cast("int"))
     levels = df.select(q(col).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
     levels = levels.withColumn(out, F.dense_rank().over(Window.orderBy("__v")).cast("int"))
-    return df.join(levels, q(col) == F.col("__v"), "left").drop("__v")
+    few = levels.limit(10_001).count() <= 10_000
+    return df.join(F.broadcast(levels) if few else levels, q(col) == F.col("__v"), "left").drop("__v")
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.identifiers import running_sum
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
                  T.ByteType, T.DecimalType)
 
@@ -151,18 +153,17 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
                      exclude: Iterable[str] = ("id",)) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles, max, % missing, IQR, range."""
     cols = list(cols or numeric_columns(df, exclude))
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         x = q(c).cast("double")
         aggs += [F.count(x).alias(f"n__{i}"), F.avg(x).alias(f"media__{i}"),
                  F.stddev_samp(x).alias(f"desv__{i}"), F.min(x).alias(f"minimo__{i}"),
-                 F.max(x).alias(f"maximo__{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"qs__{i}")]
+                 F.max(x).alias(f"maximo__{i}")]
     wide = df.agg(*aggs)
     extra = []
-    for i in range(len(cols)):
-        extra += [F.col(f"qs__{i}")[0].alias(f"q1__{i}"), F.col(f"qs__{i}")[1].alias(f"mediana__{i}"),
-                  F.col(f"qs__{i}")[2].alias(f"q3__{i}"),
+    for i, c in enumerate(cols):
+        extra += [*[F.lit(v).cast("double").alias(f"{name}__{i}") for name, v in zip(("q1", "mediana", "q3"), qs[c])],
                   (F.lit(100.0) * (F.col("__rows") - F.col(f"n__{i}")) / F.col("__rows")).alias(f"pct_nulos__{i}")]
     wide = wide.select("*", *extra)
     fields = ["n", "media", "desv", "minimo", "q1", "mediana", "q3", "maximo", "pct_nulos"]
@@ -194,6 +195,36 @@ def value_counts(df: DataFrame, cols: Sequence[str], as_type: str = "string",
     return long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
 
 
+def group_quantiles(counts: DataFrame, group: str, value: str, n: str, probs: Sequence[float]) -> DataFrame:
+    """``(group, total, qs)``: exact, linearly interpolated quantiles per group from value counts.
+
+    Running counts over range partitions give the ranks each value holds, so
+    a group with very many distinct values is ranked across many tasks.
+    """
+    ranked = running_sum(counts, group, value, n, "__cum")
+    totals = ranked.groupBy(group).agg(F.max("__cum").alias("total"))
+    places = [(F.col("total") - 1) * F.lit(float(p)) for p in probs]
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__cum") > rank) & (F.col("__cum") - F.col(n) <= rank), F.col(value)))
+
+    found = ranked.join(totals, group).groupBy(group, "total").agg(
+        *[at(F.floor(x)).alias(f"__lo{i}") for i, x in enumerate(places)],
+        *[at(F.ceil(x)).alias(f"__hi{i}") for i, x in enumerate(places)])
+    between = [F.when(F.col(f"__lo{i}") == F.col(f"__hi{i}"), F.col(f"__lo{i}")).otherwise(
+        (F.ceil(x) - x) * F.col(f"__lo{i}") + (x - F.floor(x)) * F.col(f"__hi{i}")) for i, x in enumerate(places)]
+    return found.select(group, "total", F.array(*between).alias("qs"))
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+    """Exact, linearly interpolated quantiles per column; None for a column without values."""
+    if not cols:
+        return {}
+    counts = value_counts(df, cols, as_type="double", keep_nulls=False)
+    found = {r["columna"]: r["qs"] for r in group_quantiles(counts, "columna", "valor", "n", probs).collect()}
+    return {c: found.get(c, [None] * len(probs)) for c in cols}
+
+
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per text column: non-NULL count, distinct count, mode (ties to the smallest) and its count."""
     cols = list(cols or string_columns(df))
@@ -238,10 +269,11 @@ def central_tendency(df: DataFrame, cols: Sequence[str] | None = None,
                      exclude: Iterable[str] = ("id",)) -> DataFrame:
     """Mean, exact median, min, max and mode (ties to the smallest) per numeric column."""
     cols = list(cols or numeric_columns(df, exclude))
+    medians = exact_quantiles(df, cols, [0.5])
     aggs = []
     for i, c in enumerate(cols):
         x = q(c).cast("double")
-        aggs += [F.avg(x).alias(f"media__{i}"), F.percentile(x, 0.5).alias(f"mediana__{i}"),
+        aggs += [F.avg(x).alias(f"media__{i}"), F.lit(medians[c][0]).cast("double").alias(f"mediana__{i}"),
                  F.min(x).alias(f"minimo__{i}"), F.max(x).alias(f"maximo__{i}")]
     wide = df.agg(*aggs)
     long = _unpivot_one_row(wide, cols, ["media", "mediana", "minimo", "maximo"])
@@ -252,24 +284,11 @@ def central_tendency(df: DataFrame, cols: Sequence[str] | None = None,
                 .select("columna", "media", "mediana", "minimo", "maximo", F.col("best.v").alias("moda")))
 
 
-def quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Exact linearly interpolated Q1 and Q3 of each column, computed in one pass."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.percentile(q(c).cast("double"), [0.25, 0.75]).alias(f"c{i}")
-                   for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        v = row[f"c{i}"]
-        out[c] = (v[0], v[1]) if v is not None else (None, None)
-    return out
-
-
 def tukey_outlier_counts(df: DataFrame, cols: Sequence[str] | None = None,
                          exclude: Iterable[str] = ("id",), factor: float = 1.5) -> DataFrame:
     """Values strictly outside the Tukey fences per numeric column (zero IQR not skipped)."""
     cols = list(cols or numeric_columns(df, exclude))
-    qs = quartiles(df, cols)
+    qs = exact_quantiles(df, cols, [0.25, 0.75])
     counts = []
     for i, c in enumerate(cols):
         q1, q3 = qs[c]

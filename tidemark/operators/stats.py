@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.identifiers import running_sum
-from tidemark.operators.profiling import numeric_columns, q, spread
+from tidemark.operators.profiling import exact_quantiles, group_quantiles, numeric_columns, q, spread
 from tidemark.session import checkpoint_root
 
 
@@ -248,8 +248,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function did not converge for a={a}, b={b}, x={x}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -269,13 +269,18 @@ def t_test_p_value(r: float | None, n: int | None) -> float | None:
     """Two-sided p of Student's t with n - 2 degrees of freedom for a correlation r.
 
     p = I_{1 - r^2}((n - 2) / 2, 1 / 2); 0 when |r| = 1; NULL when r is
-    undefined or n < 3.
+    undefined or n < 3.  From 10,000 degrees of freedom the beta function loses
+    digits; there t is turned into the normal deviate of equal probability by
+    its asymptotic series, whose error is below 1e-8 of p.
     """
     if r is None or n is None or n < 3 or (isinstance(r, float) and math.isnan(r)):
         return None
     if abs(r) >= 1.0:
         return 0.0
     df_ = n - 2.0
+    if df_ >= 10_000:
+        u = math.sqrt(-(df_ - 0.5) * math.log1p(-r * r))
+        return math.erfc(u * (1 + (u * u + 3) / (48 * (df_ - 0.5) ** 2)) / math.sqrt(2))
     return regularized_beta(1.0 - r * r, df_ / 2.0, 0.5)
 
 
@@ -331,11 +336,10 @@ def histogram(df: DataFrame, col: str, bins: int | str = 30, by: str | None = No
     x = q(col).cast("double")
     vals = df.select(*( [q(by).alias("grp")] if by else [F.lit(None).cast("string").alias("grp")]),
                      x.alias("x")).filter(F.col("x").isNotNull())
-    bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"),
-                      F.percentile("x", [0.25, 0.75]).alias("qs")).first()
+    bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if bins == "auto":
-        qs = bounds["qs"] or [0.0, 0.0]
+        qs = [v or 0.0 for v in exact_quantiles(vals, ["x"], [0.25, 0.75])["x"]]
         bins = auto_bins(bounds["n"], lo if lo is not None else 0.0, hi if hi is not None else 0.0,
                          qs[1] - qs[0])
     schema_by = by or "grp"
@@ -387,33 +391,22 @@ def box_stats(df: DataFrame, col: str, by: str | Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the outermost values inside 1.5 IQR, and outlier counts per group.
 
     ``by`` is one grouping column or several; NULL group values form their
-    own groups.
+    own groups.  Rows are reduced to value counts per group first, so a group
+    that holds most rows is no larger than its distinct values.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    g = [f"__g{i}" for i in range(len(keys))]
-    vals = (df.select(*[q(k).alias(a) for k, a in zip(keys, g)], q(col).cast("double").alias("v"))
-              .filter(F.col("v").isNotNull()))
-    qs = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.percentile("v", [0.25, 0.5, 0.75]).alias("qs"))
-    qs = qs.select(*g, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("mediana"),
-                   F.col("qs")[2].alias("q3"))
-    lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    fences = qs.select(*[F.col(a).alias(f"{a}_f") for a in g], lo.alias("lo"), hi.alias("hi"))
-    cond = F.lit(True)
-    for a in g:
-        cond = cond & vals[a].eqNullSafe(fences[f"{a}_f"])
-    j = vals.join(fences, cond)
-    inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    wh = j.groupBy(*[F.col(a).alias(f"{a}_w") for a in g]).agg(
-        F.min(F.when(inside, F.col("v"))).alias("bigote_inf"),
-        F.max(F.when(inside, F.col("v"))).alias("bigote_sup"),
-        F.count_if(~inside).alias("atipicos"))
-    cond = F.lit(True)
-    for a in g:
-        cond = cond & qs[a].eqNullSafe(wh[f"{a}_w"])
-    return (qs.join(wh, cond)
-              .select(*[qs[a].alias(k) for a, k in zip(g, keys)], "n", "q1", "mediana", "q3",
-                      "bigote_inf", "bigote_sup", F.col("atipicos").cast("bigint")))
+    group = F.struct(*[q(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    counts = (df.select(group.alias("g"), q(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+                .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")))
+    qs = group_quantiles(counts, "g", "v", "c", [0.25, 0.5, 0.75]).select(
+        "g", F.col("total").alias("n"), *[F.col("qs")[i].alias(name) for i, name in enumerate(("q1", "mediana", "q3"))])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = (F.col("v") >= F.col("q1") - reach) & (F.col("v") <= F.col("q3") + reach)
+    out = counts.join(qs, "g").groupBy("g", "n", "q1", "mediana", "q3").agg(
+        F.min(F.when(inside, F.col("v"))).alias("bigote_inf"), F.max(F.when(inside, F.col("v"))).alias("bigote_sup"),
+        F.sum(F.when(inside, F.lit(0)).otherwise(F.col("c"))).cast("bigint").alias("atipicos"))
+    return out.select(*[F.col(f"g.k{i}").alias(k) for i, k in enumerate(keys)], "n", "q1", "mediana", "q3",
+                      "bigote_inf", "bigote_sup", "atipicos")
 
 
 def scatter_density(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> DataFrame:
@@ -452,19 +445,6 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str] | None = None,
     return wide.select(F.inline(F.array(*items)))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """Exact, linearly interpolated quantiles per column in one aggregation.
-
-    Spark's ``percentile`` keeps a map of distinct values to counts per group,
-    so memory follows the distinct values, not the rows.
-    """
-    if not cols:
-        return {}
-    row = df.agg(*[F.percentile(q(c).cast("double"), list(probs)).alias(f"c{i}")
-                   for i, c in enumerate(cols)]).first()
-    return {c: (row[f"c{i}"] or [None] * len(probs)) for i, c in enumerate(cols)}
-
-
 def approx_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                             accuracy: int = 10000) -> dict[str, list]:
     """Approximate counterpart of :func:`exact_quantiles` for very large inputs."""

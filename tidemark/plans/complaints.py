@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning as C
@@ -71,14 +71,20 @@ def staging(text: DataFrame) -> DataFrame:
                      F.col("complaint_id").alias("__id"), date_col.alias("__date"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row, so rows can be compared without moving their texts; NULL and empty differ."""
+    return F.sha2(F.to_json(F.struct(*[q(c) for c in df.columns])), 256)
+
+
 def key_check(df: DataFrame, key: str = "complaint_id") -> DataFrame:
     """Complaint ids that are NULL or repeated: rows, distinct row variants, conflict flag.
 
     Rows are first collapsed to distinct whole rows with counts, so a hot id
     costs one row per variant in the second aggregation.
     """
-    variants = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    per_id = variants.groupBy(q(key).alias("complaint_id")).agg(
+    variants = (df.select(q(key).alias("complaint_id"), row_digest(df).alias("__row"))
+                  .groupBy("complaint_id", "__row").agg(F.count(F.lit(1)).alias("__n")))
+    per_id = variants.groupBy("complaint_id").agg(
         F.sum("__n").alias("filas"), F.count(F.lit(1)).alias("variantes"))
     return (per_id.filter(F.col("complaint_id").isNull() | (F.col("filas") > 1))
                   .select("complaint_id", "filas", "variantes",
@@ -86,13 +92,18 @@ def key_check(df: DataFrame, key: str = "complaint_id") -> DataFrame:
 
 
 def loadable_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, quarantined rows): exact repeats once; NULL or conflicting ids quarantined."""
-    distinct = staged.dropDuplicates()
-    variants = distinct.groupBy("__id").agg(F.count(F.lit(1)).alias("__v"))
-    good_ids = variants.filter(F.col("__id").isNotNull() & (F.col("__v") == 1)).select("__id")
-    loaded = distinct.join(good_ids, "__id", "left_semi")
-    quarantined = distinct.join(good_ids, distinct["__id"].eqNullSafe(good_ids["__id"]), "left_anti")
-    return loaded, quarantined
+    """(rows to load, quarantined rows): exact repeats once; NULL or conflicting ids quarantined.
+
+    Rows to load carry the fact's columns only.  Ids meet row digests, never
+    narratives; only quarantined rows are compared in full.
+    """
+    fields = ["__product", "__channel", "__date"]
+    per_id = (staged.select("__id", F.struct(*fields).alias("__fact"), row_digest(staged).alias("__row"))
+                    .groupBy("__id").agg(F.min("__row").alias("lo"), F.max("__row").alias("hi"), F.min("__fact").alias("__fact")))
+    good = F.col("__id").isNotNull() & (F.col("lo") == F.col("hi"))
+    bad = per_id.filter(~good).select(F.col("__id").alias("__bad"))
+    quarantined = staged.join(bad, F.col("__id").eqNullSafe(F.col("__bad")), "left_semi").dropDuplicates()
+    return per_id.filter(good).select("__id", "__fact.*"), quarantined
 
 
 def dimension(staged: DataFrame, column: str) -> DataFrame:

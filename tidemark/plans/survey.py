@@ -170,17 +170,16 @@ def behavior_cohort_rows(df: DataFrame) -> DataFrame:
 def clean_behavior_cohort(df: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """The sexual-behaviour cohort, winsorised counts with log1p copies and a sex_age z-score.
 
-    Quantile bounds and the sex_age moments come from one aggregation over
-    the kept rows.
+    Quantile bounds and the sex_age moments are taken over the kept rows.
     """
     kept = behavior_cohort_rows(df)
-    stats = kept.agg(*[F.percentile(q(c).cast("double"), [lower, upper]).alias(c) for c in PARTNER_COUNTS],
-                     F.avg(F.col("sex_age").cast("double")).alias("m"),
+    bounds = P.exact_quantiles(kept, PARTNER_COUNTS, [lower, upper])
+    stats = kept.agg(F.avg(F.col("sex_age").cast("double")).alias("m"),
                      F.stddev_pop(F.col("sex_age").cast("double")).alias("s")).first()
     out = kept
     for c in PARTNER_COUNTS:
-        b = stats[c]
-        out = out.withColumn(c, C.clip(q(c), b[0], b[1]) if b else q(c).cast("double"))
+        low, high = bounds[c]
+        out = out.withColumn(c, C.clip(q(c), low, high) if low is not None else q(c).cast("double"))
     out = FE.log1p_features(out, PARTNER_COUNTS)
     m, s = stats["m"], stats["s"]
     age = F.col("sex_age").cast("double")
