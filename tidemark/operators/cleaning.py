@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.profiling import exact_quantiles, numeric_columns, q, spread, string_columns
+from tidemark.operators.profiling import exact_quantiles, numeric_columns, q, string_columns
 
 # Missing-value tokens a CSV reader treats as NULL by default (compared exactly).
 READER_NULL_TOKENS = (
@@ -164,7 +164,7 @@ def promotion_plan(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
         v = q(c)
         aggs += [F.count(v).alias(f"nn{i}"),
                  F.count_if(v.isNotNull() & numeric_text(v).isNull()).alias(f"bad{i}")]
-    wide = spread(df).agg(*aggs)
+    wide = df.agg(*aggs)
     items = [F.struct(F.lit(c).alias("columna"),
                       ((F.col(f"bad{i}") == 0) & (F.col(f"nn{i}") > 0)).alias("promovida"),
                       F.col(f"bad{i}").alias("no_numericos")) for i, c in enumerate(cols)]
@@ -231,7 +231,7 @@ def date_plan(df: DataFrame, cols: Sequence[str], threshold: float = 0.8) -> lis
         cands = _date_candidates(q(c)) + [iso_date(q(c))]
         for j, p in enumerate(cands):
             aggs += [F.count(p).alias(f"n{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
-    row = spread(df).agg(*aggs).first()
+    row = df.agg(*aggs).first()
     rows = row["rows"] or 0
     plans = []
     import datetime as dt
@@ -292,7 +292,7 @@ def infer_type_plan(df: DataFrame, threshold: float = 0.8, min_valid: int = 5) -
         for j, p in enumerate(_date_candidates(v) + [iso_date(v)]):
             aggs += [F.count(p).alias(f"d{i}_{j}"), F.min(p).alias(f"lo{i}_{j}"), F.max(p).alias(f"hi{i}_{j}")]
         aggs.append(F.count(numeric_text(v, decimal_comma=True)).alias(f"num{i}"))
-    row = spread(df).agg(*aggs).first()
+    row = df.agg(*aggs).first()
     rows = row["rows"] or 0
     lo_ok, hi_ok = dt.date.fromisoformat(DATE_MIN), dt.date.fromisoformat(DATE_MAX)
     result = []
@@ -390,10 +390,10 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
     """One row per key.
 
-    Without ``order_by`` the surviving row is the smallest in column order,
-    chosen by a ``min(struct)`` aggregate: deterministic on retries and
-    combined map-side, so a key holding a third of the rows costs no more
-    than any other.  With ``order_by`` (a total order) the first row in that
+    Without ``order_by`` a hash of the whole row picks the survivor, which
+    favours neither NULLs nor low values.  The ``min(struct)`` aggregate is
+    deterministic on retries and combined map-side, so a key holding a third
+    of the rows costs no more than any other.  With ``order_by`` (a total order) the first row in that
     order survives, via ``min_by``.
     """
     others = [c for c in df.columns if c not in keys]
@@ -403,7 +403,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     if order_by:
         agg = F.min_by(row, F.struct(*order_by))
     else:
-        agg = F.min(row)
+        agg = F.min(F.struct(F.xxhash64(*[q(c) for c in df.columns]).alias("hash"), row.alias("row")))["row"]
     return df.groupBy(*[q(k) for k in keys]).agg(agg.alias("__row")).select(
         *[q(k) for k in keys], *[F.col(f"__row.`{c}`").alias(c) for c in others]).select(
         *[q(c) for c in df.columns])

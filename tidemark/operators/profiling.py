@@ -43,20 +43,6 @@ def split_by_type(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.select(*[q(c) for c in num]), df.select(*[q(c) for c in other])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrowly partitioned input over the cluster's cores before a wide expansion.
-
-    A small file read as one task would otherwise run a many-fold unpivot
-    in that one task.  Inputs that already have at least as many partitions
-    as cores (any large table) are returned untouched, so no extra shuffle
-    is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _long_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -177,7 +163,7 @@ def unpivot(df: DataFrame, cols: Sequence[str], as_type: str, name_col: str = "c
             value_col: str = "valor") -> DataFrame:
     """``(column name, value)`` rows for the given columns, with a ``stack`` generator."""
     alias = {c: f"c{i}" for i, c in enumerate(cols)}
-    casted = spread(df.select(*[q(c).cast(as_type).alias(alias[c]) for c in cols]))
+    casted = df.select(*[q(c).cast(as_type).alias(alias[c]) for c in cols])
     args = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', {alias[c]}" for c in cols)
     return casted.selectExpr(f"stack({len(cols)}, {args}) AS ({name_col}, {value_col})")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.identifiers import running_sum
-from tidemark.operators.profiling import exact_quantiles, group_quantiles, numeric_columns, q, spread
+from tidemark.operators.profiling import exact_quantiles, group_quantiles, numeric_columns, q
 from tidemark.session import checkpoint_root
 
 
@@ -72,7 +72,7 @@ def _explode_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> Data
     """``(pair, x, y)`` rows for every pair where both values are present (a ``stack`` unpivot)."""
     cols = sorted({c for _, a, b in pairs for c in (a, b)})
     alias = {c: f"c{i}" for i, c in enumerate(cols)}
-    casted = spread(df.select(*[q(c).cast("double").alias(alias[c]) for c in cols]))
+    casted = df.select(*[q(c).cast("double").alias(alias[c]) for c in cols])
     args = ", ".join(f"{p}, {alias[a]}, {alias[b]}" for p, a, b in pairs)
     return (casted.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)")
                   .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))

@@ -19,6 +19,7 @@ from tidemark.operators.identifiers import with_row_index
 from tidemark.operators.profiling import q
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.files import all_text, read_table_text
+from tidemark.sources.tables import over_all_cores
 from tidemark.sources.sinks import write_parquet
 
 BOOLEAN_COLUMNS = ["timely_response", "consumer_disputed"]
@@ -217,11 +218,11 @@ def run_coerce_numeric(spark, folder):
 
 
 def run_promote_numeric(spark, folder):
-    return C.promotion_plan(read_complaints_text(spark, folder))
+    return C.promotion_plan(over_all_cores(read_complaints_text(spark, folder)))
 
 
 def run_infer_column_types(spark, folder):
-    return C.infer_types(C.standardize_names(read_complaints_text(spark, folder)))
+    return C.infer_types(C.standardize_names(over_all_cores(read_complaints_text(spark, folder))))
 
 
 def run_parse_booleans(spark, folder):
@@ -229,7 +230,7 @@ def run_parse_booleans(spark, folder):
 
 
 def run_parse_dates(spark, folder):
-    return C.parse_dates(all_text(raw(spark, folder)), DATE_COLUMNS)[0]
+    return C.parse_dates(over_all_cores(all_text(raw(spark, folder))), DATE_COLUMNS)[0]
 
 
 def run_drop_sparse_columns(spark, folder):
@@ -245,7 +246,7 @@ def run_normalize_categories(spark, folder):
 
 
 def run_auto_clean_complaints(spark, folder):
-    return auto_clean(read_complaints_text(spark, folder))
+    return auto_clean(over_all_cores(read_complaints_text(spark, folder)))
 
 
 def run_complaint_key_check(spark, folder):

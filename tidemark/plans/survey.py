@@ -16,7 +16,7 @@ from tidemark.operators import profiling as P
 from tidemark.operators import stats as S
 from tidemark.operators.profiling import q
 from tidemark.session import checkpoint_root
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import over_all_cores, read_table
 
 KEY = ["survey_yr", "id"]
 
@@ -112,7 +112,7 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
     # Every section below re-reads the typed table: write it once to the
     # shared checkpoint folder instead of re-running the typing per section.
     checkpoint_root(df.sparkSession)
-    df = P.spread(df).checkpoint(eager=True)
+    df = df.checkpoint(eager=True)
 
     def long(frame: DataFrame, section: str, key: str | None) -> DataFrame:
         metrics = [c for c in frame.columns if c != key]
@@ -304,7 +304,7 @@ def behavior_box_stats_by_age_band(cohort: DataFrame) -> DataFrame:
 def long_with_band(banded: DataFrame) -> DataFrame:
     """``(banda, medida, valor)`` rows of the behaviour measures."""
     args = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in BEHAVIOR_MEASURES)
-    return P.spread(banded.select("banda", *BEHAVIOR_MEASURES)).selectExpr(
+    return banded.select("banda", *BEHAVIOR_MEASURES).selectExpr(
         "banda", f"stack({len(BEHAVIOR_MEASURES)}, {args}) AS (medida, valor)")
 
 
@@ -350,31 +350,31 @@ def run_data_dictionary(spark, folder):
 
 
 def run_column_cardinality(spark, folder):
-    return P.cardinality(survey(spark, folder))
+    return P.cardinality(over_all_cores(survey(spark, folder)))
 
 
 def run_constant_columns(spark, folder):
-    return P.constant_columns(survey(spark, folder))
+    return P.constant_columns(over_all_cores(survey(spark, folder)))
 
 
 def run_describe_numeric(spark, folder):
-    return P.describe_numeric(survey(spark, folder))
+    return P.describe_numeric(over_all_cores(survey(spark, folder)))
 
 
 def run_describe_categorical(spark, folder):
-    return P.describe_categorical(survey(spark, folder))
+    return P.describe_categorical(over_all_cores(survey(spark, folder)))
 
 
 def run_top_values(spark, folder):
-    return P.top_values(survey(spark, folder), k=5)
+    return P.top_values(over_all_cores(survey(spark, folder)), k=5)
 
 
 def run_central_tendency(spark, folder):
-    return P.central_tendency(survey(spark, folder))
+    return P.central_tendency(over_all_cores(survey(spark, folder)))
 
 
 def run_tukey_outlier_counts(spark, folder):
-    return P.tukey_outlier_counts(survey(spark, folder))
+    return P.tukey_outlier_counts(over_all_cores(survey(spark, folder)))
 
 
 def run_correlation_columns(spark, folder):
@@ -390,7 +390,7 @@ def run_top_correlations(spark, folder):
 
 
 def run_spearman_matrix(spark, folder):
-    return S.spearman_matrix(survey(spark, folder))
+    return S.spearman_matrix(over_all_cores(survey(spark, folder)))
 
 
 def run_approx_quantiles(spark, folder):
@@ -398,15 +398,15 @@ def run_approx_quantiles(spark, folder):
 
 
 def run_impute_median(spark, folder):
-    return C.impute_median(survey(spark, folder))
+    return C.impute_median(over_all_cores(survey(spark, folder)))
 
 
 def run_cap_iqr(spark, folder):
-    return C.cap_iqr(survey(spark, folder))
+    return C.cap_iqr(over_all_cores(survey(spark, folder)))
 
 
 def run_winsorize_columns(spark, folder):
-    return winsorize_columns(survey(spark, folder))
+    return winsorize_columns(over_all_cores(survey(spark, folder)))
 
 
 def run_survey_range_rules(spark, folder):
@@ -434,7 +434,7 @@ def run_scatter_density(spark, folder):
 
 
 def run_profile_survey(spark, folder):
-    return profile(survey(spark, folder))
+    return profile(over_all_cores(survey(spark, folder)))
 
 
 def run_behavior_box_stats_by_age_band(spark, folder):

@@ -1,7 +1,8 @@
 """Readers: CSV (typed or all-text), JSON records, XML records and JDBC tables.
 
 A multi-line JSON or XML document is read by one task, so scale comes from
-many files (or JSON Lines); CSV and JDBC reads split into parallel ranges.
+many files (or JSON Lines).  The same holds for CSV unless ``multi_line`` is
+off; JDBC reads split into parallel ranges.
 """
 
 from __future__ import annotations
@@ -36,15 +37,18 @@ def all_text(df: DataFrame) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, null_tokens: Sequence[str] = READER_NULL_TOKENS,
-                  schema: T.StructType | None = None) -> DataFrame:
+                  schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """A headed CSV with every column as text; the given tokens become NULL.
 
     Spark's ``nullValue`` takes a single token, so the token list is applied
     as one projection after the read.  A missing path is a clear error.
+
+    Values may hold line breaks, for which Spark reads each file in one task.
+    Where none does, ``multi_line=False`` splits large files over many tasks.
     """
     def read():
         r = (spark.read.option("header", "true").option("inferSchema", "false")
-             .option("escape", '"').option("multiLine", "true")
+             .option("escape", '"').option("multiLine", multi_line)
              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
              .option("nullValue", None).option("emptyValue", ""))
         if schema is not None:
@@ -54,18 +58,19 @@ def read_csv_text(spark: SparkSession, path: str, null_tokens: Sequence[str] = R
     return normalize_nulls(df, null_tokens, strip=False)
 
 
-def read_csv_inferred(spark: SparkSession, path: str,
-                      null_tokens: Sequence[str] = READER_NULL_TOKENS) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, null_tokens: Sequence[str] = READER_NULL_TOKENS,
+                      multi_line: bool = True) -> DataFrame:
     """A headed CSV: read as text, null tokens removed (stripped), numeric columns promoted."""
     from tidemark.operators.cleaning import promote_numeric
-    df = read_csv_text(spark, path, ())
+    df = read_csv_text(spark, path, (), multi_line=multi_line)
     df = normalize_nulls(df, null_tokens, strip=True)
     return promote_numeric(df)[1]
 
 
-def read_csv_columns(spark: SparkSession, path: str, wanted: Sequence[str], strict: bool = True) -> DataFrame:
+def read_csv_columns(spark: SparkSession, path: str, wanted: Sequence[str], strict: bool = True,
+                     multi_line: bool = True) -> DataFrame:
     """Only the named columns; strict mode fails naming every absent one, lenient skips them."""
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, multi_line=multi_line)
     missing = [c for c in wanted if c not in df.columns]
     if missing and strict:
         raise ValueError("missing columns: " + ", ".join(missing))
@@ -80,7 +85,7 @@ def read_table_text(spark: SparkSession, path: str,
 
 
 def read_json_records(spark: SparkSession, path: str, key: str | None = None,
-                      schema: T.StructType | None = None) -> DataFrame:
+                      schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Records from a JSON document: a top-level array, or an object holding one under ``key``.
 
     Any other shape is an error.
@@ -91,7 +96,7 @@ def read_json_records(spark: SparkSession, path: str, key: str | None = None,
             raise ValueError(f"{path}: not a JSON array of records")
 
     def read():
-        r = spark.read.option("multiLine", "true")
+        r = spark.read.option("multiLine", multi_line)
         if schema is not None and key is None:
             r = r.schema(schema)
         return r.json(path)

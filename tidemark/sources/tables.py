@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """Deal a table that was just read over all cores, if its files make fewer tasks than there are cores.
+
+    For jobs that expand every row many times.  Give it a plain read: the tasks
+    of any other plan are only known by running its shuffles.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Tables:
     """Lazy, cached access to the tables of one folder by attribute or key."""
 
