@@ -121,7 +121,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
     roots = connected(links.union(more))
 
     rows = rows.drop("low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ids = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    # Stored, so that Spark can split a large group in the join.
+    ids = fix(rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")))
     return rows.join(ids, "root", "left").select("doc_id", F.col("n").alias("n_shingles"),
                                                  F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
 
