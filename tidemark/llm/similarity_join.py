@@ -103,15 +103,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
     index = fix(held.join(shared, "token").withColumn("place", place).where(F.col("place") <= may_miss(F.col("n"), percent))
                     .select("token", "node", "n", "place"))
 
-    first = index.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("y"))
+    # Stored, as below, so that Spark can split a frequent token in the join.
+    first = fix(index.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("y")))
     near = index.alias("x").join(first, "token").where(F.col("x.node") != F.col("y.node")).where(possible("x", "y", percent))
     links = fix(compared(near.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(),
                          sets, percent))
     roots = connected(links)
 
     open_ = index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = open_.groupBy("token").agg(F.min("root").alias("one"), F.max("root").alias("two"), F.min("n").alias("least"),
-                                       F.max(F.col("n") - F.col("place")).alias("most")).where("one < two").drop("one", "two")
+    mixed = fix(open_.groupBy("token").agg(F.min("root").alias("one"), F.max("root").alias("two"), F.min("n").alias("least"),
+                                           F.max(F.col("n") - F.col("place")).alias("most")).where("one < two").drop("one", "two"))
     # An entry stays if the smallest set, or the fullest rest, behind its token could still be similar.
     rest = F.least(F.col("n") - F.col("place"), F.col("most"))
     open_ = fix(open_.join(mixed, "token").where((100 + percent) * rest >= percent * (F.col("n") + F.col("least"))).drop("least", "most"))
@@ -121,7 +122,6 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
     roots = connected(links.union(more))
 
     rows = rows.drop("low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # Stored, so that Spark can split a large group in the join.
     ids = fix(rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")))
     return rows.join(ids, "root", "left").select("doc_id", F.col("n").alias("n_shingles"),
                                                  F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
