@@ -31,6 +31,18 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in blocks} == leaks
 
 
+def test_copies_with_edits_all_over_are_found(spark):
+    words = [f"w{i}" for i in range(40)]
+    changed = ["other" + w if i % 5 == 4 else w for i, w in enumerate(words)]
+    widened = [x for i, w in enumerate(words) for x in ([w, f"more{i}"] if i % 2 and i < 38 else [w])]
+    docs = [(1, " ".join(changed), ""), (2, " ".join(widened), ""), (3, " ".join(words), ""), (4, " ".join(words[:19]), "")]
+    item = spark.createDataFrame([(1, " ".join(words), "")], ITEMS)
+    for some in (docs, docs[:1], docs[1:2]):  # with and without an intact copy elsewhere
+        found = find_leaks(spark.createDataFrame(some, DOCS), item).collect()
+        scores = {1: 25 / 40, 2: 21 / 40, 3: 1}
+        assert {r.doc_id: r.score for r in found} == {d: scores[d] for d, _, _ in some if d in scores}
+
+
 def test_no_documents_or_no_items(spark):
     docs = spark.createDataFrame([(1, None, ""), (None, "", "")], DOCS)
     items = spark.createDataFrame([(1, "one two three four five six", "")], ITEMS)

@@ -1,14 +1,17 @@
 """Benchmark decontamination: find documents that hold benchmark items, also edited ones.
 
-Three-word sequences of an item that the corpus rarely holds are its seeds.
-Where a document has a seed, the passage around it is aligned with the item by
-the Smith-Waterman method over words, which scores copies with changed, added
-or missing words.  Items go to the executors in blocks of bounded size, each
-block against all documents.
+A passage is aligned with an item by the Smith-Waterman method over words, which
+scores copies with changed, added or missing words: matches less edits.  Each
+edit parts at most one pair of neighbouring matches, so a copy of score ``s``
+still has ``s - 1`` of the item's word pairs.  An item's seeds are its pairs that
+the corpus holds least often, one more than a copy can lack; only passages
+around a seed that have enough of all pairs are aligned.  Items go to the
+executors in blocks of bounded size, each block against all documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,17 +23,19 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import BARE, shingles, word_hashes
 from tidemark.sources.tables import read_table
 
-SEED = 3
+PAIR = 2
+LEAST = 3  # lower alignment scores tell nothing
 
 
 class Items:
-    """A block of benchmark items as word hashes with an index of their seeds."""
+    """A block of benchmark items as word hashes with an index of their seeds, at first all word pairs."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], min_score: float):
         self.ids = [i for i, _ in items]
         self.words = list(word_hashes((text for _, text in items), BARE))
-        codes = [np.unique(shingles(item, SEED)) for item in self.words]
-        self.index(np.concatenate([*codes, np.empty(0, np.uint64)]), np.repeat(np.arange(len(codes)), [len(c) for c in codes]))
+        self.least = [max(LEAST, math.ceil(min_score * len(item))) for item in self.words]
+        self.pairs = [shingles(item, PAIR) for item in self.words]
+        self.index(np.concatenate([*self.pairs, np.empty(0, np.uint64)]), np.repeat(np.arange(len(self.pairs)), [len(p) for p in self.pairs]))
 
     def index(self, code: np.ndarray, of: np.ndarray) -> None:
         """Set the seeds: codes, ascending, and the item of each."""
@@ -45,13 +50,14 @@ class Items:
         low = np.minimum(np.searchsorted(self.code, codes[at]), max(0, len(self.code) - 1))
         return at[self.code[low] == codes[at]] if len(at) else at
 
-    def keep_rarest(self, counts: dict[int, int], share: float) -> None:
-        """Keep the ``share`` of each item's seeds that the corpus holds least often."""
+    def keep_rarest(self, counts: dict[int, int]) -> None:
+        """Keep those seeds of each item that the corpus holds least often, one more than a copy can lack."""
         n = np.array([counts.get(c, 0) for c in self.code.astype(np.int64).tolist()], np.int64)
         order = np.lexsort((self.code, n, self.of))
         of = self.of[order]
         rank = np.arange(len(order)) - np.searchsorted(of, of)
-        keep = order[rank < np.ceil(np.bincount(of, minlength=1)[of] * share)]
+        enough = np.array([len(item) - least + 1 for item, least in zip(self.words, self.least)], np.int64)
+        keep = order[rank < enough[of]]
         self.index(self.code[keep], self.of[keep])
 
 
@@ -70,9 +76,9 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[object, float, int]]:
+def leaks(items: Items, words: np.ndarray) -> Iterator[tuple[object, float, int]]:
     """Items found in the words of a text: id, score (1: whole and unchanged) and the word after the passage."""
-    codes = shingles(words, SEED)
+    codes = shingles(words, PAIR)
     places = items.places(codes)
     low, high = (np.searchsorted(items.code, codes[places], side) for side in ("left", "right"))
     hits: dict[int, list[int]] = {}
@@ -81,7 +87,7 @@ def leaks(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[o
             hits.setdefault(item, []).append(place)
     for item, at in hits.items():
         own = items.words[item]
-        least, best = max(SEED, min_score * len(own)), (0, 0)
+        least, best = items.least[item], (0, 0)
         reach = 2 * len(own)
         spans: list[list[int]] = []
         for place in at:  # passages around the seeds, joined where they overlap
@@ -90,13 +96,14 @@ def leaks(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[o
             else:
                 spans.append([max(0, place - reach), place + reach])
         for start, stop in spans:
-            score, end = align(own, words[start:stop])
-            best = max(best, (score, start + end))
+            if np.isin(items.pairs[item], codes[start:stop]).sum() >= least - 1:
+                score, end = align(own, words[start:stop])
+                best = max(best, (score, start + end))
         if best[0] >= least:
             yield items.ids[item], best[0] / len(own), best[1]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, rare_share: float = 0.5,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
                min_words: int = 5, block_words: int = 2_000_000) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, score, end_word.
 
@@ -113,22 +120,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
     out = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found = Items(sorted(((r["item_id"], r["text"]) for r in chosen), key=str))
+        found = Items(sorted(((r["item_id"], r["text"]) for r in chosen), key=str), min_score)
 
         def count(batches: Iterator[pd.DataFrame], found: Items = found) -> Iterator[pd.DataFrame]:
             total: Counter[int] = Counter()
             for words in word_hashes((t for batch in batches for t in batch["text"]), BARE):
-                codes = shingles(words, SEED)
+                codes = shingles(words, PAIR)
                 total.update(codes[found.places(codes)].astype(np.int64).tolist())
             yield pd.DataFrame({"code": list(total.keys()), "n": list(total.values())}, dtype="int64")
 
         counts = docs.select("text").mapInPandas(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-        found.keep_rarest({r["code"]: r["n"] for r in counts.collect()}, rare_share)
+        found.keep_rarest({r["code"]: r["n"] for r in counts.collect()})
 
         def search(batches: Iterator[pd.DataFrame], found: Items = found) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc, *leak) for doc, words in zip(batch["doc_id"], word_hashes(batch["text"], BARE))
-                        for leak in leaks(found, words, min_score)]
+                        for leak in leaks(found, words)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "end_word"])
 
         out = out.unionByName(docs.mapInPandas(search, schema))
