@@ -61,3 +61,11 @@ def test_fingerprints_tell_and_locate_edits(spark):
     assert fingerprint(None) == fingerprint("") != fingerprint("\n") != fingerprint(" ")
     rows = spark.createDataFrame([(None,), ("",), (text,)], "text string")
     assert [r[0] for r in rows.select(fingerprint_of(rows.text)).collect()] == [fingerprint(""), fingerprint(""), one]
+
+
+def test_texts_without_sentences_have_several_passages():
+    long = " ".join(f"name{i * i}" for i in range(3000))
+    for text in (long, long[:200], long.replace(" ", ""), "la " * 500, "".join(chr(0x4E00 + i * i % 997) for i in range(100))):
+        edited = text[:len(text) * 2 // 3] + " and now for something else" * (len(text) // 80)
+        assert 0.4 < likeness(fingerprint(text), fingerprint(edited)) < 1
+    assert 1 <= len(differing(fingerprint(long), fingerprint(long.replace("name250000 ", "title ")))) <= 3

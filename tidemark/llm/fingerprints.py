@@ -1,10 +1,12 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and passages.
 
-A line is a paragraph; a paragraph is cut into passages of one or more whole
-sentences.  Sections end at blank lines and at paragraphs whose hash says so, so
-an edit moves no boundary beyond its own section.  Passages are hashed; every
-node above hashes its children.  Equal roots mean equal texts; where roots
-differ, only differing branches need a look to locate the edits.
+A line is a paragraph; a paragraph is cut into passages of a few words, at the
+word whose hash is the smallest among its neighbours, first words of sentences
+before others.  So short texts and long lines have several passages too, and an
+edit moves only boundaries next to it.  Sections end at blank lines and at
+paragraphs whose hash says so.  Passages are hashed; every node above hashes its
+children.  Equal roots mean equal texts; where roots differ, only differing
+branches need a look to locate the edits.
 
 A fingerprint is text: the root, then the sections separated by ``/``, their
 paragraphs by ``.``, with eight hexadecimal digits for each passage.
@@ -12,26 +14,57 @@ paragraphs by ``.``, with eight hexadecimal digits for each passage.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PASSAGE = re.compile(r"(?s).{60,}?[.!?](?=\s)|.+")
+from tidemark.llm.words import mix
+
+NEAR = 2  # words on each side that a passage's first word is compared with
+LONGEST = 64  # bytes of a passage; repetitive text and text without white space is cut there
+# Bytes by kind: 1 for white space, 2 for the end of a sentence, 3 for the first of a wide character,
+# which counts as a word, as scripts such as Chinese have no white space.
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(b" \t\n\v\f\r")], KINDS[list(b".!?")], KINDS[0xE0:] = 1, 2, 3
 
 
 def digest(data: bytes) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
 
+def starts(data: bytes) -> list[int]:
+    """Where passages start within the lines of a text, ascending."""
+    kinds = KINDS[np.frombuffer(data, np.uint8)]
+    words = np.flatnonzero((kinds[1:] == 3) | (kinds[1:] != 1) & (kinds[:-1] == 1)) + 1
+    eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    rank = mix(mix(eights[words])) >> np.uint64(1)
+    rank[kinds[np.maximum(words - 2, 0)] != 2] |= np.uint64(1 << 63)
+    around = np.pad(rank, NEAR, constant_values=np.uint64(2 ** 64 - 1))
+    least = np.ones(len(words), bool)
+    for i in range(NEAR):
+        least &= (rank < around[i:i + len(words)]) & (rank <= around[i + NEAR + 1:i + NEAR + 1 + len(words)])
+    return words[least].tolist()
+
+
 def tree(text: str | None) -> list[list[list[bytes]]]:
     """Hashes of the passages, by section and paragraph."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    cuts = [*(starts(data) if data else []), len(data) + 1]
     sections: list[list[list[bytes]]] = [[]]
-    for line in (text or "").split("\n"):
-        passages = [digest(p.encode("utf-8", "surrogatepass")) for p in PASSAGE.findall(line)]
+    at = next_cut = 0
+    for line in data.split(b"\n"):
+        end, passages = at + len(line), []
+        while at < end:
+            while cuts[next_cut] <= at:
+                next_cut += 1
+            stop = min(cuts[next_cut], at + LONGEST, end)
+            passages.append(digest(data[at:stop]))
+            at = stop
+        at = end + 1
         sections[-1].append(passages)
         if not passages or passages[-1][0] < 64:
             sections.append([])
