@@ -1,7 +1,8 @@
 import random
 import re
 
-from tidemark.llm.similarity_join import similar_groups
+from corpus_pipeline import decontaminate
+from tidemark.llm.similarity_join import keep_one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, n long"
 
@@ -47,3 +48,19 @@ def test_odd_rows(spark):
     got = similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((tuple(r[:3]) for r in got), key=str) == [(5, 1, 5), (5, 1, 5), (7, 0, 7), (None, 1, 5)]
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_null_and_repeated_ids_lose_no_text(spark, scratch_dir):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a"), 1), (None, text("b"), 1), (None, text("c"), 1), (4, text("d"), 1), (4, text("e"), 1),
+            (4, text("f"), 1), (None, text("f") + " more", 1), (9, text("b"), 1), (None, None, 1), (4, "", 1), (4, text("e"), 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = keep_one_of_each_group(docs)
+    expected = {(None, text("a")), (9, text("b")), (None, text("c")), *((4, text(x)) for x in "def"), (None, None), (4, "")}
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+    items = [("one", text("a")), ("two", text("e"))]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = [(r.doc_id, r.text) for r in decontaminate(spark, docs, scratch_dir).collect()]
+    assert sorted(clean, key=str) == sorted(((d, t) for d, t, _ in rows if t not in (text("a"), text("e"))), key=str)

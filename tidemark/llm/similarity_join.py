@@ -71,14 +71,10 @@ def possible(x: str, y: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= percent * (n + m)
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: float = 0.25) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash``.
+def with_roots(docs: DataFrame, length: int, percent: int, part: float = 0.25) -> DataFrame:
+    """One row per document: ``doc_id``, ``text_hash``, set size ``n`` and ``root``, equal within a group and whatever the ids.
 
-    Documents link when the Jaccard similarity of their sets of ``length``-word
-    n-grams is at least ``percent`` hundredths; ``component_id`` is the smallest
-    ``doc_id`` reachable by links.  A text with fewer words counts as one n-gram; a
-    text without words, or NULL, links with nothing.  A-Z equals a-z.
-    Repeated rows stay; NULL ids count as larger than any other.
+    Documents without words have no group; their ``root`` means nothing.
     """
     rows = fix(with_sets(docs, length, part))
     low = rows.select("node", F.explode("low").alias("token"))
@@ -121,7 +117,19 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
     more = compared(more.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
     roots = connected(links.union(more))
 
-    rows = rows.drop("low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rows.drop("low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("node")
+
+
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: float = 0.25) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash``.
+
+    Documents link when the Jaccard similarity of their sets of ``length``-word
+    n-grams is at least ``percent`` hundredths; ``component_id`` is the smallest
+    ``doc_id`` reachable by links.  A text with fewer words counts as one n-gram; a
+    text without words, or NULL, links with nothing.  A-Z equals a-z.
+    Repeated rows stay; NULL ids count as larger than any other.
+    """
+    rows = with_roots(docs, length, percent, part)
     ids = fix(rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")))
     return rows.join(ids, "root", "left").select("doc_id", F.col("n").alias("n_shingles"),
                                                  F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
@@ -130,14 +138,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, part: fl
 def keep_one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group of similar ones, all columns kept.
 
-    Rows equal in id and text count as one.  Documents without words are no copies
-    of each other and stay.
+    Ids may be NULL, which counts as larger than any other, or repeat.  Rows equal
+    in id and text count as one.  Documents without words are no copies of each
+    other and stay.
     """
-    groups = similar_groups(docs, length, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("text_hash").alias("__hash"))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = kept.select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("__id"), "__hash")
-    return (docs.withColumns({"__id": key, "__hash": F.xxhash64("text")}).join(kept, ["__id", "__hash"], "left_semi")
+    key = lambda id_: F.coalesce(F.concat(F.lit("="), id_.cast("string")), F.lit("")).alias("__id")
+    rows = with_roots(docs, length, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first")
+    kept = rows.where("n > 0").groupBy("root").agg(first).select(key(F.col("first.doc_id")), F.col("first.text_hash").alias("__hash"))
+    kept = kept.union(rows.where("n = 0").select(key(F.col("doc_id")), F.col("text_hash").alias("__hash")))
+    return (docs.withColumns({"__id": key(F.col("doc_id")), "__hash": F.xxhash64("text")}).join(kept, ["__id", "__hash"], "left_semi")
                 .dropDuplicates(["__id", "__hash"]).drop("__id", "__hash"))
 
 
