@@ -43,6 +43,14 @@ def test_copies_with_edits_all_over_are_found(spark):
         assert {r.doc_id: r.score for r in found} == {d: scores[d] for d, _, _ in some if d in scores}
 
 
+def test_short_items_are_found_only_whole(spark):
+    items = [(1, "What is the largest lake?", ""), (2, "Name the longest river of Asia", ""), (3, "Boiling point", ""), (4, "?!", "")]
+    docs = [(1, "Well, what is the matter with the longest river of Europe", ""), (2, "He asked: what is the largest lake? Name it.", ""),
+            (3, "name the longest river of asia", ""), (4, "the boiling-point of tea", ""), (5, "boiling", "")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 1, 7), (3, 2, 1, 6), (4, 3, 1, 3)]
+
+
 def test_no_documents_or_no_items(spark):
     docs = spark.createDataFrame([(1, None, ""), (None, "", "")], DOCS)
     items = spark.createDataFrame([(1, "one two three four five six", "")], ITEMS)

@@ -5,8 +5,10 @@ scores copies with changed, added or missing words: matches less edits.  Each
 edit parts at most one pair of neighbouring matches, so a copy of score ``s``
 still has ``s - 1`` of the item's word pairs.  An item's seeds are its pairs that
 the corpus holds least often, one more than a copy can lack; only passages
-around a seed that have enough of all pairs are aligned.  Items go to the
-executors in blocks of bounded size, each block against all documents.
+around a seed that have enough of all pairs are aligned.  In short items a few
+common words would reach the score, so they must match whole, word for word.
+Items go to the executors in blocks of bounded size, each block against all
+documents.
 """
 
 from __future__ import annotations
@@ -28,14 +30,23 @@ LEAST = 3  # lower alignment scores tell nothing
 
 
 class Items:
-    """A block of benchmark items as word hashes with an index of their seeds, at first all word pairs."""
+    """A block of benchmark items as word hashes with an index of their seeds, at first all word pairs.
 
-    def __init__(self, items: list[tuple[object, str]], min_score: float):
-        self.ids = [i for i, _ in items]
-        self.words = list(word_hashes((text for _, text in items), BARE))
+    Items of fewer than ``min_words`` words are kept apart: ``whole`` has their length, hashes and the ids by hash.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], min_score: float, min_words: int):
+        hashed = list(zip((i for i, _ in items), word_hashes((text for _, text in items), BARE)))
+        short: dict[int, dict[int, list[object]]] = {}
+        for i, item in hashed:
+            if len(item) < min_words:
+                short.setdefault(len(item), {}).setdefault(int(shingles(item, len(item))[0]), []).append(i)
+        self.whole = [(length, np.array(sorted(ids), np.uint64), ids) for length, ids in short.items()]
+        self.ids = [i for i, item in hashed if len(item) >= min_words]
+        self.words = [item for _, item in hashed if len(item) >= min_words]
         self.least = [max(LEAST, math.ceil(min_score * len(item))) for item in self.words]
         self.pairs = [shingles(item, PAIR) for item in self.words]
-        self.index(np.concatenate([*self.pairs, np.empty(0, np.uint64)]), np.repeat(np.arange(len(self.pairs)), [len(p) for p in self.pairs]))
+        self.index(np.concatenate([*self.pairs, np.empty(0, np.uint64)]), np.repeat(np.arange(len(self.pairs)), np.array([len(p) for p in self.pairs], np.int64)))
 
     def index(self, code: np.ndarray, of: np.ndarray) -> None:
         """Set the seeds: codes, ascending, and the item of each."""
@@ -78,6 +89,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def leaks(items: Items, words: np.ndarray) -> Iterator[tuple[object, float, int]]:
     """Items found in the words of a text: id, score (1: whole and unchanged) and the word after the passage."""
+    for length, short, ids in items.whole:
+        runs = shingles(words, length) if length <= len(words) else words[:0]
+        at = np.flatnonzero(short[np.minimum(np.searchsorted(short, runs), len(short) - 1)] == runs)
+        for code, first in zip(*(x.tolist() for x in np.unique(runs[at], return_index=True))):
+            yield from ((i, 1.0, int(at[first]) + length) for i in ids[code])
     codes = shingles(words, PAIR)
     places = items.places(codes)
     low, high = (np.searchsorted(items.code, codes[places], side) for side in ("left", "right"))
@@ -104,23 +120,24 @@ def leaks(items: Items, words: np.ndarray) -> Iterator[tuple[object, float, int]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
-               min_words: int = 5, block_words: int = 2_000_000) -> DataFrame:
+               min_words: int = 7, block_words: int = 2_000_000) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, score, end_word.
 
     ``score`` is the alignment score per word of the item.  Items of fewer than
-    ``min_words`` words, NULL among them, are too short to tell and are passed
-    over.  ASCII case and punctuation don't matter.  Documents without text hold nothing.  Items equal in id and text count
-    once, repeated documents give repeated rows.
+    ``min_words`` words are found only whole and unchanged; those without words,
+    NULL among them, are passed over.  ASCII case and punctuation don't matter.
+    Documents without text hold nothing.  Items equal in id and text count once,
+    repeated documents give repeated rows.
     """
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, score double, end_word bigint"
     docs = docs.select("doc_id", "text").where("text is not null")
     size = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    items = benchmark.select("item_id", "text").distinct().where(size >= min_words)
+    items = benchmark.select("item_id", "text").distinct().where(size > 0)
     blocks = -(-(items.agg(F.sum(size)).first()[0] or 0) // block_words)
     out = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found = Items(sorted(((r["item_id"], r["text"]) for r in chosen), key=str), min_score)
+        found = Items(sorted(((r["item_id"], r["text"]) for r in chosen), key=str), min_score, min_words)
 
         def count(batches: Iterator[pd.DataFrame], found: Items = found) -> Iterator[pd.DataFrame]:
             total: Counter[int] = Counter()
