@@ -46,3 +46,10 @@ def test_quality_with_repeated_rows(spark):
     labels = spark.createDataFrame([(i, int(i < 5)) for i in [*range(5), *range(15, 20)]] * 2, "doc_id long, quality int")
     got = {r.text: r.score for r in score_quality(docs, learn_quality(docs, labels)).collect()}
     assert got["good words here"] > 0.5 > got["$$$ 111"]
+
+
+def test_quality_when_all_documents_are_labelled(spark):
+    docs = spark.createDataFrame([(i, f"good words here {i}" if i % 2 else f"$$$ {i}!!") for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    got = score_quality(docs, learn_quality(docs, labels)).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in got)

@@ -22,7 +22,7 @@ def test_hot_text_is_split_and_other_copies_stay_together(spark):
     for r in out:
         where[r.text].add(r.shard)
     assert len(where.pop("hot " * 25)) > 1
-    assert sum(len(s) > 1 for s in where.values()) < 0.01 * len(where)
+    assert all(len(s) == 1 for s in where.values())
 
 
 def test_odd_rows(spark):
@@ -38,3 +38,14 @@ def test_all_documents_of_the_table(spark, tables):
     sizes, shards = held(out)
     assert set(shards) == set(range(40)) and len(out) == len({r.doc_id for r in out}) == 1000
     assert max(sizes) < 1.05 * min(sizes)
+
+
+def test_equal_texts_of_the_table_share_a_shard(spark, tables):
+    for folder in ("sf0.01", "sf0.1"):
+        out = run_shard_documents(spark, f"{tables}/{folder}").collect()
+        where, size = defaultdict(set), defaultdict(int)
+        for r in out:
+            where[r.text_crc32, r["size"]].add(r.shard)
+            size[r.text_crc32, r["size"]] += r["size"]
+        assert max(size.values()) < sum(size.values()) / 40  # so none has to be split
+        assert all(len(s) == 1 for s in where.values())

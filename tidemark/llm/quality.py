@@ -81,22 +81,23 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Mod
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     The class prior is the share of good among all labelled documents.  The
-    model is fitted on about ``sample`` good and ``sample`` unlabelled documents,
-    drawn by a hash of the id.  Only ids meet the labels; the drawn ones, bounded
+    model is fitted on about ``sample`` good documents and ``sample`` of all
+    documents, whose labels don't count, drawn by a hash of the id.  Only ids meet the labels; the drawn ones, bounded
     by ``sample``, are then broadcast to the texts.  Of rows with one id, one
-    counts; rows without an id are not drawn.  Without good or without
-    unlabelled documents, the score is the prior for every text.
+    counts; rows without an id are not drawn.  Without good
+    documents, the score is the prior for every text.
     """
     labels = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    kind = F.when(F.col("quality") == 1, "good").when(F.col("quality").isNull(), "unlabelled").otherwise("bad")
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(labels, "doc_id", "left").select("doc_id", kind.alias("kind"))
+    kinds = F.array(F.lit("unlabelled"), F.when(F.col("quality") == 1, "good").when(F.col("quality").isNotNull(), "bad"))
+    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(labels, "doc_id", "left")
+    ids = ids.select("doc_id", F.explode(F.array_compact(kinds)).alias("kind"))
     n = {r["kind"]: r["count"] for r in ids.groupBy("kind").count().collect()}
     prior = (n.get("good", 0) + 1) / (n.get("good", 0) + n.get("bad", 0) + 2)
     width = len(features(""))
-    if not n.get("good") or not n.get("unlabelled"):
+    if not n.get("good"):
         return Model(np.zeros(width), np.ones(width), np.array([*np.zeros(2 * width), np.log(prior / (1 - prior))]))
     chance = F.when(F.col("kind") == "good", sample / n["good"]).when(F.col("kind") == "unlabelled", sample / n["unlabelled"])
-    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id", "kind"), F.lit(1 << 20)) < chance * F.lit(1 << 20))
     make_up = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts], dtype=object), "array<double>", F.PandasUDFType.SCALAR)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "kind", make_up("text").alias("x"))
     rows = sorted((r["kind"], r["x"]) for r in texts.groupBy("doc_id", "kind").agg(F.min("x").alias("x")).collect())

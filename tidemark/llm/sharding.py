@@ -2,8 +2,9 @@
 
 Records are ranged by a hash of their text, so equal texts stay together.
 The splitters of the ranges are quantiles of a key sample in which a record's
-chance grows with its size.  A range that still holds too many bytes (one text
-copied very often) is subdivided by record.  The ranges are then packed, the
+chance grows with its size; a text copied very often gets a range of its own.
+Only if such a text alone holds more bytes than a shard should, its range is
+subdivided by record.  The ranges are then packed, the
 largest first, into the shards, and every record gets a gapless slot in its
 shard.  The driver sees one row per range, never a record.
 """
@@ -55,8 +56,8 @@ def shard_records(df: DataFrame, shards: int, size: str, group: str, record: str
 
     ``size`` is a column of positive sizes, ``group`` a 64-bit hash that equal
     texts share, ``record`` the column that tells records apart.  Shards come
-    out nearly equal in bytes; equal texts share a shard unless their range
-    holds over twice its share.  NULL records, repeated rows and an empty table
+    out nearly equal in bytes; equal texts share a shard unless they alone
+    hold more than a shard's equal part of all bytes.  NULL records, repeated rows and an empty table
     are fine.  ``shard``, ``slot`` and names with two leading underscores are
     replaced if the input has them.
     """
@@ -66,8 +67,9 @@ def shard_records(df: DataFrame, shards: int, size: str, group: str, record: str
     splitters = sampled_splitters(df, group, size, total, ranges)
     df = df.withColumn("__range", range_index(F.col(group), splitters))
     held = {r["__range"]: r["b"] for r in df.groupBy("__range").agg(F.sum(size).alias("b")).collect()}
-    share = max(1.0, total / ranges)
-    pieces = [-(-held.get(r, 0) // int(share + 1)) if held.get(r, 0) > 2 * share else 1 for r in range(len(splitters) + 1)]
+    one_text = {r for r in range(1, len(splitters)) if splitters[r] - splitters[r - 1] == 1}
+    pieces = [-(-held[r] // (total // ranges + 1)) if r in one_text and held.get(r, 0) > total / shards else 1
+              for r in range(len(splitters) + 1)]
     first = [0]
     for p in pieces:
         first.append(first[-1] + p)
