@@ -22,8 +22,14 @@ from tidemark.sources.tables import read_table
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language; ``lang`` becomes the one identified."""
-    found = identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a language; ``lang`` becomes the one identified.
+
+    Languages are learned from the documents' own ``lang``; where none has any, all pass unchanged.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs
+    found = identify_languages(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
