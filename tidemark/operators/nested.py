@@ -1,7 +1,8 @@
-"""Nested records: flatten to path-named columns, project onto a fixed shape, pick XML fields by alias."""
+"""Nested records: flatten to columns or rows named by path, project onto a fixed shape, pick XML fields by alias."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -77,41 +78,62 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
 
 
-def _elements(dtype: T.DataType, name: str, expr: Column):
-    """Lower-case name and text of an element and, after it, of all elements inside; the first of several."""
-    if isinstance(dtype, T.ArrayType):
-        dtype, expr = dtype.elementType, F.get(expr, 0)
-    if isinstance(dtype, T.StructType):
-        if "_VALUE" in dtype.names:
-            yield name.lower(), expr.getField("_VALUE").cast("string")
-        for f in dtype.fields:
-            if f.name != "_VALUE":
-                yield from _elements(f.dataType, f.name, expr.getField(f.name))
-    else:
-        yield name.lower(), expr.cast("string")
-
+def xml_field(xml: Column, names: Sequence[str]) -> Column:
+    """Text of the element named by one of ``names`` in the XML element ``xml``, up to its own first child.
 
-def extract_fields(df: DataFrame, aliases: dict[str, Sequence[str]], id_field: str | None = "id",
-                   attribute_prefix: str = "_") -> DataFrame:
-    """Pick each output field from the first present alias, matched without regard to case.
-
-    Children come before elements further inside; of several children of one
-    name the first counts.  For ``id_field`` an attribute (``_id``) that is not
-    empty beats a child element.  Values are stripped of white space; a
-    missing field is the empty string.
+    The first direct child whose tag equals a name in any case counts, even if it is
+    empty.  Without one, the names are tried in turn on the elements further inside, in exact case.
+    """
+    for name in names:
+        if not re.fullmatch(r"[^\W\d][\w.\-]*", name):
+            raise ValueError(f"not an XML name: {name!r}")
+    lower = {c for name in names for c in name.lower() if len(c.upper()) == 1 and c.upper() != c}
+    small = "".join(sorted(lower))
+    tag = f"translate(name(), '{small.upper()}', '{small}')"
+    child = f"/*/*[contains('|{'|'.join(n.lower() for n in names)}|', concat('|', {tag}, '|'))]"
+    text = F.lit("")
+    for element in reversed([child, *(f"/*/*//{name}" for name in names)]):
+        own_text = F.xpath_string(xml, F.lit(f"({element})[1]/text()[not(preceding-sibling::*)]"))
+        text = F.when(F.xpath_boolean(xml, F.lit(element)), own_text).otherwise(text)
+    return text
+
+
+def extract_fields(elements: DataFrame, aliases: dict[str, Sequence[str]], id_field: str | None = "id") -> DataFrame:
+    """Pick each output field of XML elements (column ``xml``) by its aliases, as :func:`xml_field` does.
+
+    For ``id_field`` an attribute of that name comes first, if it is not empty.
+    Values are stripped of white space; a missing field is the empty string.
     """
-    by_lower: dict[str, list[Column]] = {}
-    found = [list(_elements(f.dataType, f.name, F.col(f"`{f.name}`"))) for f in df.schema.fields]
-    for name, expr in [*(e[0] for e in found if e), *(x for e in found for x in e[1:])]:
-        by_lower.setdefault(name, []).append(expr)
     out = []
     for field, names in aliases.items():
-        cands: list[Column] = []
+        value = strip_text(xml_field(F.col("xml"), names))
         if field == id_field:
-            for n in names:
-                cands += by_lower.get((attribute_prefix + n).lower(), [])
-        for n in names:
-            cands += by_lower.get(n.lower(), [])
-        exprs = [F.nullif(strip_text(c), F.lit("")) for c in cands]
-        out.append(F.coalesce(*exprs, F.lit("")).alias(field) if exprs else F.lit("").alias(field))
-    return df.select(*out)
+            attribute = F.xpath_string("xml", F.lit(f"/*/@{field}"))
+            value = F.when(attribute != "", strip_text(attribute)).otherwise(value)
+        out.append(F.coalesce(value, F.lit("")).alias(field))
+    return elements.select(*out)
+
+
+def _leaf_array(dtype: T.DataType, value: Column, path: Column) -> Column:
+    """All leaves of ``value`` as (path, text) pairs, to every depth."""
+    def below(step: Column) -> Column:
+        return F.concat(path, F.lit("."), step)
+
+    if isinstance(dtype, T.StructType) and dtype.fields:
+        inner = F.concat(*[_leaf_array(f.dataType, value.getField(f.name), below(F.lit(f.name))) for f in dtype.fields])
+    elif isinstance(dtype, T.ArrayType):
+        inner = F.flatten(F.transform(value, lambda x, i: _leaf_array(dtype.elementType, x, below(i.cast("string")))))
+    else:
+        return F.array(F.struct(path.alias("ruta"), value.cast("string").alias("valor")))
+    missing = F.array(F.struct(path.alias("ruta"), F.lit(None).cast("string").alias("valor")))
+    return F.when(value.isNull(), missing).otherwise(inner)
+
+
+def leaf_rows(records: DataFrame, id_field: str, name: str = "doc_id") -> DataFrame:
+    """One row for each leaf of nested records: ``name`` (the record's id), ``ruta`` and ``valor``.
+
+    ``ruta`` joins field names and list positions, from 0, with points.  ``valor`` is
+    the value as text.  A NULL leaf, list or struct is one row with a NULL value; an empty list gives no row.
+    """
+    leaves = [_leaf_array(f.dataType, F.col(f"`{f.name}`"), F.lit(f.name)) for f in records.schema.fields]
+    return records.select(F.col(f"`{id_field}`").alias(name), F.inline(F.concat(*leaves)))

@@ -14,9 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.nested import extract_fields, flatten_nested, project_nested
+from tidemark.operators.nested import extract_fields, flatten_nested, leaf_rows, project_nested
 from tidemark.session import scratch_path
-from tidemark.sources.files import read_jdbc, read_xml_records
+from tidemark.sources.files import read_jdbc, read_xml_elements
 from tidemark.sources.sinks import write_csv, write_json, write_parquet, write_xml
 from tidemark.sources.tables import COLLECTION_TABLES, Tables
 
@@ -46,6 +46,8 @@ PARTY_JSON_SHAPE = {
 
 CATALOG_ALIASES = {"id": ["id", "codigo", "code"], "nombre": ["nombre", "name", "nombre_es", "titulo", "title"]}
 
+PARTY_ALIASES = {"id": ["id"], "nombre": ["nombre", "name"]}
+
 
 def party_records(t: Tables) -> DataFrame:
     """One nested record per party: ``{id, nombre, zona: {id, pais: {id, nombre_es}}}``.
@@ -98,7 +100,47 @@ def convert_records(records: DataFrame, dest: str) -> DataFrame:
 def extract_catalog(spark: SparkSession, path: str, row_tag: str,
                     aliases: dict[str, Sequence[str]] = CATALOG_ALIASES) -> DataFrame:
     """Catalog records from XML documents: fields found by alias, ids from attributes first."""
-    return extract_fields(read_xml_records(spark, path, row_tag), aliases, id_field="id")
+    return extract_fields(read_xml_elements(spark, path, row_tag), aliases, id_field="id")
+
+
+def convert_xml_parties(spark: SparkSession, path: str, dest: str, row_tag: str = "parte") -> DataFrame:
+    """Party records (``id, nombre``) from XML of any layout, written as JSON and as CSV with a header under ``dest``.
+
+    The documents are parsed once; the CSV and the result come from the written JSON.
+    """
+    as_json = os.path.join(dest, "json")
+    write_json(extract_catalog(spark, path, row_tag, PARTY_ALIASES), as_json)
+    records = spark.read.schema("id string, nombre string").json(as_json)
+    write_csv(records, os.path.join(dest, "csv"), header=True)
+    return records
+
+
+def party_histories(t: Tables) -> DataFrame:
+    """One nested record per party: ``{id, nombre, casos: [{id, cerrado, bitacora: [{estado, fecha}]}]}``.
+
+    ``casos`` are the cases that the party owes, by id, each with its status log by
+    date, undated rows last, then status.  Parties without cases and cases without log rows have empty lists.
+    """
+    entry = F.struct(F.col("fecha").isNull().alias("undated"), "fecha", "estado")
+    log = t.bitacora.groupBy("proceso").agg(F.array_sort(F.collect_list(entry)).alias("log"))
+    log = log.select("proceso", F.transform("log", lambda e: F.struct(e["estado"].alias("estado"), e["fecha"].alias("fecha"))).alias("bitacora"))
+    cases = t.procesos.select("id", "deudorpos", "cerrado").join(log, F.col("id") == log.proceso, "left")
+    case = F.struct("id", "cerrado", F.coalesce("bitacora", F.array()).alias("bitacora"))
+    owed = cases.groupBy("deudorpos").agg(F.sort_array(F.collect_list(case)).alias("casos"))
+    return (t.datosloc.select("id", "nombre").join(owed, F.col("id") == owed.deudorpos, "left")
+             .select("id", "nombre", F.coalesce("casos", F.array()).alias("casos")))
+
+
+def convert_party_histories(records: DataFrame, dest: str) -> DataFrame:
+    """Write nested records as JSON (NULL fields kept) and XML under ``dest``; returns their leaves as path and value rows.
+
+    The records are built once: the other outputs come from the written JSON.
+    """
+    as_json = os.path.join(dest, "json")
+    write_json(records, as_json)
+    records = records.sparkSession.read.schema(records.schema).json(as_json)
+    write_xml(records, os.path.join(dest, "xml"), root_tag="partes", row_tag="parte")
+    return leaf_rows(records, "id")
 
 
 def parquet_reader(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
@@ -160,5 +202,9 @@ def run_convert_party_records(spark, folder):
     return convert_records(party_records(Tables(spark, folder)), scratch_path(spark, "party-records"))
 
 
+def run_convert_party_histories(spark, folder):
+    return convert_party_histories(party_histories(Tables(spark, folder)), scratch_path(spark, "party-histories"))
+
+
 def run_snapshot_collection_tables(spark, folder):
     return snapshot_tables(parquet_reader(spark, folder), scratch_path(spark, "collection-snapshot"))

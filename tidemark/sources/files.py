@@ -110,20 +110,26 @@ def read_json_records(spark: SparkSession, path: str, key: str | None = None,
     return df.select(F.inline(q(key)))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """JSON Lines: one record per line, split across tasks."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return _guard(lambda: r.json(path), path)
-
-
 def read_xml_records(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
     """One row per ``row_tag`` element at any depth; values stay text; attributes appear as ``_name``."""
     return _guard(lambda: spark.read.option("rowTag", row_tag).option("inferSchema", "false")
                   .option("attributePrefix", "_").xml(path), path)
 
 
+def read_xml_elements(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
+    """The source text (column ``xml``) of every ``row_tag`` element at any depth, so that its children keep their order.
+
+    Comments are left out.  Files are cut at the closing tags, so many tasks share a large document.  It must be
+    in UTF-8.  Elements of this name may not hold each other, and a comment may not hold their closing tag.
+    """
+    close, attributes = f"</{row_tag}>", r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+    start = rf"<\Q{row_tag}\E(?=[\s/>]){attributes}"
+    element = rf"{start}(?<=/)>|{start}(?<!/)>[\s\S]*?</\Q{row_tag}\E\s*>"
+    pieces = _guard(lambda: spark.read.option("lineSep", close).text(path), path)
+    found = pieces.select(F.explode(F.regexp_extract_all(F.concat("value", F.lit(close)), F.lit(element), F.lit(0))).alias("xml"))
+    return found.select(F.regexp_replace("xml", r"<!--[\s\S]*?-->", "").alias("xml"))
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               num_partitions: int = 8, properties: dict | None = None,
               bounds: tuple | None = None) -> DataFrame:

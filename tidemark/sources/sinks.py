@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,21 +63,25 @@ def write_json(df: DataFrame, path: str, decimals_as_text: bool = True) -> None:
        .json(path))
 
 
+def _with_items(dtype: T.DataType, value: Column) -> Column:
+    """Lists at any depth become structs with their members under ``item``."""
+    if isinstance(dtype, T.ArrayType):
+        return F.when(value.isNotNull(), F.struct(F.transform(value, lambda x: _with_items(dtype.elementType, x)).alias("item")))
+    if isinstance(dtype, T.StructType):
+        fields = [_with_items(f.dataType, value.getField(f.name)).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def write_xml(df: DataFrame, path: str, root_tag: str = "rows", row_tag: str = "row",
               tags: dict[str, str] | None = None) -> None:
     """One element per row under ``root_tag``; NULL becomes an empty element.
 
-    Array members become ``item`` children; ``tags`` renames columns to
-    element names (for example ASCII tags for accented headers).
+    List members become ``item`` children, at any depth; ``tags`` renames
+    columns to element names (for example ASCII tags for accented headers).
     """
     tags = tags or {}
-    cols = []
-    for f in df.schema.fields:
-        name = tags.get(f.name, f.name)
-        if isinstance(f.dataType, T.ArrayType):
-            cols.append(F.struct(F.col(f"`{f.name}`").alias("item")).alias(name))
-        else:
-            cols.append(F.col(f"`{f.name}`").alias(name))
+    cols = [_with_items(f.dataType, F.col(f"`{f.name}`")).alias(tags.get(f.name, f.name)) for f in df.schema.fields]
     (df.select(*cols).write.mode("overwrite")
        .option("rootTag", root_tag).option("rowTag", row_tag)
        .option("nullValue", "")
