@@ -92,3 +92,23 @@ def running_sum(df: DataFrame, group: str, order_by: str, value: str, name: str,
     return (local.join(offsets, [group, "__pid"])
                  .withColumn(name, F.col("__off") + F.col("__local"))
                  .drop("__pid", "__local", "__off"))
+
+
+def with_next_row(df: DataFrame, group: str, order_by: Sequence[str], columns: Sequence[str], name: str = "next",
+                  partitions: int | None = None) -> DataFrame:
+    """Add the struct ``name`` with ``columns`` of the following row in the same ``group``; NULL on a group's last row.
+
+    Rows are range-partitioned on (group, order).  Inside a partition a window
+    finds the following row; a partition's last row takes the first row of the next
+    partition that has any (a table with one row per partition).  So a group with
+    very many rows spans many tasks.  ``group`` and the order columns must not be NULL.
+    """
+    checkpoint_root(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, *order_by).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    after = F.struct(*columns)
+    local = ranged.withColumn(name, F.lead(after).over(Window.partitionBy("__pid", group).orderBy(*order_by)))
+    first = ranged.groupBy("__pid").agg(F.min(F.struct(group, *order_by, after.alias("after"))).alias("first"))
+    edges = first.select("__pid", F.lead("first").over(Window.orderBy("__pid")).alias("__edge"))
+    across = F.when(F.col(f"__edge.{group}") == F.col(group), F.col("__edge.after"))
+    return local.join(edges, "__pid").withColumn(name, F.coalesce(name, across)).drop("__pid", "__edge")

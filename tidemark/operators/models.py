@@ -7,17 +7,22 @@ coefficients and per-class counts ever reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.identifiers import split_fraction, with_row_index
 from tidemark.operators.profiling import q
+from tidemark.session import checkpoint_root
 
 
 def regression_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
@@ -132,6 +137,70 @@ def logistic_regression(train: DataFrame, test: DataFrame, features: Sequence[st
     return model, model.transform(test.select(*cols))
 
 
+def logistic_optimum(train: DataFrame, features: Sequence[str], label: str, c: float = 1.0, tolerance: float = 1e-9,
+                     max_steps: int = 100) -> list[float] | None:
+    """Intercept and coefficients that minimise ``C`` times the summed log loss plus half the squared coefficients.
+
+    Equal rows are summed up first, so every Newton step is one small aggregation.  The
+    steps end when the loss is within ``tolerance`` of its minimum, which the
+    Newton decrement bounds.  ``label`` is boolean; rows with a NULL count nowhere.  With one class only
+    the intercept is infinite; without rows the result is None.
+    """
+    rows = train.select(*[q(f).cast("double").alias(f"x{i}") for i, f in enumerate(features, 1)], q(label).cast("double").alias("y")).dropna()
+    checkpoint_root(train.sparkSession)
+    rows = rows.groupBy(rows.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    classes = {r["y"] for r in rows.select("y").distinct().collect()}
+    if len(classes) < 2:
+        return [math.inf if classes == {1.0} else -math.inf, *[0.0] * len(features)] if classes else None
+    x = [F.lit(1.0), *[F.col(f"x{i}") for i in range(1, len(features) + 1)]]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+    penalty = np.diag([0.0, *[1.0] * len(features)])
+
+    def measure(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value, slope and curvature of the objective at ``w``."""
+        z = sum((float(v) * f for v, f in zip(w, x)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-z))
+        loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - F.col("y") * z
+        at = rows.select("n", *[f.alias(f"f{i}") for i, f in enumerate(x)], loss.alias("loss"), (p - F.col("y")).alias("e"), (p * (1 - p)).alias("v"))
+        sums = at.agg(F.sum(F.expr("n * loss")), *[F.sum(F.expr(f"n * e * f{i}")) for i in range(len(x))],
+                      *[F.sum(F.expr(f"n * v * f{i} * f{j}")) for i, j in pairs]).first()
+        curve = np.zeros((len(x), len(x)))
+        for (i, j), v in zip(pairs, sums[1 + len(x):]):
+            curve[i, j] = curve[j, i] = v
+        return c * sums[0] + w @ penalty @ w / 2, c * np.array(sums[1:1 + len(x)]) + penalty @ w, c * curve + penalty
+
+    w = np.zeros(len(x))
+    value, slope, curve = measure(w)
+    for _ in range(max_steps):
+        step = np.linalg.solve(curve, slope)
+        if slope @ step / 2 < tolerance:
+            break
+        size = 1.0
+        while (ahead := measure(w - size * step))[0] > value - size * (slope @ step) / 4 and size > 1e-6:
+            size /= 2
+        w, (value, slope, curve) = w - size * step, ahead
+    return w.tolist()
+
+
+def segment(df: DataFrame, features: Sequence[str], k: int, name: str, starts: int = 8, seed: int = 42) -> DataFrame:
+    """Add ``name``: one of ``k`` segments (from 1) that keep rows close to their segment's mean of ``features``.
+
+    k-means over the distinct points, each weighing as many rows as it has; the best of ``starts``
+    starts counts.  Rows with equal features share a segment.  With no more than ``k`` distinct points,
+    each is its own segment.
+    """
+    checkpoint_root(df.sparkSession)
+    points = df.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("__n"))
+    points = _assemble(features).transform(points).checkpoint(eager=True)
+    few = points.select(*features).orderBy(*features).limit(k + 1).collect()
+    if len(few) <= k:
+        match = [F.when(reduce(Column.__and__, [q(f).eqNullSafe(F.lit(r[f])) for f in features]), F.lit(i)) for i, r in enumerate(few, 1)]
+        return df.withColumn(name, F.coalesce(*match, F.lit(None)).cast("int"))
+    fits = [KMeans(k=k, seed=seed + i, weightCol="__n", maxIter=60, predictionCol=name).fit(points) for i in range(starts)]
+    best = min(fits, key=lambda m: m.summary.trainingCost)
+    return best.transform(_assemble(features).transform(df)).withColumn(name, F.col(name) + 1).drop("features")
+
+
 def oversample(df: DataFrame, label: str, order_by: Sequence[str], seed: int = 42) -> DataFrame:
     """Every row once, plus draws with replacement from smaller classes until all classes match the largest.
 

@@ -218,12 +218,15 @@ def _sleep_winsorised(ranged: DataFrame, approximate: bool, lower: float, upper:
     return C.winsorize(typed, [SLEEP], lower, upper, approximate=approximate)
 
 
+def sleep_cohort_rows(df: DataFrame, lower: float = 0.01, upper: float = 0.99, approximate: bool = False) -> DataFrame:
+    """One row per person with range-checked answers and winsorised sleep; answers may be missing."""
+    return _sleep_winsorised(_sleep_stages(df)[2], approximate, lower, upper)
+
+
 def clean_sleep_cohort(df: DataFrame, lower: float = 0.01, upper: float = 0.99,
                        approximate: bool = False) -> DataFrame:
     """The sleep and mental-health cohort with winsorised sleep and scaled copies."""
-    _, _, ranged = _sleep_stages(df)
-    wins = _sleep_winsorised(ranged, approximate, lower, upper)
-    complete = C.require_complete(wins, all_of=[SLEEP, DAYS])
+    complete = C.require_complete(sleep_cohort_rows(df, lower, upper, approximate), all_of=[SLEEP, DAYS])
     out = _scaled(complete, [SLEEP, DAYS])
     return out.select("survey_yr", "id", "gender", "age", SLEEP, DAYS, f"{SLEEP}_z", f"{SLEEP}_minmax",
                       f"{DAYS}_z", f"{DAYS}_minmax")
