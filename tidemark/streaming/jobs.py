@@ -2,8 +2,8 @@
 
 Each job reads new files with a declared schema, keeps what it must
 remember in Spark's checkpointed state store (so a restart resumes exactly
-where it stopped), and upserts every micro-batch into a
-:class:`~tidemark.streaming.store.VersionedTable`.  ``trigger`` defaults to
+where it stopped), and stores the rows that every micro-batch changed in the
+folder ``table`` (see :mod:`tidemark.streaming.batches`).  ``trigger`` defaults to
 ``availableNow`` (process what is there, then stop); pass e.g.
 ``{"processingTime": "1 minute"}`` to keep a job running.
 """
@@ -11,6 +11,7 @@ where it stopped), and upserts every micro-batch into a
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tidemark.operators.cleaning import READER_NULL_TOKENS, normalize_nulls, sql
 from tidemark.operators.identifiers import with_row_index
 from tidemark.plans.collections import PAID_STATUS
 from tidemark.plans.complaints import CHANNEL_CANDIDATES, PRODUCT_CANDIDATES
-from tidemark.streaming.store import VersionedTable, run_to_completion
+from tidemark.streaming.batches import newest_rows, read_batches, run_to_completion, start, write_batch
 
 BITACORA_SCHEMA = "proceso bigint, estado bigint, fecha date"
 COMPLAINT_COLUMNS = ["date_received", "product", "sub_product", "issue", "consumer_complaint_narrative",
@@ -31,6 +32,7 @@ STATUS_SCHEMA = "proceso bigint, fecha date, estado bigint, n_entradas bigint"
 AGENCY_SCHEMA = "receptor_id bigint, agencia string, procesos_cerrados_ok bigint"
 COUNTS_SCHEMA = "product string, channel string, complaints_count bigint"
 DIMENSION_SCHEMA = "id bigint, name string"
+DIMENSIONS = ("product", "channel")
 
 
 def _file_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parquet",
@@ -43,23 +45,21 @@ def _file_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parq
     return r.load(source)
 
 
-def _start(df: DataFrame, checkpoint: str, handler, mode: str, trigger: dict | None):
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+def _keep(rows: DataFrame, table: str, trigger: dict | None):
+    """Store the rows that each batch changes."""
+    return start(rows, table, lambda batch, number: write_batch(batch, table, number), "update", trigger)
 
 
 # ------------------------------------------------------- current case status
 
-def current_status_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
+def current_status_stream(spark: SparkSession, source: str, table: str,
                           trigger: dict | None = None, max_files: int | None = None):
     """Keep ``(proceso, fecha, estado, n_entradas)`` current from a status-log stream.
 
     The state store keeps, per case, the latest dated (date, status) pair
     (the largest status id on a tie) and the count of all its rows; rows
     arriving late cannot replace a newer status because ``max`` keeps the
-    newest.  Update mode hands each batch only the cases it changed, which
-    are upserted by case.
+    newest.  Update mode hands each batch only the cases it changed.
     """
     log = _file_stream(spark, source, BITACORA_SCHEMA, max_files=max_files)
     latest = log.groupBy("proceso").agg(
@@ -67,18 +67,12 @@ def current_status_stream(spark: SparkSession, source: str, checkpoint: str, tab
         F.count(F.lit(1)).alias("n_entradas"))
     updates = latest.select("proceso", F.col("last.fecha").alias("fecha"), F.col("last.estado").alias("estado"),
                             "n_entradas")
-    store = VersionedTable(spark, table, STATUS_SCHEMA, keys=["proceso"])
-    store.claim(checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, ["proceso"], batch_id)
-
-    return _start(updates, checkpoint, handle, "update", trigger)
+    return _keep(updates, table, trigger)
 
 
 def current_status_table(spark: SparkSession, table: str, estados: DataFrame) -> DataFrame:
     """The stored per-case status with names, for cases with a dated entry."""
-    st = VersionedTable(spark, table, STATUS_SCHEMA, keys=["proceso"]).read().filter(F.col("fecha").isNotNull())
+    st = newest_rows(spark, table, STATUS_SCHEMA, ["proceso"]).filter(F.col("fecha").isNotNull())
     names = estados.select(F.col("id").alias("estado"), "nombre_es", "clase_es")
     return st.join(names, "estado", "left").select("proceso", "estado", "fecha", "nombre_es", "clase_es",
                                                    "n_entradas")
@@ -86,7 +80,7 @@ def current_status_table(spark: SparkSession, table: str, estados: DataFrame) ->
 
 # ------------------------------------------------ paid cases per agency
 
-def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
+def paid_cases_stream(spark: SparkSession, source: str, table: str,
                       procesos: DataFrame, empresas: DataFrame, estados: DataFrame,
                       status: str = PAID_STATUS, trigger: dict | None = None, max_files: int | None = None):
     """Running count of distinct paid-in-full cases per receiving agency.
@@ -95,7 +89,7 @@ def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table:
     store remembers which cases were already counted (streaming
     de-duplication), so repeats and late copies never count twice; cases
     join the static case and agency tables, and counts are aggregated in
-    update mode and upserted by agency.
+    update mode.
     """
     log = _file_stream(spark, source, BITACORA_SCHEMA, max_files=max_files)
     paid_ids = estados.filter(F.col("nombre_es") == F.lit(status)).select(F.col("id").alias("estado"))
@@ -104,17 +98,11 @@ def paid_cases_stream(spark: SparkSession, source: str, checkpoint: str, table:
     cp = procesos.select(F.col("id").alias("proceso"), F.col("receptor").alias("receptor_id"))
     counts = (cases.join(cp, "proceso").join(ag, "receptor_id")
                    .groupBy("receptor_id", "agencia").agg(F.count(F.lit(1)).alias("procesos_cerrados_ok")))
-    store = VersionedTable(spark, table, AGENCY_SCHEMA, keys=["receptor_id"])
-    store.claim(checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, ["receptor_id"], batch_id)
-
-    return _start(counts, checkpoint, handle, "update", trigger)
+    return _keep(counts, table, trigger)
 
 
 def paid_cases_table(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table, AGENCY_SCHEMA, keys=["receptor_id"]).read()
+    return newest_rows(spark, table, AGENCY_SCHEMA, ["receptor_id"])
 
 
 # ------------------------------------------- complaint counts per product/channel
@@ -128,67 +116,53 @@ def staged_complaints(stream: DataFrame) -> DataFrame:
     return df.select(F.col(product).alias("product"), F.col(CHANNEL_CANDIDATES[0]).alias("channel"))
 
 
-def complaint_counts_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
+def complaint_counts_stream(spark: SparkSession, source: str, table: str,
                             fmt: str = "parquet", trigger: dict | None = None, max_files: int | None = None):
     """Running complaint counts per (product, channel) as export files arrive."""
     rows = staged_complaints(_file_stream(spark, source, COMPLAINTS_SCHEMA, fmt, max_files))
     counts = (rows.filter(F.col("product").isNotNull() & F.col("channel").isNotNull())
                   .groupBy("product", "channel").agg(F.count(F.lit(1)).alias("complaints_count")))
-    store = VersionedTable(spark, table, COUNTS_SCHEMA, keys=["product", "channel"])
-    store.claim(checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, ["product", "channel"], batch_id)
-
-    return _start(counts, checkpoint, handle, "update", trigger)
+    return _keep(counts, table, trigger)
 
 
 def complaint_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table, COUNTS_SCHEMA, keys=["product", "channel"]).read()
+    return newest_rows(spark, table, COUNTS_SCHEMA, ["product", "channel"])
 
 
 # --------------------------------------------- incremental dimension merge
 
-def merge_new_names(store: VersionedTable, names: DataFrame, batch: int) -> bool:
+def merge_new_names(spark: SparkSession, table: str, names: DataFrame, number: int) -> None:
     """Give names not yet in the dimension the ids after the current maximum.
 
-    Existing ids never change; the new ids continue 1..n without gaps; a
-    replayed batch is already committed and adds nothing.
+    Existing ids never change; the new ids continue 1..n without gaps.  A
+    repeated batch sees only the batches before it and so gives the same ids again.
     """
-    if store.is_committed(batch):
-        return False
-    current = store.read()
+    current = read_batches(spark, table, DIMENSION_SCHEMA, before=number)
     fresh = names.filter(F.col("name").isNotNull()).distinct().join(current.select("name"), "name", "left_anti")
     top = current.agg(F.max("id")).first()[0] or 0
-    numbered = with_row_index(fresh, ["name"], "id", start=top + 1).select("id", "name")
-    return store.commit(numbered, batch)
+    write_batch(with_row_index(fresh, ["name"], "id", start=top + 1).select("id", "name"), table, number)
 
 
-def dimension_merge_stream(spark: SparkSession, source: str, checkpoint: str, tables: str,
+def dimension_merge_stream(spark: SparkSession, source: str, tables: str,
                            fmt: str = "parquet", trigger: dict | None = None, max_files: int | None = None):
     """Merge every batch of complaints into the product and channel dimensions."""
     rows = staged_complaints(_file_stream(spark, source, COMPLAINTS_SCHEMA, fmt, max_files))
-    product = VersionedTable(spark, os.path.join(tables, "dim_product"), DIMENSION_SCHEMA)
-    channel = VersionedTable(spark, os.path.join(tables, "dim_channel"), DIMENSION_SCHEMA)
-    product.claim(checkpoint)
-    channel.claim(checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
         try:
-            merge_new_names(product, batch.select(F.col("product").alias("name")), batch_id)
-            merge_new_names(channel, batch.select(F.col("channel").alias("name")), batch_id)
+            for name in DIMENSIONS:
+                merge_new_names(spark, os.path.join(tables, name), batch.select(F.col(name).alias("name")), number)
         finally:
             batch.unpersist()
 
-    return _start(rows, checkpoint, handle, "append", trigger)
+    return start(rows, tables, handle, "append", trigger)
 
 
 def dimension_tables(spark: SparkSession, tables: str) -> DataFrame:
-    p = VersionedTable(spark, os.path.join(tables, "dim_product"), DIMENSION_SCHEMA).read()
-    c = VersionedTable(spark, os.path.join(tables, "dim_channel"), DIMENSION_SCHEMA).read()
-    return (p.select(F.lit("product").alias("dimension"), "id", "name")
-             .unionByName(c.select(F.lit("channel").alias("dimension"), "id", "name")))
+    parts = [read_batches(spark, os.path.join(tables, name), DIMENSION_SCHEMA).select(F.lit(name).alias("dimension"), "id", "name")
+             for name in DIMENSIONS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 __all__ = ["current_status_stream", "current_status_table", "paid_cases_stream", "paid_cases_table",
