@@ -1,7 +1,12 @@
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import day_month_year, plain_number
+from tidemark.operators import profiling as P
 from tidemark.operators import relational as R
+from tidemark.operators import stats as S
 from tidemark.operators.features import bin_by_edges, bin_equal_width, hinge, one_hot, ordinal_encode
 from tidemark.operators.identifiers import sample_rows
 from tidemark.operators.stats import auto_bins, histogram
@@ -110,3 +115,28 @@ def test_star_schema_without_source_keys(spark, scratch_dir):
     agg = CP.load_star_schema(df, scratch_dir)
     assert sorted((r.product, r.channel, r.complaints_count) for r in agg.collect()) == [
         ("P", "Web", 1), ("Q", "Fax", 1)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 100])
+def test_large_groups_are_sorted_in_parts(spark, parts):
+    rows = [("a", i) for i in range(100)] + [("b", 7), ("b", 3), ("c", None)]
+    df = spark.createDataFrame(rows[::-1], "k string, v int")
+    part = F.coalesce(F.floor(F.col("v") * parts / 100), F.lit(10 ** 6))
+    got = {r.k: (r["values"], r.total) for r in R.ordered_array_agg(
+        df, ["k"], F.col("v"), [F.col("v")], where=F.col("v").isNotNull(), part=part, measures={"total": (F.sum, F.col("v"))}).collect()}
+    assert got == {"a": (list(range(100)), 4950), "b": ([3, 7], 10), "c": ([], None)}
+
+
+def test_density_of_a_continuous_column(spark):
+    values = np.random.default_rng(3).gamma(2.0, 3.0, 3000)
+    got = S.kde_curve(spark.createDataFrame(pd.DataFrame({"v": values})), "v").orderBy("punto").toPandas()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(values.min(), values.max(), 200)
+    exact = np.exp(-((grid[:, None] - values) / h) ** 2 / 2).sum(1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert np.allclose(got.x, grid) and np.abs(got.densidad - exact).max() < 1e-9
+
+
+def test_split_and_protected_columns(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (1, "b", 2.0)], "i int, s string, d double")
+    assert [part.columns for part in P.split_by_type(df)] == [["i", "d"], ["s"]]
+    assert {r.columna for r in P.constant_columns(df, protect=["i"]).where("constante_con_nulo").collect()} == {"d"}

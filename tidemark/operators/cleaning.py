@@ -508,10 +508,6 @@ def require_complete(df: DataFrame, all_of: Sequence[str] = (), any_of: Sequence
     return df.filter(cond)
 
 
-def is_boolean_type(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, T.BooleanType)
-
-
 def promote_numeric_text_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`promote_numeric` restricted to text columns; typed columns keep their type."""
     texts = string_columns(df)

@@ -52,18 +52,6 @@ def standardize_with_stats(df: DataFrame, cols: Sequence[str]) -> tuple[DataFram
     return out, frame
 
 
-def minmax(df: DataFrame, cols: Sequence[str], suffix: str = "_minmax") -> DataFrame:
-    """(x - min) / (max - min); a constant column is returned unchanged."""
-    row = df.agg(*[F.min(q(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(q(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    out = df
-    for i, c in enumerate(cols):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-        x = q(c).cast("double")
-        out = out.withColumn(f"{c}{suffix}", x if lo is None or hi == lo else (x - F.lit(lo)) / F.lit(hi - lo))
-    return out
-
-
 def log1p_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Adds ``<col>_log1p`` = ln(1 + x)."""
     for c in cols:
@@ -78,12 +66,6 @@ def hinge(x: Column, low: float | None = None, high: float | None = None) -> Col
     return F.when(x.isNotNull(), F.greatest(v, F.lit(0.0)))
 
 
-def hinge_features(df: DataFrame, col: str, low: float, high: float,
-                   names: tuple[str, str] | None = None) -> DataFrame:
-    deficit, excess = names or (f"{col}_deficit", f"{col}_excess")
-    return df.withColumn(deficit, hinge(q(col), low=low)).withColumn(excess, hinge(q(col), high=high))
-
-
 def combine_features(df: DataFrame, products: dict[str, tuple[str, str]] | None = None,
                      ratios: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Products ``a * b`` and ratios ``a / b`` (NULL on a zero divisor)."""
@@ -118,7 +100,7 @@ def bin_equal_width(df: DataFrame, col: str, n: int, labels: Sequence[str], out:
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("string"))
     if hi == lo:
-        return df.withColumn(out, F.when(x.isNotNull(), F.lit(labels[n // 2])))
+        return df.withColumn(out, F.when(x.isNotNull(), F.lit(labels[0])))
     step = (hi - lo) / n
     edges = [lo + i * step for i in range(n)] + [hi]
     expr = None

@@ -125,9 +125,9 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return _distinct_and_nulls(df, cols).select("columna", "distintos")
 
 
-def constant_columns(df: DataFrame) -> DataFrame:
-    """Columns holding at most one value, with NULL counted as a value or not."""
-    base = _distinct_and_nulls(df, df.columns)
+def constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
+    """Columns holding at most one value, with NULL counted as a value or not; those in ``protect`` are left out."""
+    base = _distinct_and_nulls(df, [c for c in df.columns if c not in set(protect)])
     has_null = F.coalesce(F.col("tiene_nulos"), F.lit(False))
     return base.select(
         "columna", "distintos", has_null.alias("tiene_nulos"),
@@ -240,17 +240,6 @@ def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 5) ->
                           F.coalesce("cardinalidad", F.lit(0)).cast("bigint").alias("cardinalidad")))
 
 
-def top_values_text(df: DataFrame, cols: Sequence[str] | None = None, k: int = 5) -> DataFrame:
-    """``value (n); ...`` strings per column, as a printable summary of :func:`top_values`."""
-    tv = top_values(df, cols, k)
-    item = F.struct("puesto", F.concat(F.coalesce("valor", F.lit("NULL")), F.lit(" ("),
-                                       F.col("n").cast("string"), F.lit(")")).alias("s"))
-    return (tv.groupBy("columna", "cardinalidad")
-              .agg(F.array_sort(F.collect_list(item)).alias("items"))
-              .select("columna", "cardinalidad",
-                      F.array_join(F.transform("items", lambda x: x["s"]), "; ").alias("top")))
-
-
 def central_tendency(df: DataFrame, cols: Sequence[str] | None = None,
                      exclude: Iterable[str] = ("id",)) -> DataFrame:
     """Mean, exact median, min, max and mode (ties to the smallest) per numeric column."""

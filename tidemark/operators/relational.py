@@ -9,7 +9,7 @@ broadcast of a side whose size is not bounded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,27 +107,32 @@ def group_max_with_ties(df: DataFrame, keys: Sequence[str], measure: str) -> Dat
               .drop("__max"))
 
 
-def group_aggregate(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Grouped aggregates named by ``measures``; Spark adds the partial phase."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
 def ordered_array_agg(df: DataFrame, keys: Sequence[str], value: Column,
                       order_by: Sequence[Column], where: Column | None = None,
-                      name: str = "values") -> DataFrame:
+                      name: str = "values", part: Column | None = None,
+                      measures: dict[str, tuple[Callable, Column]] | None = None) -> DataFrame:
     """An ordered, optionally filtered array per group; empty rather than NULL.
 
     Sorting is done on ``struct(order keys..., value)`` so the order is part
     of the value and needs no global sort.  Callers control NULL placement
     by leading with ``isNull`` flags.
+
+    For very large groups, ``part`` cuts the order into ranges: a number, never NULL, that
+    does not fall as the order rises, such as the month of a leading date.  The parts of a group are
+    sorted by different tasks and then only joined.  ``measures`` adds further columns: a name and
+    ``F.sum``, ``F.min`` or ``F.max`` with what to apply it to.
     """
     item = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order_by)], value.alias("v"))
     if where is not None:
         item = F.when(where, item)
-    return (df.groupBy(*keys)
-              .agg(F.array_sort(F.collect_list(item)).alias("__items"))
-              .withColumn(name, F.transform("__items", lambda x: x["v"]))
-              .drop("__items"))
+    in_order = F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"])
+    measures = measures or {}
+    totals = [f(c).alias(n) for n, (f, c) in measures.items()]
+    if part is None:
+        return df.groupBy(*keys).agg(in_order.alias(name), *totals)
+    parts = df.groupBy(*keys, part.alias("__part")).agg(in_order.alias("__items"), *totals)
+    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("__part", "__items"))), lambda x: x["__items"]))
+    return parts.groupBy(*keys).agg(joined.alias(name), *[f(n).alias(n) for n, (f, _) in measures.items()])
 
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
@@ -148,12 +153,12 @@ def lookup_keys(df: DataFrame, dim: DataFrame, col: str, dim_name: str = "name",
 
 
 def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: Column, order_by: Sequence[Column],
-                       sep: str = ", ", empty: str | None = None, name: str = "text") -> DataFrame:
+                       sep: str = ", ", empty: str | None = None, name: str = "text", part: Column | None = None) -> DataFrame:
     """Values joined in an explicit order per group; ``empty`` when a group has none.
 
-    NULL values are skipped, as SQL ``string_agg`` does.
+    NULL values are skipped, as SQL ``string_agg`` does.  ``part`` is as in :func:`ordered_array_agg`.
     """
-    arr = ordered_array_agg(df, keys, value, order_by, where=value.isNotNull(), name="__vals")
+    arr = ordered_array_agg(df, keys, value, order_by, where=value.isNotNull(), name="__vals", part=part)
     text = F.array_join("__vals", sep)
     if empty is not None:
         text = F.when(F.size("__vals") > 0, text).otherwise(F.lit(empty))

@@ -360,11 +360,18 @@ def histogram(df: DataFrame, col: str, bins: int | str = 30, by: str | None = No
     return out if by else out.drop(schema_by)
 
 
+# Bins per bandwidth, and powers kept per bin, for the density: an error below 1e-9 of the kernel's height.
+DENSITY_BINS = 8
+DENSITY_POWERS = 6
+
+
 def kde_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid over [min, max], Scott's bandwidth.
 
-    Values are reduced to distinct values with counts; each contributes to
-    every grid point, and contributions are summed per point.
+    Values fall into bins an eighth of the bandwidth wide.  A bin keeps its values'
+    distances from its centre as sums of powers, from which the
+    kernel's Hermite series gives their part of every grid point.  So each row is read once and only
+    bins, some thousand at any table size, meet the grid.
     """
     x = q(col).cast("double")
     vals = df.select(x.alias("v")).filter(F.col("v").isNotNull())
@@ -375,16 +382,21 @@ def kde_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         return df.sparkSession.createDataFrame([], "punto int, x double, densidad double")
     h = sd * n ** (-0.2)
     step = (hi - lo) / (points - 1)
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    place = (F.col("v") - F.lit(lo)) / F.lit(h)
+    bins = vals.select(place.alias("at"), F.floor(place * DENSITY_BINS).alias("bin"))
+    apart = F.col("at") - (F.col("bin") + 0.5) / DENSITY_BINS
+    powers = [F.sum(F.pow(apart, F.lit(m)) / math.factorial(m)).alias(f"p{m}") for m in range(DENSITY_POWERS)]
     grid_x = F.lit(lo) + (F.col("punto") - F.lit(1)) * F.lit(step)
-    contrib = (counts.select("v", "c", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("punto"))
-                     .select("punto", (F.col("c") * F.exp(-F.pow((grid_x - F.col("v")) / F.lit(h), 2) / 2.0))
-                             .alias("k")))
+    away = (grid_x - F.lit(lo)) / F.lit(h) - (F.col("bin") + 0.5) / DENSITY_BINS
+    near = (bins.groupBy("bin").agg(*powers).withColumn("punto", F.explode(F.sequence(F.lit(1), F.lit(points))))
+                .withColumn("u", away))
+    hermite = [F.lit(1.0), F.col("u")]
+    for m in range(1, DENSITY_POWERS - 1):
+        hermite.append(F.col("u") * hermite[m] - m * hermite[m - 1])
+    series = sum((F.col(f"p{m}") * he for m, he in enumerate(hermite)), F.lit(0.0))
     norm = n * h * math.sqrt(2 * math.pi)
-    return (contrib.groupBy("punto").agg((F.sum("k") / F.lit(norm)).alias("densidad"))
-                   .select(F.col("punto").cast("int"),
-                           F.when(F.col("punto") == points, F.lit(hi)).otherwise(grid_x).alias("x"),
-                           "densidad"))
+    return (near.groupBy("punto").agg((F.sum(F.exp(-F.col("u") * F.col("u") / 2) * series) / F.lit(norm)).alias("densidad"))
+                .select(F.col("punto").cast("int"), F.when(F.col("punto") == points, F.lit(hi)).otherwise(grid_x).alias("x"), "densidad"))
 
 
 def box_stats(df: DataFrame, col: str, by: str | Sequence[str]) -> DataFrame:

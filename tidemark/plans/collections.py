@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import day_month_year, plain_number
 from tidemark.operators.relational import (
-    first_status_date, having_status, lacking_status, ranked_top_k,
+    first_status_date, having_status, lacking_status, ordered_array_agg, ranked_top_k, snowflake_join,
 )
 from tidemark.sources.tables import Tables
 
@@ -58,9 +58,8 @@ def party_countries(t: Tables) -> DataFrame:
                           F.col("zona").alias("zone_id"))
     z = t.zonas.select(F.col("id").alias("zone_key"), F.col("pais").alias("country_id"))
     p = t.paises.select(F.col("id").alias("country_key"), F.col("nombre_es").alias("country"))
-    return (d.join(z, d.zone_id == z.zone_key)
-             .join(p, F.col("country_id") == p.country_key)
-             .select("party_id", "party_name", "country"))
+    return (snowflake_join(d, [(z, "zone_id", "zone_key"), (p, "country_id", "country_key")])
+            .select("party_id", "party_name", "country"))
 
 
 def _log(t: Tables) -> DataFrame:
@@ -235,18 +234,20 @@ def case_items_by_type_currency(t: Tables) -> DataFrame:
                       F.min("f0").alias("primera_fecha"), F.max("f1").alias("ultima_fecha")))
 
 
+def month_part(date: Column) -> Column:
+    """A number that rises with the month; undated rows come last.  A bulk case is sorted month by month."""
+    return F.coalesce(F.year(date) * 12 + F.month(date), F.lit(2 ** 31 - 1))
+
+
 def case_status_timeline(t: Tables) -> DataFrame:
     """Per case: ordered status-name history with first and last log dates."""
     st = t.estados.select(F.col("id").alias("state_id"), F.col("nombre_es").alias("state_name"))
     log = _log(t).join(st, F.col("estado") == st.state_id)
-    item = F.struct(F.col("fecha").isNull().alias("k0"), F.col("fecha").alias("k1"),
-                    F.col("estado").alias("k2"), F.col("state_name").alias("v"))
-    return (log.groupBy("proceso")
-               .agg(F.count(F.lit(1)).alias("n_entradas"),
-                    F.min("fecha").alias("primera_fecha"), F.max("fecha").alias("ultima_fecha"),
-                    F.array_sort(F.collect_list(item)).alias("__items"))
-               .select("proceso", "n_entradas", "primera_fecha", "ultima_fecha",
-                       F.transform("__items", lambda x: x["v"]).alias("estados_hist")))
+    date = F.col("fecha")
+    measures = {"n_entradas": (F.sum, F.lit(1)), "primera_fecha": (F.min, date), "ultima_fecha": (F.max, date)}
+    return (ordered_array_agg(log, ["proceso"], F.col("state_name"), [date.isNull(), date, F.col("estado")],
+                              name="estados_hist", part=month_part(date), measures=measures)
+            .select("proceso", *measures, "estados_hist"))
 
 
 def component_line(type_name: Column, amount: Column, currency: Column, date: Column) -> Column:
@@ -263,15 +264,9 @@ def case_statement(t: Tables) -> DataFrame:
     cur = t.divisas.select(F.col("id").alias("cur_id"), F.col("nombre_es").alias("divisa_name"))
     items = (t.componentes.join(types, F.col("tipo") == types.type_id)
                           .join(cur, F.col("divisa") == cur.cur_id))
-    entry = F.struct(F.col("fecha").isNull().alias("k0"), F.col("fecha").alias("k1"),
-                     F.col("tipo").alias("k2"), F.col("id").alias("k3"),
-                     component_line(F.col("tipo_name"), F.col("monto"), F.col("divisa_name"),
-                                    F.col("fecha")).alias("v"))
-    per_case = (items.groupBy("proceso")
-                     .agg(F.sum("monto").cast(MONEY).alias("monto_total"),
-                          F.array_sort(F.collect_list(entry)).alias("__items"))
-                     .select("proceso", "monto_total",
-                             F.transform("__items", lambda x: x["v"]).alias("componentes")))
+    line = component_line(F.col("tipo_name"), F.col("monto"), F.col("divisa_name"), F.col("fecha"))
+    per_case = ordered_array_agg(items, ["proceso"], line, [F.col("fecha").isNull(), F.col("fecha"), F.col("tipo"), F.col("id")],
+                                 name="componentes", part=month_part(F.col("fecha")), measures={"monto_total": (F.sum, F.col("monto"))})
     parties = party_countries(t)
     cred = parties.select(F.col("party_id").alias("cred_id"), F.col("party_name").alias("nombre_acreedor"),
                           F.col("country").alias("pais_acreedor"))
@@ -287,7 +282,7 @@ def case_statement(t: Tables) -> DataFrame:
                 .join(recv, F.col("receptor") == recv.recv_id))
     return out.select(F.col("id").alias("id_proceso"), "nombre_acreedor", "pais_acreedor",
                       "nombre_deudor", "pais_deudor", "agencia_remitente", "agencia_receptora",
-                      "monto_total", "componentes")
+                      F.col("monto_total").cast(MONEY).alias("monto_total"), "componentes")
 
 
 # References of the collection schema: (table, column, target table, target key).

@@ -14,7 +14,7 @@ from tidemark.operators.cleaning import require_complete
 from tidemark.operators.features import indicator
 from tidemark.operators.identifiers import train_test_split
 from tidemark.plans import survey as SV
-from tidemark.session import checkpoint_root
+from tidemark.session import stored
 
 KEY = ["survey_yr", "id"]
 
@@ -26,16 +26,6 @@ DIABETES_LABEL = "diabetes"
 DIABETES_EXCLUDED = {"id", "survey_yr", "diabetes", "gender", "phys_active_days", "alcohol_year_cat", "smoke_now"}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a model input once to the shared checkpoint folder.
-
-    Counting, fitting (many passes for iterative solvers) and scoring then
-    read the stored rows instead of re-running the cleaning that built them.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def split_cohort(cohort: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     return train_test_split(cohort, KEY, test_size, seed).select(*KEY, "conjunto")
 
@@ -49,7 +39,7 @@ def _score(pred: DataFrame, label: str, name: str, n_train: int, n_test: int) ->
 def sleep_linear_regression(view: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Least squares of poor mental-health days on sleep, age and gender code; test-set scores."""
     rows = require_complete(view, all_of=SLEEP_FEATURES + [SLEEP_LABEL])
-    split = materialize(train_test_split(rows, KEY, test_size, seed))
+    split = stored(train_test_split(rows, KEY, test_size, seed))
     train, test = split.filter("conjunto = 'train'"), split.filter("conjunto = 'test'")
     n_train, n_test = train.count(), test.count()
     _, pred = M.linear_regression(train, test, SLEEP_FEATURES, SLEEP_LABEL)
@@ -65,7 +55,7 @@ def behavior_regressor_comparison(cohort: DataFrame, test_size: float = 0.25, se
                                   max_depth: int = 4) -> DataFrame:
     """Least squares against a depth-limited regression tree on the same split."""
     rows = behavior_rows(cohort)
-    split = materialize(train_test_split(rows, KEY, test_size, seed))
+    split = stored(train_test_split(rows, KEY, test_size, seed))
     train, test = split.filter("conjunto = 'train'"), split.filter("conjunto = 'test'")
     n_train, n_test = train.count(), test.count()
     _, lin = M.linear_regression(train, test, BEHAVIOR_FEATURES, BEHAVIOR_LABEL)
@@ -88,7 +78,7 @@ def diabetes_model_input(view: DataFrame) -> DataFrame:
 def diabetes_classifier(view: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """L2 logistic regression for diabetes; the classification report on held-out rows."""
     data = diabetes_model_input(view)
-    split = materialize(train_test_split(data, KEY, test_size, seed))
+    split = stored(train_test_split(data, KEY, test_size, seed))
     train, test = split.filter("conjunto = 'train'"), split.filter("conjunto = 'test'")
     _, pred = M.logistic_regression(train, test, diabetes_features(view), DIABETES_LABEL)
     return M.classification_report(pred, DIABETES_LABEL, "predicted_label")
@@ -96,7 +86,7 @@ def diabetes_classifier(view: DataFrame, test_size: float = 0.3, seed: int = 42)
 
 def oversample_classes(view: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """Class sizes of the training rows before and after oversampling to the largest class."""
-    train = materialize(train_test_split(view, KEY, test_size, seed).filter("conjunto = 'train'").drop("conjunto"))
+    train = stored(train_test_split(view, KEY, test_size, seed).filter("conjunto = 'train'").drop("conjunto"))
     balanced = M.oversample(train, DIABETES_LABEL, train.columns, seed)
     before = train.groupBy(F.col(DIABETES_LABEL).alias("clase")).agg(F.count(F.lit(1)).alias("n_original"))
     after = balanced.groupBy(F.col(DIABETES_LABEL).alias("clase")).agg(F.count(F.lit(1)).alias("n_final"))

@@ -15,47 +15,47 @@ from tidemark.operators import features as FE
 from tidemark.operators import profiling as P
 from tidemark.operators import stats as S
 from tidemark.operators.profiling import q
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, stored
 from tidemark.sources.tables import over_all_cores, read_table
 
 KEY = ["survey_yr", "id"]
 
 # Short descriptions of the survey columns, used by the data dictionary.
 SURVEY_DESCRIPTIONS = {
-    "id": "Identificador de la persona",
-    "survey_yr": "Ciclo de la encuesta",
-    "gender": "Sexo declarado",
-    "age": "Edad en años",
-    "age_decade": "Década de edad",
-    "education": "Nivel educativo",
-    "marital_status": "Estado civil",
-    "hh_income_mid": "Punto medio del ingreso anual del hogar",
-    "poverty": "Razón ingreso / umbral de pobreza",
-    "weight": "Peso en kg",
-    "height": "Estatura en cm",
-    "bmi": "Índice de masa corporal",
-    "pulse": "Pulsaciones por minuto",
-    "bp_sys_ave": "Presión sistólica media",
-    "bp_dia_ave": "Presión diastólica media",
-    "tot_chol": "Colesterol total",
-    "diabetes": "Diagnóstico de diabetes",
-    "health_gen": "Salud general autopercibida",
-    "days_ment_hlth_bad": "Días de mala salud mental en los últimos 30",
-    "days_phys_hlth_bad": "Días de mala salud física en los últimos 30",
-    "sleep_hrs_night": "Horas de sueño por noche",
-    "sleep_trouble": "Problemas de sueño",
-    "phys_active": "Realiza actividad física",
-    "phys_active_days": "Días activos por semana",
-    "alcohol_day": "Tragos por día de consumo",
-    "alcohol_year": "Días de consumo de alcohol al año",
-    "smoke_now": "Fuma actualmente",
-    "sex_ever": "Ha tenido relaciones sexuales",
-    "sex_age": "Edad de la primera relación sexual",
-    "sex_num_partn_life": "Parejas sexuales en la vida",
-    "sex_num_part_year": "Parejas sexuales en el último año",
-    "same_sex": "Relaciones con personas del mismo sexo",
+    "id": "Number of the person within a survey cycle",
+    "survey_yr": "Two-year cycle of the interview",
+    "gender": "Sex recorded at screening",
+    "age": "Years of age at screening, 80 for anyone older",
+    "age_decade": "Ten-year group of the age",
+    "education": "Highest level of schooling of adults",
+    "marital_status": "Whether married, widowed, divorced, separated, never married or living together",
+    "hh_income_mid": "Middle of the household's yearly income bracket, in dollars",
+    "poverty": "Family income divided by the poverty guideline",
+    "weight": "Measured body weight (kg)",
+    "height": "Measured standing height (cm)",
+    "bmi": "Weight divided by squared height (kg/m2)",
+    "pulse": "Heartbeats in sixty seconds",
+    "bp_sys_ave": "Mean of the upper blood pressure readings (mm Hg)",
+    "bp_dia_ave": "Mean of the lower blood pressure readings (mm Hg)",
+    "tot_chol": "Cholesterol of all kinds in the blood (mmol/L)",
+    "diabetes": "Whether a doctor ever told the person of having diabetes",
+    "health_gen": "How the person rates their own health",
+    "days_ment_hlth_bad": "Of the past 30 days, those with stress, low mood or emotional trouble",
+    "days_phys_hlth_bad": "Of the past 30 days, those with illness or injury",
+    "sleep_hrs_night": "Hours slept on a usual weekday night",
+    "sleep_trouble": "Whether the person told a doctor of bad sleep",
+    "phys_active": "Whether the person does moderate or hard sport",
+    "phys_active_days": "Days in a usual week with moderate or hard activity",
+    "alcohol_day": "Drinks on a day on which the person drinks",
+    "alcohol_year": "Days of the past year on which the person drank",
+    "smoke_now": "Whether someone who has smoked still does",
+    "sex_ever": "Whether the person ever had sex",
+    "sex_age": "Years of age at the first time",
+    "sex_num_partn_life": "Number of partners so far",
+    "sex_num_part_year": "Number of partners in the past twelve months",
+    "same_sex": "Whether any partner was of the same sex",
 }
-NO_DESCRIPTION = "Sin descripción"
+NO_DESCRIPTION = "Not described"
 
 # Plausibility rules of the survey answers (bounds inclusive unless open).
 RANGE_RULES = {
@@ -172,7 +172,7 @@ def clean_behavior_cohort(df: DataFrame, lower: float = 0.01, upper: float = 0.9
 
     Quantile bounds and the sex_age moments are taken over the kept rows.
     """
-    kept = behavior_cohort_rows(df)
+    kept = stored(behavior_cohort_rows(df))
     bounds = P.exact_quantiles(kept, PARTNER_COUNTS, [lower, upper])
     stats = kept.agg(F.avg(F.col("sex_age").cast("double")).alias("m"),
                      F.stddev_pop(F.col("sex_age").cast("double")).alias("s")).first()
@@ -220,7 +220,7 @@ def _sleep_winsorised(ranged: DataFrame, approximate: bool, lower: float, upper:
 
 def sleep_cohort_rows(df: DataFrame, lower: float = 0.01, upper: float = 0.99, approximate: bool = False) -> DataFrame:
     """One row per person with range-checked answers and winsorised sleep; answers may be missing."""
-    return _sleep_winsorised(_sleep_stages(df)[2], approximate, lower, upper)
+    return _sleep_winsorised(stored(_sleep_stages(df)[2]), approximate, lower, upper)
 
 
 def clean_sleep_cohort(df: DataFrame, lower: float = 0.01, upper: float = 0.99,
@@ -521,7 +521,7 @@ MISSINGNESS_SQL = _union([
 DATA_DICTIONARY_SQL = _union([
     f"SELECT '{c}' AS columna, '{t}' AS tipo, "
     f"round_even(100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*), 2)::DOUBLE AS pct_nulos, "
-    f"'{SURVEY_DESCRIPTIONS.get(c, NO_DESCRIPTION)}' AS descripcion FROM survey" for c, t in SURVEY_SCHEMA])
+    f"'{SURVEY_DESCRIPTIONS.get(c, NO_DESCRIPTION).replace(chr(39), chr(39) * 2)}' AS descripcion FROM survey" for c, t in SURVEY_SCHEMA])
 
 COLUMN_CARDINALITY_SQL = _union([f"SELECT '{c}' AS columna, COUNT(DISTINCT {c}) AS distintos FROM survey"
                                  for c in _ALL])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join strategy,
 # skew splitting, partition coalescing), UTC session time, checkpoints that
@@ -58,3 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write rows that several steps read once to the shared checkpoint folder, and read them from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
