@@ -140,3 +140,19 @@ def test_split_and_protected_columns(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (1, "b", 2.0)], "i int, s string, d double")
     assert [part.columns for part in P.split_by_type(df)] == [["i", "d"], ["s"]]
     assert {r.columna for r in P.constant_columns(df, protect=["i"]).where("constante_con_nulo").collect()} == {"d"}
+
+
+def test_rank_correlation_with_missing_and_many_values(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    data = pd.DataFrame({c: np.where(draw.random(400) < 0.3, np.nan, draw.integers(0, 9, 400)) for c in "abc"})
+    data["c"] = data.c + data.a.fillna(0)
+    data["d"] = 1.0
+    df = spark.createDataFrame(data.astype(object).where(data.notna(), None), "a double, b double, c double, d double")
+    expected = data.corr("spearman")
+    for limit in (S.RANK_TABLE_BYTES, 0):
+        monkeypatch.setattr(S, "RANK_TABLE_BYTES", limit)
+        got = S.spearman_matrix(df, list("abcd")).collect()
+        assert len(got) == 6
+        for r in got:
+            assert r.n == (data[r.var1].notna() & data[r.var2].notna()).sum()
+            assert r.rho is None if "d" in (r.var1, r.var2) else abs(r.rho - expected.loc[r.var1, r.var2]) < 1e-12

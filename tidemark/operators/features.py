@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.identifiers import with_row_index
 from tidemark.operators.profiling import q
+from tidemark.session import stored
 
 
 def _moments(df: DataFrame, cols: Sequence[str], sample: bool) -> dict[str, tuple]:
@@ -119,10 +121,12 @@ def ordinal_encode(df: DataFrame, col: str, out: str, order: Sequence[str] | Non
     if order is not None:
         mapping = F.create_map(*[x for i, v in enumerate(order) for x in (F.lit(v), F.lit(i + 1))])
         return df.withColumn(out, F.try_element_at(mapping, q(col)).cast("int"))
-    levels = df.select(q(col).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
-    levels = levels.withColumn(out, F.dense_rank().over(Window.orderBy("__v")).cast("int"))
-    few = levels.limit(10_001).count() <= 10_000
-    return df.join(F.broadcast(levels) if few else levels, q(col) == F.col("__v"), "left").drop("__v")
+    levels = stored(df.select(q(col).alias("__v")).filter(F.col("__v").isNotNull()).distinct())
+    if levels.count() <= 10_000:
+        levels = F.broadcast(levels.withColumn(out, F.row_number().over(Window.orderBy("__v"))))
+    else:
+        levels = with_row_index(levels, ["__v"], out).withColumn(out, F.col(out).cast("int"))
+    return df.join(levels, q(col) == F.col("__v"), "left").drop("__v")
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:

@@ -182,7 +182,7 @@ def logistic_optimum(train: DataFrame, features: Sequence[str], label: str, c: f
     return w.tolist()
 
 
-def segment(df: DataFrame, features: Sequence[str], k: int, name: str, starts: int = 8, seed: int = 42) -> DataFrame:
+def segment(df: DataFrame, features: Sequence[str], k: int, name: str, starts: int = 5, seed: int = 42) -> DataFrame:
     """Add ``name``: one of ``k`` segments (from 1) that keep rows close to their segment's mean of ``features``.
 
     k-means over the distinct points, each weighing as many rows as it has; the best of ``starts``
@@ -196,7 +196,7 @@ def segment(df: DataFrame, features: Sequence[str], k: int, name: str, starts: i
     if len(few) <= k:
         match = [F.when(reduce(Column.__and__, [q(f).eqNullSafe(F.lit(r[f])) for f in features]), F.lit(i)) for i, r in enumerate(few, 1)]
         return df.withColumn(name, F.coalesce(*match, F.lit(None)).cast("int"))
-    fits = [KMeans(k=k, seed=seed + i, weightCol="__n", maxIter=60, predictionCol=name).fit(points) for i in range(starts)]
+    fits = [KMeans(k=k, seed=seed + i, weightCol="__n", maxIter=40, predictionCol=name).fit(points) for i in range(starts)]
     best = min(fits, key=lambda m: m.summary.trainingCost)
     return best.transform(_assemble(features).transform(df)).withColumn(name, F.col(name) + 1).drop("features")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.identifiers import running_sum
+from tidemark.session import stored
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
                  T.ByteType, T.DecimalType)
@@ -101,7 +102,7 @@ def data_dictionary(df: DataFrame, descriptions: dict[str, str] | None = None,
     return types.join(pct, "columna").select("columna", "tipo", "pct_nulos", "descripcion")
 
 
-def _distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _distinct_and_nulls(df: DataFrame, cols: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """``(columna, distintos, tiene_nulos)`` from one grouped value count of all columns.
 
     Values are compared as text; doubles are normalised first so -0.0 and
@@ -110,7 +111,7 @@ def _distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     types = dict(df.dtypes)
     norm = df.select(*[(q(c) + F.lit(0.0)).alias(c) if types[c] in ("double", "float") else q(c)
                        for c in cols])
-    vc = value_counts(norm, cols, keep_nulls=True)
+    vc = value_counts(norm, cols, keep_nulls=True, counts=counts)
     per = vc.groupBy("columna").agg(F.count_if(F.col("valor").isNotNull()).alias("distintos"),
                                     F.max(F.col("valor").isNull()).alias("tiene_nulos"))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "columna string, pos int")
@@ -119,10 +120,10 @@ def _distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                          F.coalesce("tiene_nulos", F.lit(False)).alias("tiene_nulos")))
 
 
-def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def cardinality(df: DataFrame, cols: Sequence[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Exact distinct non-NULL values per column."""
     cols = list(cols or df.columns)
-    return _distinct_and_nulls(df, cols).select("columna", "distintos")
+    return _distinct_and_nulls(df, cols, counts).select("columna", "distintos")
 
 
 def constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
@@ -136,10 +137,10 @@ def constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
-                     exclude: Iterable[str] = ("id",)) -> DataFrame:
+                     exclude: Iterable[str] = ("id",), counts: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles, max, % missing, IQR, range."""
     cols = list(cols or numeric_columns(df, exclude))
-    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75], counts)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         x = q(c).cast("double")
@@ -168,13 +169,26 @@ def unpivot(df: DataFrame, cols: Sequence[str], as_type: str, name_col: str = "c
     return casted.selectExpr(f"stack({len(cols)}, {args}) AS ({name_col}, {value_col})")
 
 
+def count_all_values(df: DataFrame) -> DataFrame:
+    """Value counts of all columns, stored once, for the ``counts`` of several profiles of one table.
+
+    Values are text; -0.0 counts as 0.0.
+    """
+    norm = df.select(*[(q(c) + F.lit(0.0)).alias(c) if t in ("double", "float") else q(c) for c, t in df.dtypes])
+    return stored(value_counts(norm, df.columns))
+
+
 def value_counts(df: DataFrame, cols: Sequence[str], as_type: str = "string",
-                 keep_nulls: bool = True) -> DataFrame:
+                 keep_nulls: bool = True, counts: DataFrame | None = None) -> DataFrame:
     """``(columna, valor, n)`` for every value of every column, from one grouped count.
 
     The table is unpivoted to ``(column, value)`` pairs and counted with a
     map-side combine, so only distinct values per partition are shuffled.
+    ``counts`` (see :func:`count_all_values`) saves reading the table.
     """
+    if counts is not None:
+        counts = counts.where(F.col("columna").isin(list(cols))).withColumn("valor", F.col("valor").cast(as_type))
+        return counts if keep_nulls else counts.where("valor is not null")
     long = unpivot(df, cols, as_type)
     if not keep_nulls:
         long = long.filter(F.col("valor").isNotNull())
@@ -202,19 +216,20 @@ def group_quantiles(counts: DataFrame, group: str, value: str, n: str, probs: Se
     return found.select(group, "total", F.array(*between).alias("qs"))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    counts: DataFrame | None = None) -> dict[str, list]:
     """Exact, linearly interpolated quantiles per column; None for a column without values."""
     if not cols:
         return {}
-    counts = value_counts(df, cols, as_type="double", keep_nulls=False)
+    counts = value_counts(df, cols, as_type="double", keep_nulls=False, counts=counts)
     found = {r["columna"]: r["qs"] for r in group_quantiles(counts, "columna", "valor", "n", probs).collect()}
     return {c: found.get(c, [None] * len(probs)) for c in cols}
 
 
-def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per text column: non-NULL count, distinct count, mode (ties to the smallest) and its count."""
     cols = list(cols or string_columns(df))
-    vc = value_counts(df, cols, keep_nulls=False)
+    vc = value_counts(df, cols, keep_nulls=False, counts=counts)
     stats = vc.groupBy("columna").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distintos"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("valor").alias("v"))).alias("best"))
@@ -227,10 +242,10 @@ def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> Da
                          F.coalesce(-F.col("best.neg"), F.lit(0)).cast("bigint").alias("frecuencia")))
 
 
-def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 5) -> DataFrame:
+def top_values(df: DataFrame, cols: Sequence[str] | None = None, k: int = 5, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` commonest values of each text column, NULL counted as a value."""
     cols = list(cols or string_columns(df))
-    vc = value_counts(df, cols, keep_nulls=True)
+    vc = value_counts(df, cols, keep_nulls=True, counts=counts)
     w = Window.partitionBy("columna").orderBy(F.desc("n"), F.asc_nulls_first("valor"))
     ranked = vc.withColumn("puesto", F.row_number().over(w)).filter(F.col("puesto") <= k)
     card = vc.filter(F.col("valor").isNotNull()).groupBy("columna").agg(

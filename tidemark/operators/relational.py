@@ -144,6 +144,11 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
     return df.orderBy(*cols)
 
 
+def if_small(df: DataFrame, rows: int = 10_000) -> DataFrame:
+    """The lookup table ``df``, marked for broadcast if it has at most ``rows`` rows, so that facts stay where they are."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def lookup_keys(df: DataFrame, dim: DataFrame, col: str, dim_name: str = "name",
                 dim_id: str = "id", out: str | None = None) -> DataFrame:
     """Swap a name column for its surrogate key (left join; NULL name -> NULL key)."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.identifiers import running_sum
 from tidemark.operators.profiling import exact_quantiles, group_quantiles, numeric_columns, q
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, stored
 
 
 # ----------------------------------------------------------------- correlation
@@ -188,11 +188,87 @@ def _average_ranks(xy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rx, ry
 
 
+# Bytes of the rank table that every task may hold.
+RANK_TABLE_BYTES = 64 << 20
+
+
+def _presence_counts(k: int):
+    """Per partition: for each column and value, the rows with it in which each column is present."""
+    def run(batches):
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            for i in range(k):
+                values, at = np.unique(x[present[:, i], i], return_inverse=True)
+                n = np.stack([np.bincount(at, present[present[:, i], j], len(values)) for j in range(k)])
+                yield pd.DataFrame({"col": i, "v": values} | {f"n{j}": n[j].astype(np.int64) for j in range(k)})
+    return run
+
+
+def _rank_moments(values: list[np.ndarray], ranks: list[np.ndarray]):
+    """Per partition: sums of squares and products of centred ranks for every pair of columns.
+
+    ``ranks[i][v, j]`` is the rank of column i's value v among the rows that have column j too.
+    """
+    k = len(values)
+
+    def run(batches):
+        squares, products = np.zeros((k, k)), np.zeros((k, k))
+        step = max(1, (4 << 20) // (k * k))
+        for pdf in batches:
+            rows = pdf.to_numpy(dtype=float, na_value=np.nan)
+            for x in (rows[at:at + step] for at in range(0, len(rows), step)):
+                present = ~np.isnan(x)
+                r = np.zeros((len(x), k, k))
+                for i in range(k):
+                    has = present[:, i]
+                    r[has, i] = ranks[i][np.searchsorted(values[i], x[has, i])] * present[has]
+                squares += (r * r).sum(0)
+                products += np.einsum("nij,nji->ij", r, r)
+        i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "sxx": squares.ravel(), "syy": squares.T.ravel(), "sxy": products.ravel()})
+    return run
+
+
 def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """``(pair, var1, var2, n, rho)``: Pearson r of average ranks per pair.
+    """``(pair, var1, var2, n, rho)``: Pearson r of average ranks, taken among the rows where both values are present.
 
-    Ranks are taken among the rows where both values are present.  Rows are
-    first reduced to ``(pair, x, y, count)``; ranks come from running sums of
+    A value's ranks depend on the other column only through which rows have it.  So one
+    pass counts, for each column and value, the rows in which each other column is present; running
+    sums of these counts are the ranks for all pairs.  A second pass looks them up and sums
+    their products with matrix operations, without a row per pair.  Where columns have so many different
+    values that the rank table passes ``RANK_TABLE_BYTES``, ranks are joined pair by pair instead.
+    """
+    cols = sorted({c for _, a, b in pairs for c in (a, b)})
+    k, spark = len(cols), df.sparkSession
+    if not k:
+        return spark.createDataFrame([], "pair int, var1 string, var2 string, n long, rho double")
+    rows = df.select(*[q(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    schema = "col int, v double, " + ", ".join(f"n{j} long" for j in range(k))
+    counts = stored(rows.mapInPandas(_presence_counts(k), schema).groupBy("col", "v").agg(*[F.sum(f"n{j}").alias(f"n{j}") for j in range(k)]))
+    if counts.count() * k * 8 > RANK_TABLE_BYTES:
+        return _spearman_by_pair(df, pairs)
+    table = counts.toPandas().sort_values(["col", "v"])
+    values, ranks, n = [], [], np.zeros((k, k), np.int64)
+    for i in range(k):
+        own = table[table.col == i]
+        c = own[[f"n{j}" for j in range(k)]].to_numpy(dtype=float)
+        n[i] = c.sum(0)
+        values.append(own.v.to_numpy())
+        ranks.append(c.cumsum(0) - (c - 1) / 2 - (n[i] + 1) / 2)
+    sums = rows.mapInPandas(_rank_moments(values, ranks), "i int, j int, sxx double, syy double, sxy double")
+    sums = sums.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("sxx", "syy", "sxy")])
+    at = {c: i for i, c in enumerate(cols)}
+    names = spark.createDataFrame([(p, a, b, at[a], at[b], int(n[at[a], at[b]])) for p, a, b in pairs],
+                                  "pair int, var1 string, var2 string, i int, j int, n long")
+    return (names.join(sums, ["i", "j"], "left")
+                 .select("pair", "var1", "var2", "n", _pearson_from_moments(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("rho")))
+
+
+def _spearman_by_pair(df: DataFrame, pairs: Sequence[tuple[int, str, str]]) -> DataFrame:
+    """:func:`spearman_pairs` for columns with very many different values.
+
+    Rows are first reduced to ``(pair, x, y, count)``; ranks come from running sums of
     value counts; co-moments are weighted by the counts and centred on the
     known mean rank (n + 1) / 2, so large n keeps full precision.
     """

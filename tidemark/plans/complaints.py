@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning as C
 from tidemark.operators.identifiers import with_row_index
+from tidemark.operators.relational import if_small
 from tidemark.operators.profiling import q
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.files import all_text, read_table_text
@@ -122,8 +123,8 @@ def complaint_dimensions(staged: DataFrame) -> DataFrame:
 def fact_rows(loaded: DataFrame, dim_product: DataFrame, dim_channel: DataFrame) -> DataFrame:
     dp = dim_product.select(F.col("name").alias("__pn"), F.col("id").alias("product_id"))
     dc = dim_channel.select(F.col("name").alias("__cn"), F.col("id").alias("channel_id"))
-    return (loaded.join(dp, loaded["__product"] == dp["__pn"], "left")
-                  .join(dc, loaded["__channel"] == dc["__cn"], "left")
+    return (loaded.join(if_small(dp), loaded["__product"] == dp["__pn"], "left")
+                  .join(if_small(dc), loaded["__channel"] == dc["__cn"], "left")
                   .select(F.col("__id").alias("complaint_id"), "product_id", "channel_id",
                           F.col("__date").alias("date_received")))
 

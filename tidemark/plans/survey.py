@@ -15,7 +15,7 @@ from tidemark.operators import features as FE
 from tidemark.operators import profiling as P
 from tidemark.operators import stats as S
 from tidemark.operators.profiling import q
-from tidemark.session import checkpoint_root, stored
+from tidemark.session import stored
 from tidemark.sources.tables import over_all_cores, read_table
 
 KEY = ["survey_yr", "id"]
@@ -111,8 +111,8 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
     _, df = C.promote_numeric_text_columns(df)
     # Every section below re-reads the typed table: write it once to the
     # shared checkpoint folder instead of re-running the typing per section.
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = stored(df)
+    counts = P.count_all_values(df)
 
     def long(frame: DataFrame, section: str, key: str | None) -> DataFrame:
         metrics = [c for c in frame.columns if c != key]
@@ -122,7 +122,7 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
         return frame.select(F.lit(section).alias("seccion"), keycol.alias("columna"),
                             F.inline(F.array(*items)))
 
-    tv = P.top_values(df, k=k_top).select(
+    tv = P.top_values(df, k=k_top, counts=counts).select(
         "columna", F.concat(F.lit("top"), F.col("puesto").cast("string")).alias("puesto"),
         F.concat(F.coalesce("valor", F.lit("NULL")), F.lit(" ("), F.col("n").cast("string"), F.lit(")"))
         .alias("valor"))
@@ -137,9 +137,9 @@ def profile(df: DataFrame, k_top: int = 5, k_corr: int = 15) -> DataFrame:
         long(P.table_shape(df), "forma", None),
         long(P.missingness(df), "faltantes", "columna"),
         long(P.data_dictionary(df, SURVEY_DESCRIPTIONS, NO_DESCRIPTION), "diccionario", "columna"),
-        long(P.cardinality(df), "cardinalidad", "columna"),
-        long(P.describe_numeric(df), "numericas", "columna"),
-        long(P.describe_categorical(df), "categoricas", "columna"),
+        long(P.cardinality(df, counts=counts), "cardinalidad", "columna"),
+        long(P.describe_numeric(df, counts=counts), "numericas", "columna"),
+        long(P.describe_categorical(df, counts=counts), "categoricas", "columna"),
         tops, corr,
     ]
     out = parts[0]
