@@ -2,6 +2,7 @@ import random
 import re
 
 from corpus_pipeline import decontaminate
+from tidemark.llm import similarity_join
 from tidemark.llm.similarity_join import keep_one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, n long"
@@ -64,3 +65,16 @@ def test_null_and_repeated_ids_lose_no_text(spark, scratch_dir):
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     clean = [(r.doc_id, r.text) for r in decontaminate(spark, docs, scratch_dir).collect()]
     assert sorted(clean, key=str) == sorted(((d, t) for d, t, _ in rows if t not in (text("a"), text("e"))), key=str)
+
+
+def test_stock_paragraphs_cause_few_comparisons(spark, monkeypatch):
+    rng = random.Random(3)
+    stock = [" ".join(rng.choices([f"w{i}" for i in range(3000)], k=40)) for _ in range(24)]
+    rows = [(i, "\n".join(rng.sample(stock, 12)) + f" own{i} word{i}", 0) for i in range(300)]
+    rows += [(1000 + i, text + " more", 0) for i, text, _ in rows[:10]]
+    pairs = []
+    plain = similarity_join.compared
+    monkeypatch.setattr(similarity_join, "compared", lambda p, sets, percent: (pairs.append(p.count()), plain(p, sets, percent))[1])
+    got = {r.doc_id: r.component_id for r in similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[1000 + i] == got[i] for i in range(10))
+    assert pairs[0] < 15 * len(rows) and pairs[1] < 0.08 * len(rows) ** 2 / 2

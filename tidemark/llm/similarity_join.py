@@ -6,13 +6,17 @@ its partner.  Tokens that one set alone has are certain misses, so:
 
 1.  A fixed part of the token space is counted for all documents.  Whoever has more
     tokens of its own there than it may miss has no partner; that is nearly everyone.
-2.  The tokens of the rest are counted in full and put in order, rare ones first.
-    A set's prefix, one token longer than what it may miss, must share a token
-    with any partner; only such shared tokens are indexed, with their place.
-3.  Sets behind a token are first compared with the one that holds it earliest,
-    the centre of a group of near copies.  That joins most groups at once, so
-    only pairs still in different groups, whose sizes and places allow the
-    similarity, are compared one by one.
+2.  The tokens of the rest are counted in full.  Tokens with the same holders, such
+    as those of a stock paragraph, form one class with their number as its
+    weight.  Classes are put in order, rare ones first.  A set's prefix, one
+    token longer than what it may miss, must share a class with any partner.
+3.  Sets behind a class are first compared with the one that holds it earliest,
+    the centre of a group of near copies.  That joins most groups at once.
+4.  What is still in different groups is indexed by combinations: the first
+    classes that two similar sets share follow each other with few misses in between, so prefixes are
+    extended, and up to ``MOST`` classes in a row are one key.  Classes whose sets would have
+    too many combinations are shared by few of them and stay single.  Only sets with a key in
+    common are compared.
 
 Equal sets count as one from the start.
 """
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import fix
 from tidemark.llm.components import connected
-from tidemark.llm.words import shingles, word_hashes
+from tidemark.llm.words import mix, shingles, word_hashes
 from tidemark.sources.tables import read_table
 
 
@@ -38,6 +42,65 @@ def token_sets(texts: pd.Series, length: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles(words, length).view(np.int64))
 
 
+MOST = 16  # classes in a combination
+COMBINATIONS = 128  # of one set, for one first class
+SPREAD = 16  # tasks that may share the copies of one text
+
+
+def in_order(held: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each set's classes with ``weight`` and ``place``, the number of its tokens before them; tokens of its own come first."""
+    mine = Window.partitionBy("node")
+    before = mine.orderBy("holders", "class").rowsBetween(Window.unboundedPreceding, -1)
+    return (held.join(classes, "token").repartition("node").groupBy("node", "n", "holders", "class").agg(F.count(F.lit(1)).alias("weight"))
+                .select("node", "n", "class", "weight", (F.col("n") - F.sum("weight").over(mine) + F.coalesce(F.sum("weight").over(before), F.lit(0))).alias("place")))
+
+
+def reach(at: np.ndarray, row: tuple[int, int], misses: int) -> range:
+    """Classes that can be the next shared one after a combination (last class, weight), given the tokens a set may miss."""
+    return range(row[0] + 1, int(np.searchsorted(at, misses + row[1], "right")))
+
+
+def combinations(sets: DataFrame, percent: int) -> DataFrame:
+    """``(key, node, n, place)`` from each set's classes: similar sets share a key."""
+    def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How long combinations that start with a class can be in each set."""
+        for batch in batches:
+            found = []
+            for r in batch.itertuples():
+                at, misses = np.asarray(r.places), r.n * (100 - percent) // 100
+                for i in range(int(np.searchsorted(at, misses, "right"))):
+                    rows, k = [(i, int(r.weights[i]))], 1
+                    while k < MOST and sum(len(reach(at, row, misses)) for row in rows) <= COMBINATIONS:
+                        rows = [(j, row[1] + int(r.weights[j])) for row in rows for j in reach(at, row, misses)]
+                        k += 1
+                    found.append((r.classes[i], k))
+            yield pd.DataFrame(found, columns=["class", "k"]).groupby("class", as_index=False).min()
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        np.seterr(over="ignore")  # hashes wrap around
+        for batch in batches:
+            found = []
+            for r in batch.itertuples():
+                at, misses, codes = np.asarray(r.places), r.n * (100 - percent) // 100, np.asarray(r.classes).view(np.uint64)
+                length = {f["class"]: f["k"] for f in r.first}
+                for i in range(int(np.searchsorted(at, misses, "right"))):
+                    if r.classes[i] not in length:
+                        continue
+                    rows = [((i, int(r.weights[i])), mix(codes[i]))]
+                    for _ in range(length[r.classes[i]] - 1):
+                        # Two sets may share no more classes than these, if they are enough.
+                        found += [(int(code), r.node, r.n, int(at[i])) for (_, held), code in rows if 100 * held >= percent * r.n]
+                        rows = [((j, row[1] + int(r.weights[j])), mix(code + codes[j])) for row, code in rows for j in reach(at, row, misses)]
+                    found += [(int(code), r.node, r.n, int(at[i])) for _, code in rows]
+            out = pd.DataFrame(found, columns=["key", "node", "n", "place"])
+            yield out.assign(key=out["key"].astype("uint64").astype("int64"))
+
+    length = sets.mapInPandas(lengths, "class bigint, k int").groupBy("class").agg(F.min("k").alias("k"))
+    first = (sets.select("node", F.explode("classes").alias("class")).join(length, "class")
+                 .groupBy("node").agg(F.collect_list(F.struct("class", "k")).alias("first")))
+    return sets.join(first, "node").mapInPandas(keys, "key bigint, node bigint, n bigint, place bigint")
+
+
 def with_sets(docs: DataFrame, length: int, part: float) -> DataFrame:
     """For each document: id, text hash, set size ``n``, ``node`` (equal for equal sets) and the lowest ``part`` of its tokens."""
     top = np.int64(int(part * 2 ** 64) - 2 ** 63)
@@ -88,16 +151,18 @@ def with_roots(docs: DataFrame, length: int, percent: int, part: float = 0.25) -
         for batch in batches:
             yield batch.assign(tokens=list(token_sets(batch.pop("text"), length)))
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(left.select("text_hash", "node", "n"), "text_hash")
+    # Copies of one text meet their set in several tasks, each of which passes on one of them.
+    spread = F.pmod(F.spark_partition_id(), F.lit(SPREAD)).alias("part")
+    wanted = left.select("text_hash", "node", "n", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text", spread).join(wanted, ["text_hash", "part"])
     texts = texts.groupBy("text_hash").agg(F.first("node").alias("node"), F.first("n").alias("n"), F.first("text").alias("text"))
     sets = fix(texts.select("node", "n", "text").mapInPandas(tokens, "node bigint, n bigint, tokens array<bigint>"))
 
     held = sets.select("node", "n", F.explode("tokens").alias("token"))
-    shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    mine = Window.partitionBy("node")
-    place = F.col("n") - F.count(F.lit(1)).over(mine) + F.row_number().over(mine.orderBy("holders", "token")) - F.lit(1)
-    index = fix(held.join(shared, "token").withColumn("place", place).where(F.col("place") <= may_miss(F.col("n"), percent))
-                    .select("token", "node", "n", "place"))
+    classes = held.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.bit_xor(F.xxhash64("node")).alias("one"),
+                                        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"))
+    classes = classes.where("holders > 1").select("token", "holders", F.xxhash64("holders", "one", "two").alias("class"))
+    index = fix(in_order(held, classes).where(F.col("place") <= may_miss(F.col("n"), percent)).select(F.col("class").alias("token"), "node", "n", "place"))
 
     # Stored, as below, so that Spark can split a frequent token in the join.
     first = fix(index.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("y")))
@@ -111,9 +176,16 @@ def with_roots(docs: DataFrame, length: int, percent: int, part: float = 0.25) -
                                            F.max(F.col("n") - F.col("place")).alias("most")).where("one < two").drop("one", "two"))
     # An entry stays if the smallest set, or the fullest rest, behind its token could still be similar.
     rest = F.least(F.col("n") - F.col("place"), F.col("most"))
-    open_ = fix(open_.join(mixed, "token").where((100 + percent) * rest >= percent * (F.col("n") + F.col("least"))).drop("least", "most"))
-    more = open_.alias("x").join(open_.alias("y"), "token").where(F.col("x.node") < F.col("y.node")) \
-                .where(F.col("x.root") != F.col("y.root")).where(possible("x", "y", percent))
+    open_ = fix(open_.join(mixed, "token").where((100 + percent) * rest >= percent * (F.col("n") + F.col("least"))).select("node", "root").distinct())
+    lists = in_order(held.join(open_, "node", "left_semi"), classes).groupBy("node", "n").agg(
+        F.array_sort(F.collect_list(F.struct("place", "class", "weight"))).alias("in_order"))
+    lists = fix(lists.select("node", "n", *[F.col(f"in_order.{c}").alias(name) for c, name in
+                                            (("place", "places"), ("class", "classes"), ("weight", "weights"))]))
+    keys = fix(combinations(lists, percent).join(open_, "node"))
+    mixed = keys.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one < two").select("key")
+    keys = fix(keys.join(mixed, "key"))
+    more = keys.alias("x").join(keys.alias("y"), "key").where(F.col("x.node") < F.col("y.node")) \
+               .where(F.col("x.root") != F.col("y.root")).where(possible("x", "y", percent))
     more = compared(more.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
     roots = connected(links.union(more))
 
