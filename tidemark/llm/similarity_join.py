@@ -76,6 +76,10 @@ def combinations(sets: DataFrame, percent: int) -> DataFrame:
                     found.append((r.classes[i], k))
             yield pd.DataFrame(found, columns=["class", "k"]).groupby("class", as_index=False).min()
 
+    def frame(found: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(found, columns=["key", "node", "n", "place"])
+        return out.assign(key=out["key"].astype("uint64").astype("int64"))
+
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         np.seterr(over="ignore")  # hashes wrap around
         for batch in batches:
@@ -92,8 +96,10 @@ def combinations(sets: DataFrame, percent: int) -> DataFrame:
                         found += [(int(code), r.node, r.n, int(at[i])) for (_, held), code in rows if 100 * held >= percent * r.n]
                         rows = [((j, row[1] + int(r.weights[j])), mix(code + codes[j])) for row, code in rows for j in reach(at, row, misses)]
                     found += [(int(code), r.node, r.n, int(at[i])) for _, code in rows]
-            out = pd.DataFrame(found, columns=["key", "node", "n", "place"])
-            yield out.assign(key=out["key"].astype("uint64").astype("int64"))
+                    if len(found) > 1 << 15:  # passed on in parts, as tuples take much memory
+                        yield frame(found)
+                        found = []
+            yield frame(found)
 
     length = sets.mapInPandas(lengths, "class bigint, k int").groupBy("class").agg(F.min("k").alias("k"))
     first = (sets.select("node", F.explode("classes").alias("class")).join(length, "class")
