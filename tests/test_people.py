@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from oracle import assert_same
 from tidemark.operators import cleaning as C
 from tidemark.operators.models import logistic_optimum, segment
@@ -15,7 +14,7 @@ from tidemark.plans import survey as SV
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_conflicts_match_sql(spark, folder):
-    folder = os.path.join(data_root(), folder)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(P.run_survey_entry_conflicts(spark, folder), folder, P.SURVEY_ENTRY_CONFLICTS_SQL)
 
 

@@ -4,7 +4,6 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_root
 from oracle import assert_same
 from tidemark.operators.identifiers import with_next_row
 from tidemark.plans import portfolio as P
@@ -14,7 +13,7 @@ from tidemark.sources.tables import Tables, from_frames
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["status_transitions", "monthly_unpaid_portfolio"])
 def test_report_matches_sql(spark, folder, name):
-    folder = os.path.join(data_root(), folder)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(getattr(P, name)(Tables(spark, folder)), folder, getattr(P, name.upper() + "_SQL"))
 
 
