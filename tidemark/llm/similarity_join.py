@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import fix
 from tidemark.llm.components import connected
-from tidemark.llm.words import mix, shingles, word_hashes
+from tidemark.llm.words import in_parts, mix, shingles, word_hashes
 from tidemark.sources.tables import read_table
 
 
@@ -111,7 +111,7 @@ def with_sets(docs: DataFrame, length: int, part: float) -> DataFrame:
     top = np.int64(int(part * 2 ** 64) - 2 ** 63)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = list(token_sets(batch.pop("text"), length))
             # The sum of spread hashes names a set whatever its order.
             node = [int((s.view(np.uint64) * (s.view(np.uint64) >> np.uint64(7) | np.uint64(1))).sum().view(np.int64)) for s in found]
@@ -153,7 +153,7 @@ def with_roots(docs: DataFrame, length: int, percent: int, part: float = 0.25) -
         (may_miss(F.col("n") + 1, percent) > 0) & (F.coalesce("own", F.lit(0)) <= may_miss(F.col("n"), percent))))
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.assign(tokens=list(token_sets(batch.pop("text"), length)))
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(left.select("text_hash", "node", "n"), "text_hash")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 1 << 17  # bytes hashed at a time, which bounds the arrays in memory
@@ -67,6 +68,13 @@ def word_hashes(texts: Iterable[str | None], table: bytes = SPACED) -> Iterator[
         yield from _block(block, table)
 
 
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, which bounds the memory of what is made from each."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows].reset_index(drop=True)
+
+
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` words; of the whole sequence if it is shorter; none without words."""
     length = min(length, len(words))
