@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from tidemark.llm.web_archive import chunked, read_archives, reassemble, unchunked, write_archives
+from tidemark.llm.web_archive import chunked, read_archives, reassemble, run_archive_pages, unchunked, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string"
 
@@ -25,7 +25,7 @@ def test_pages_read_back(spark, scratch_dir):
         assert (r.digest, r.payload_bytes) == (hashlib.sha1(body).hexdigest(), len(body))
         assert r.type == ("revisit" if page in (1, 4) else "response")
         assert r.payload == (None if page in (1, 4) else body)
-        assert not r.refers_to or r.refers_to.startswith("urn:page:9:")
+        assert r.refers_to == (got["9"].record_id if page in (1, 4) else None)
 
 
 def test_a_missing_segment_is_an_error(spark):
@@ -37,6 +37,18 @@ def test_a_missing_segment_is_an_error(spark):
     assert bytes(reassemble(whole).first().block) == b"123456"
 
 
+def test_archived_pages_of_the_sample(spark, tables):
+    pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{tables}/sf0.001/pages.parquet").collect()]
+    largest = {}
+    for page, body in pages:
+        if len(body) >= 1000:
+            largest[body] = max(page, largest.get(body, page))
+    expected = {(page, len(body), hashlib.sha1(body).hexdigest(), *(("response", None) if largest.get(body, page) == page
+                                                                   else ("revisit", largest[body]))) for page, body in pages}
+    got = run_archive_pages(spark, f"{tables}/sf0.001").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_no_pages(spark, scratch_dir):
     write_archives(spark.createDataFrame([], SCHEMA), f"{scratch_dir}/w")
     assert read_archives(spark, f"{scratch_dir}/w").count() == 0

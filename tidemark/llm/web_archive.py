@@ -74,14 +74,15 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
         yield record(fields | {"WARC-Segment-Number": number} | last, block[at:at + segment_bytes])
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, segment_bytes: int = 1 << 20,
-                   records_per_file: int = 5000) -> None:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, segment_bytes: int = 1 << 14,
+                   records_per_file: int = 4000) -> None:
     """Write ``pages`` (page_id, url, html) as gzipped WARC files to a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id holds the payload.  A NULL html is an empty payload; a NULL
     id counts as the smallest.  Rows equal in id and payload share a record id
-    and are read back as one.  Files hold up to ``records_per_file`` records.
+    and are read back as one.  Files hold up to ``records_per_file`` records
+    of up to ``segment_bytes`` each, which bounds what the task that reads one holds (64 MiB by default).
     """
     text = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(text.cast("binary")).alias("digest"), F.octet_length(text).alias("bytes"))
@@ -118,17 +119,17 @@ def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 RECORD = "record_id string, type string, refers_to string, digest string, number int, total bigint, block binary"
 
 
-def read_records(spark: SparkSession, folder: str, segmented: bool) -> DataFrame:
-    """The records of all archives in a folder: whole ones, or the ``segmented`` ones."""
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all archives in a folder; a record without segments is its own first and last one."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for content in (c for batch in batches for c in batch["content"]):
             rows = []
             for f, block in parse_archive(content):
-                if ("warc-segment-number" in f) == segmented:
-                    number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
-                    rows.append((f.get("warc-segment-origin-id", f["warc-record-id"]).strip("<>"), f["warc-type"],
-                                 f.get("warc-refers-to", "").strip("<>") or None, f.get("warc-payload-digest", "").removeprefix("sha1:"),
-                                 number and int(number), total and int(total), block))
+                number = int(f.get("warc-segment-number", 1))
+                total = f.get("warc-segment-total-length", None if "warc-segment-number" in f else len(block))
+                rows.append((f.get("warc-segment-origin-id", f["warc-record-id"]).strip("<>"), f["warc-type"],
+                             f.get("warc-refers-to", "").strip("<>") or None, f.get("warc-payload-digest", "").removeprefix("sha1:"),
+                             number, total and int(total), block))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
@@ -150,8 +151,7 @@ def reassemble(segments: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page: record_id, type, refers_to, digest, payload (NULL for a revisit) and payload_bytes."""
-    whole = read_records(spark, folder, False).drop("number", "total").dropDuplicates(["record_id"])
-    records = whole.unionByName(reassemble(read_records(spark, folder, True)))
+    records = reassemble(read_records(spark, folder))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
