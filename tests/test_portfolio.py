@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -45,3 +46,20 @@ def test_portfolio_of_made_up_cases(spark):
     got = {(str(r.fin_de_mes), r.divisa): (r.casos, r.saldo) for r in P.monthly_unpaid_portfolio(t).collect()}
     assert got == {("2020-01-31", "EUR"): (2, Decimal(5)), ("2020-02-29", "EUR"): (2, Decimal(3)), ("2020-03-31", "EUR"): (1, None),
                    ("2020-04-30", "EUR"): (1, None), ("2020-03-31", None): (1, Decimal(1)), ("2020-04-30", None): (1, Decimal(1))}
+
+
+def test_bulk_and_repeated_cases_in_portfolio(spark, capsys):
+    day, due = dt.date(2020, 1, 5), dt.date(2020, 2, 5)
+    t = from_frames(spark, {
+        "procesos": spark.createDataFrame([(i, day, None) for i in [*range(500), 499]], "id long, fecradicac date, fechainic date"),
+        "componentes": spark.createDataFrame([(0, 1, Decimal(2), (None, day, due)[i % 3]) for i in range(900)] + [(i, 1, Decimal(i < 499), due) for i in range(1, 500)],
+                                             "proceso long, divisa long, monto decimal(18,6), fecha date"),
+        "divisas": spark.createDataFrame([(1, "EUR")], "id long, nombre_es string"),
+        "estados": spark.createDataFrame([(1, P.PAID_STATUS)], "id long, nombre_es string"),
+        "bitacora": spark.createDataFrame([(0, 2, due)], "proceso long, estado long, fecha date")})
+    got = P.monthly_unpaid_portfolio(t)
+    assert {(r.fin_de_mes.month, r.casos, r.saldo) for r in got.collect()} == {(1, 1, Decimal(1200)), (2, 500, Decimal(2298))}
+    # Items are neither sorted nor held while they meet their cases.
+    capsys.readouterr()
+    got.explain()
+    assert re.search(r"ShuffledHashJoin \[proceso#\d+L\], \[case_id#\d+L\], Inner, BuildRight", capsys.readouterr().out)

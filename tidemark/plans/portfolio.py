@@ -41,28 +41,35 @@ def monthly_unpaid_portfolio(t: Tables, status: str = PAID_STATUS) -> DataFrame:
     run of month ends.  It adds its amount in the first month of the run and takes it back after
     the last; running sums over these changes give every balance, without a row per item and month.
     Cases without a start, and those whose paid rows all lack a date, are left out.
+
+    Items stream past the cases of their part and are summed per currency and month at once, so a
+    task holds neither sorted items nor a sum per case and month.
     """
     paid = first_status_date(t.bitacora.select("proceso", "estado", "fecha"), t.estados, paid_predicate(status))
     start = F.coalesce("fecradicac", "fechainic")
     cases = (t.procesos.select(F.col("id").alias("case_id"), start.alias("start")).where("start is not null")
               .join(paid, F.col("case_id") == paid.proceso, "left").where("proceso is null or first_date is not null")
-              .select("case_id", month_number(F.col("start")).alias("opened"), month_number(F.col("first_date")).alias("closed")))
+              .select("case_id", month_number(F.col("start")).alias("opened"), month_number(F.col("first_date")).alias("closed"),
+                      F.row_number().over(Window.partitionBy("case_id").orderBy("start")).alias("entry")))
     names = t.divisas.select(F.col("id").alias("currency_id"), F.col("nombre_es").alias("name"))
-    # A bulk case shrinks to one row per currency and month before it meets its case.
-    items = t.componentes.groupBy("proceso", "divisa", month_number(F.col("fecha")).alias("dated")).agg(
-        F.sum(F.col("monto").cast(MONEY)).alias("amount"), F.count("monto").alias("amounts"))
-    runs = (items.join(cases, items.proceso == cases.case_id).join(names, items.divisa == names.currency_id, "left")
-                 .withColumn("first", F.greatest("opened", "dated")).where("closed is null or first < closed"))
-    per_case = runs.groupBy("case_id", "name", "closed", "first").agg(F.sum("amount").alias("amount"), F.sum("amounts").alias("amounts"))
-    # The case itself counts from its first item of the currency on.
-    counted = per_case.groupBy("case_id", "name", "closed").agg(F.min("first").alias("first")).select(
-        "name", "closed", "first", F.lit(1).alias("cases"), F.lit(0).cast(MONEY).alias("amount"), F.lit(0).cast("long").alias("amounts"))
-    runs = counted.unionByName(per_case.select("name", "closed", "first", F.lit(0).alias("cases"), F.coalesce("amount", F.lit(0).cast(MONEY)).alias("amount"), "amounts"))
-    sums = [F.sum(c).alias(c) for c in ("cases", "amount", "amounts")]
-    runs = runs.groupBy("name", "first", "closed").agg(*sums)
-    changes = runs.select("name", F.col("first").alias("month"), "cases", "amount", "amounts").unionByName(
-        runs.where("closed is not null").select("name", F.col("closed").alias("month"), *[(-F.col(c)).alias(c) for c in ("cases", "amount", "amounts")]))
-    changes = changes.groupBy("name", "month").agg(*sums)
+    # Month 0 lies before every start.
+    items = t.componentes.where("proceso is not null").join(names, F.col("divisa") == names.currency_id, "left").select(
+        "proceso", "name", F.coalesce(month_number(F.col("fecha")), F.lit(0)).alias("dated"), F.col("monto").cast(MONEY).alias("amount"))
+    # Bulk cases, with a hundredth of all items or more, shrink to one row per currency and month before they meet their case.
+    bulk = F.col("proceso").isin(t.componentes.where("proceso is not null").freqItems(["proceso"], 0.01).first()[0])
+    amounts = items.where(~bulk).unionByName(items.where(bulk).groupBy("proceso", "name", "dated").agg(F.sum("amount").alias("amount")))
+    # The case itself counts from its first item of the currency on, and once if it was entered repeatedly.
+    counted = items.groupBy("proceso", "name").agg(F.min("dated").alias("dated")).withColumn("counted", F.lit(1))
+    runs = (amounts.unionByName(counted, allowMissingColumns=True).join(cases.hint("shuffle_hash"), F.col("proceso") == F.col("case_id"))
+                   .withColumn("first", F.greatest("opened", "dated")).where("closed is null or first < closed")
+                   .groupBy("name", "first", "closed").agg(
+                       F.count(F.when(F.col("entry") == 1, F.col("counted"))).alias("cases"),
+                       F.coalesce(F.sum("amount"), F.lit(0).cast(MONEY)).alias("amount"), F.count("amount").alias("amounts")))
+    measures = ("cases", "amount", "amounts")
+    added = F.struct(F.col("first").alias("month"), *measures)
+    taken_back = F.struct(F.col("closed").alias("month"), *[(-F.col(c)).alias(c) for c in measures])
+    changes = (runs.select("name", F.inline(F.array(added, taken_back))).where("month is not null")
+                   .groupBy("name", "month").agg(*[F.sum(c).alias(c) for c in measures]))
     # From here on there is one row per currency name and month at most.
     by_month = Window.partitionBy("name").orderBy("month")
     last = F.lit(t.bitacora.agg(month_number(F.max("fecha"))).first()[0]).cast("int")
